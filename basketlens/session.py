@@ -20,7 +20,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-OUTPUT_DIR_KEY = "basketlens.output.dir"
+OUTPUT_DIR_KEY = "spark.basketlens.output.dir"
 
 
 def build_session(
@@ -53,7 +53,7 @@ def _join(root: str, *parts: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and files.
 
-    ``basketlens.output.dir`` when set, otherwise a ``basketlens`` folder in
+    ``spark.basketlens.output.dir`` when set, otherwise a ``basketlens`` folder in
     the session's warehouse directory, which on a cluster is shared storage.
     """
     explicit = spark.conf.get(OUTPUT_DIR_KEY, None)
