@@ -13,7 +13,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import dimensions, facts, marts, metrics, staging
+from basketlens.operators import (
+    brand_matching,
+    dimensions,
+    facts,
+    lookups,
+    marts,
+    metrics,
+    quality,
+    staging,
+)
 from basketlens.sources.catalogue import catalogue_ingest
 from basketlens.sources.store_map import store_map_ingest
 from basketlens.sources.tables import read_table
@@ -209,3 +218,57 @@ class PanelModels:
     @cached_property
     def panel_summary(self) -> DataFrame:
         return self._model("panel_summary", lambda: marts.panel_summary(self.enriched_transactions))
+
+    # brand master data
+    @cached_property
+    def brand_index(self) -> DataFrame:
+        return self._model(
+            "brand_index", lambda: brand_matching.brand_index_build(self.brand_master, self.brand_vectors)
+        )
+
+    @cached_property
+    def unmatched_brands(self) -> DataFrame:
+        return self._model(
+            "unmatched_brands", lambda: lookups.unmatched_brands(self.receipt_lines, self.brand_master)
+        )
+
+    @cached_property
+    def brands_to_match(self) -> DataFrame:
+        return self._model("brands_to_match", lambda: lookups.drop_ignored_brands(self.unmatched_brands))
+
+    @cached_property
+    def brand_top_k(self) -> DataFrame:
+        return self._model(
+            "brand_top_k",
+            lambda: brand_matching.brand_top_k(
+                brand_matching.query_vectors(self.brands_to_match, self.brand_vectors), self.brand_index
+            ),
+        )
+
+    @cached_property
+    def brand_matches(self) -> DataFrame:
+        return self._model(
+            "brand_matches",
+            lambda: brand_matching.match_brands(self.brands_to_match, self.brand_top_k, self.brand_index),
+        )
+
+    # checks
+    def check_inputs(self) -> dict[str, DataFrame]:
+        names = [n for n, _ in quality.UNIQUE_DECLARATIONS] + [n for n, _ in quality.NOT_NULL_DECLARATIONS]
+        return {n: getattr(self, n) for n in dict.fromkeys(names)} | {
+            "category_performance": self.category_performance
+        }
+
+    def checks(self) -> dict[str, DataFrame]:
+        return quality.run_checks(self.check_inputs(), self.as_of)
+
+
+def resolved_models(models: PanelModels) -> PanelModels:
+    """The same data set with confident brand matches folded into canonical brands before the fact."""
+    resolved = brand_matching.resolved_staged_lines(models.stg_transactions, models.brand_matches)
+    return PanelModels(
+        models.spark,
+        models.data_dir,
+        models.as_of,
+        overrides={**models._overrides, "stg_transactions": resolved},
+    )

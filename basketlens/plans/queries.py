@@ -1,20 +1,93 @@
 """Ready-to-run jobs: each takes a session and a data set folder and returns a DataFrame.
 
-These are the entry points a scheduler or an analyst calls; each reads the raw
-tables of ``data_dir`` and runs one model, report, check or job over them.
+These are the entry points a scheduler or an analyst calls. Each reads the raw
+tables of ``data_dir`` and runs one model, report, check or job over them;
+jobs that deliver files or tables write them under the session's output
+folder (``spark.basketlens.output.dir``, else the warehouse directory) and
+return what they wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from basketlens.plans.models import PanelModels
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from basketlens.operators import (
+    approximate,
+    brand_matching,
+    classifier,
+    curation,
+    encoder,
+    lookups,
+    product_names,
+    promotions,
+    quality,
+    reports,
+    store_matching,
+    weighting,
+)
+from basketlens.plans import master_data, warehouse
+from basketlens.plans.models import PanelModels, resolved_models
+from basketlens.session import output_path
+from basketlens.sources import extract
+from basketlens.sources.sinks import (
+    read_partitioned,
+    read_written,
+    write_csv,
+    write_partitioned,
+    write_table,
+)
+from basketlens.sources.tables import read_table
 
 
 def _models(spark: SparkSession, data_dir: str) -> PanelModels:
     return PanelModels(spark, data_dir)
 
 
+def _stamp(run_date: dt.date | None = None) -> str:
+    return (run_date or dt.date.today()).strftime("%Y%m%d")
+
+
+def _replace_table(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
+    path = output_path(spark, *parts)
+    write_table(df, path)
+    return read_written(spark, path, df.schema)
+
+
+def _replace_mart(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
+    path = output_path(spark, *parts)
+    write_partitioned(df, path)
+    return read_partitioned(spark, path, df.schema)
+
+
+# ---------------------------------------------------------------- ingest and loads
+
+def daily_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the four operational tables into raw tables; rows loaded per table."""
+    sources = {name: read_table(spark, data_dir, name) for name in extract.OPERATIONAL_TABLES}
+    return extract.snapshot_tables(spark, sources, output_path(spark, "raw"))
+
+
+def load_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the receipt lines as one batch to the raw lines table; rows written."""
+    rows = extract.load_table(read_table(spark, data_dir, "receipt_lines"), output_path(spark, "raw_appends", "receipt_lines"))
+    return spark.createDataFrame([(rows,)], "rows_loaded bigint")
+
+
+def catalogue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw catalogue table of Belgian products, replaced on every run."""
+    return _replace_table(spark, _models(spark, data_dir).raw_catalogue, "raw", "catalogue")
+
+
+def store_map_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw store-location table of chain grocery shops, replaced on every run."""
+    return _replace_table(spark, _models(spark, data_dir).raw_store_locations, "raw", "store_locations")
+
+
+# ---------------------------------------------------------------- staging and dimensions
+
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).stg_transactions
 
@@ -63,6 +136,8 @@ def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).enriched_transactions
 
 
+# ---------------------------------------------------------------- metrics and marts
+
 def panel_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).panel_size
 
@@ -76,20 +151,331 @@ def reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).category_performance
+    """Flagship mart, written partitioned by month (replacing it) and read back."""
+    return _replace_mart(spark, _models(spark, data_dir).category_performance, "marts", "category_performance")
 
 
 def daily_category_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).daily_category_store
+    """Daily mart, written partitioned by month (replacing it) and read back."""
+    return _replace_mart(spark, _models(spark, data_dir).daily_category_store, "marts", "daily_category_store")
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).panel_summary
+    """Monthly panel health, written in month order (replacing it) and read back."""
+    ordered = _models(spark, data_dir).panel_summary.orderBy(F.asc_nulls_last("year_month"))
+    return _replace_table(spark, ordered, "marts", "panel_summary").orderBy(F.asc_nulls_last("year_month"))
 
 
-def catalogue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).raw_catalogue
+def panel_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    census = weighting.census_frame(spark, weighting.DEFAULT_CENSUS)
+    return weighting.panel_weights(_models(spark, data_dir).dim_user, census)
 
 
-def store_map_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).raw_store_locations
+def weighted_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    census = weighting.census_frame(spark, weighting.DEFAULT_CENSUS)
+    weights = weighting.panel_weights(models.dim_user, census)
+    return weighting.weighted_category_performance(models.enriched_transactions, weights)
+
+
+def flag_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return promotions.flag_promotions(models.fact_transactions, models.reference_prices)
+
+
+def promo_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly promotion mart, written partitioned by month and read back."""
+    models = _models(spark, data_dir)
+    flagged = promotions.flag_promotions(models.fact_transactions, models.reference_prices)
+    return _replace_mart(spark, promotions.promo_intelligence(flagged), "marts", "promo_intelligence")
+
+
+def approx_brand_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_brand_reach(_models(spark, data_dir).enriched_transactions)
+
+
+def approx_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_reference_prices(_models(spark, data_dir).fact_transactions)
+
+
+# ---------------------------------------------------------------- reports and exports
+
+def category_report_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_report_slice(_models(spark, data_dir).category_performance)
+
+
+def category_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_report_summary(_models(spark, data_dir).category_performance)
+
+
+def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_brands(_models(spark, data_dir).category_performance)
+
+
+def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_stores(_models(spark, data_dir).category_performance)
+
+
+def export_category_performance(
+    spark: SparkSession,
+    data_dir: str,
+    client: str = "demo",
+    categories: list[str] | None = None,
+    stores: list[str] | None = None,
+    year_months: list[str] | None = None,
+    run_date: dt.date | None = None,
+) -> DataFrame:
+    """Client extract of the flagship mart as a headed CSV named ``CLIENT_category_performance_YYYYMMDD``."""
+    rows = reports.filter_category_performance(
+        _models(spark, data_dir).category_performance, categories, stores, year_months
+    )
+    write_csv(rows, output_path(spark, "exports", f"{client}_category_performance_{_stamp(run_date)}"))
+    return rows
+
+
+def export_panel_summary(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The whole monthly panel summary as a headed CSV named ``panel_summary_YYYYMMDD``."""
+    rows = _models(spark, data_dir).panel_summary.orderBy(F.asc_nulls_last("year_month"))
+    write_csv(rows, output_path(spark, "exports", f"panel_summary_{_stamp(run_date)}"))
+    return rows
+
+
+# ---------------------------------------------------------------- lookups and brand worklists
+
+def classify_private_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return lookups.classify_private_label(lookups.raw_line_brands(models.receipt_lines), models.brand_master)
+
+
+def seed_store_lookup_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store lookup from raw receipt names, also written as a headed CSV sorted by name."""
+    models = _models(spark, data_dir)
+    lookup = lookups.build_store_lookup(models.receipts, models.store_chains)
+    write_csv(lookup, output_path(spark, "lookups", "store_lookup_csv"))
+    return lookup
+
+
+def seed_brand_lookup_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand lookup from line and catalogue brands, also written as a headed CSV sorted by name."""
+    models = _models(spark, data_dir)
+    lookup = lookups.build_brand_lookup(models.receipt_lines, models.raw_catalogue, models.brand_master)
+    write_csv(lookup, output_path(spark, "lookups", "brand_lookup_csv"))
+    return lookup
+
+
+def brand_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.brand_activity(_models(spark, data_dir).receipt_lines)
+
+
+def unmatched_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).unmatched_brands
+
+
+def drop_ignored_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).brands_to_match
+
+
+# ---------------------------------------------------------------- brand matching
+
+def brand_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for every curated and observed brand string."""
+    models = _models(spark, data_dir)
+    texts = models.brand_master.select(F.col("master_brand").alias("text")).unionByName(
+        lookups.raw_line_brands(models.receipt_lines).select(F.col("brand_name").alias("text"))
+    )
+    return encoder.encode_brands(texts, models.brand_vectors)
+
+
+def brand_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand vector index, replaced whole (keyed by brand name) on every build."""
+    return _replace_table(spark, _models(spark, data_dir).brand_index, "master_data", "brand_index")
+
+
+def brand_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).brand_top_k
+
+
+def match_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).brand_matches
+
+
+def brand_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches needing review, also written as a headed CSV."""
+    review = brand_matching.brand_review_queue(_models(spark, data_dir).brand_matches)
+    stored = _replace_table(spark, review, "master_data", "brand_review")
+    write_csv(stored.orderBy("input_brand"), output_path(spark, "master_data", "brand_review_csv"))
+    return stored
+
+
+def brand_matching_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return master_data.brand_matching_run(
+        _models(spark, data_dir), output_path(spark, "master_data", "brand_review_csv")
+    )
+
+
+def resolve_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return brand_matching.resolve_brands(models.stg_transactions, models.brand_matches)
+
+
+def resolved_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resolved_models(_models(spark, data_dir)).category_performance
+
+
+def brand_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return brand_matching.brand_variant_clusters(
+        lookups.raw_line_brands(models.receipt_lines), models.brand_vectors, models.brand_master
+    )
+
+
+def expand_brand_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curation.expand_brand_aliases(_models(spark, data_dir).brand_master)
+
+
+# ---------------------------------------------------------------- store matching
+
+def branch_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return store_matching.branch_pair_scores(models.receipts, models.raw_store_locations)
+
+
+def store_branch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best same-chain location per receipt store and branch; the match table is replaced."""
+    models = _models(spark, data_dir)
+    matches = store_matching.match_store_branches(models.receipts, models.raw_store_locations)
+    return _replace_table(spark, matches, "master_data", "branch_matches")
+
+
+# ---------------------------------------------------------------- categories and products
+
+def dim_brand_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return curation.dim_brand_category(models.brand_master, models.category_tree)
+
+
+def check_brand_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return curation.check_brand_master(models.brand_master, models.category_tree)
+
+
+def confirm_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curation.confirm_product_categories(_models(spark, data_dir).stg_transactions)
+
+
+def category_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conflicting product categories for review, also written as a headed CSV."""
+    queue = curation.category_review_queue(_models(spark, data_dir).stg_transactions)
+    stored = _replace_table(spark, queue, "master_data", "category_review")
+    write_csv(
+        stored.orderBy("normalized_name", "category_rank"),
+        output_path(spark, "master_data", "category_review_csv"),
+    )
+    return stored
+
+
+def apply_category_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return curation.apply_category_overrides(models.stg_transactions, models.product_categories)
+
+
+def product_name_dedup_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_names.product_name_dedup_groups(_models(spark, data_dir).stg_transactions)
+
+
+def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return classifier.category_classifier(models.product_categories, models.stg_transactions, models.dim_category)
+
+
+# ---------------------------------------------------------------- data quality
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(_models(spark, data_dir).check_inputs())
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(_models(spark, data_dir).check_inputs())
+
+
+def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return quality.check_relationship(models.fact_transactions, models.dim_time)
+
+
+def check_orphan_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return quality.check_orphan_categories(models.fact_transactions, models.dim_category)
+
+
+def check_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_future_dates(_models(spark, data_dir).fact_transactions)
+
+
+def check_penetration_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_penetration_bounds(_models(spark, data_dir).category_performance)
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check's failure count; violating rows are kept under the output folder."""
+    return warehouse.data_quality_report(_models(spark, data_dir), output_path(spark, "checks"))
+
+
+def line_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw lines: valid ones to the clean table, failing ones with a reason to quarantine."""
+    models = _models(spark, data_dir)
+    validated = quality.validate_lines(models.receipt_lines, models.receipts)
+    stored = _replace_table(spark, validated, "validation", "validated_lines")
+    write_table(stored.where(F.col("is_valid")).drop("reason", "is_valid"), output_path(spark, "validation", "clean_lines"))
+    write_table(stored.where(~F.col("is_valid")).drop("is_valid"), output_path(spark, "validation", "quarantine"))
+    return stored.select("id", "receipt_id", "is_valid", "reason")
+
+
+# ---------------------------------------------------------------- end-to-end jobs
+
+def daily_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.build_warehouse(spark, data_dir, output_path(spark, "warehouse", "daily"))
+
+
+def monthly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.build_warehouse(
+        spark, data_dir, output_path(spark, "warehouse", "monthly"), full_refresh=True
+    )
+
+
+def weekly_master_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return master_data.weekly_master_data_refresh(_models(spark, data_dir), output_path(spark, "master_data", "weekly"))
+
+
+PUBLISHED_MODELS = (
+    "stg_transactions", "stg_receipts", "stg_users", "dim_time", "dim_store", "dim_brand",
+    "dim_category", "dim_user", "fact_transactions", "enriched_transactions", "panel_size",
+    "purchase_frequency", "reference_prices", "category_performance", "daily_category_store",
+    "panel_summary",
+)
+
+# An analyst question over the published models: spend and reach of each
+# parent category in one month, with the month passed as a parameter.
+CATEGORY_MONTH_QUESTION = """
+SELECT c.parent_category,
+       count(DISTINCT c.brand_name) AS brands,
+       sum(c.total_spend) AS total_spend,
+       max(c.penetration_pct) AS best_penetration
+FROM category_performance c
+WHERE c.year_month = :year_month
+GROUP BY c.parent_category
+ORDER BY total_spend DESC, c.parent_category
+"""
+
+
+def publish(models: PanelModels, names=PUBLISHED_MODELS) -> None:
+    """Expose each model as a temporary view under its own name."""
+    for name in names:
+        getattr(models, name).createOrReplaceTempView(name)
+
+
+def publish_and_query(spark: SparkSession, data_dir: str, sql: str = CATEGORY_MONTH_QUESTION,
+                      args: dict | None = None) -> DataFrame:
+    """Publish every model as a view and answer a parameterised SQL question over them."""
+    publish(_models(spark, data_dir))
+    return spark.sql(sql, args=args or {"year_month": "2025-03"})
