@@ -367,6 +367,218 @@ FROM m
 """, "enriched_transactions")
 
 
+_model("brand_activity", """
+SELECT normalized_brand AS brand_name, count(*) AS transaction_count,
+       count(DISTINCT user_id) AS unique_buyers
+FROM receipt_lines WHERE normalized_brand IS NOT NULL AND normalized_brand <> ''
+GROUP BY 1
+""")
+
+_model("unmatched_brands", """
+SELECT DISTINCT normalized_brand AS brand_name FROM receipt_lines
+WHERE normalized_brand IS NOT NULL AND normalized_brand <> ''
+  AND normalized_brand NOT IN (SELECT master_brand FROM brand_master WHERE master_brand IS NOT NULL)
+""")
+
+_model("drop_ignored_brands", r"""
+SELECT brand_name FROM unmatched_brands
+WHERE lower(regexp_replace(brand_name, '^\s+|\s+$', '', 'g'))
+      NOT IN ('n/a', '?', '-', 'merk onbekend', 'geen merk', 'marque inconnue')
+""", "unmatched_brands")
+
+_model("classify_private_label", """
+WITH brands AS (
+  SELECT DISTINCT normalized_brand AS brand_name FROM receipt_lines
+  WHERE normalized_brand IS NOT NULL AND normalized_brand <> ''
+), rules AS (
+  SELECT lower(master_brand) AS k, master_brand, coalesce(retailer_owner, '') AS owner
+  FROM brand_master WHERE is_private_label
+)
+SELECT b.brand_name, count(r.k) > 0 AS is_private_label,
+       coalesce(first(r.owner ORDER BY r.master_brand, r.owner), '') AS retailer_owner
+FROM brands b LEFT JOIN rules r ON r.k = lower(b.brand_name)
+GROUP BY b.brand_name
+""")
+
+_model("seed_store_lookup_build", """
+SELECT n.store_name, coalesce(c.retailer_group, 'Unknown') AS retailer_group,
+       coalesce(c.store_type, 'Unknown') AS store_type, coalesce(c.is_discounter, false) AS is_discounter
+FROM (SELECT DISTINCT store_name FROM receipts WHERE store_name IS NOT NULL AND store_name <> '') n
+LEFT JOIN store_chains c ON c.store_name = n.store_name
+""")
+
+_model("confirm_product_categories", """
+SELECT normalized_name,
+       CASE WHEN count(DISTINCT granular_category) > 1 THEN 'conflict'
+            WHEN count(*) >= 3 THEN 'auto' ELSE 'new' END AS status,
+       CASE WHEN count(DISTINCT granular_category) > 1 THEN NULL ELSE min(granular_category) END
+         AS granular_category,
+       count(*) AS observation_count, count(DISTINCT granular_category) AS category_count
+FROM stg_transactions
+WHERE NOT is_discount AND normalized_name IS NOT NULL AND normalized_name <> ''
+GROUP BY 1
+""", "stg_transactions")
+
+_model("category_review_queue", """
+WITH pairs AS (
+  SELECT normalized_name, granular_category, count(*) AS line_count,
+         min(receipt_id) AS example_receipt_id
+  FROM stg_transactions
+  WHERE NOT is_discount AND normalized_name IN
+        (SELECT normalized_name FROM confirm_product_categories WHERE status = 'conflict')
+  GROUP BY 1, 2
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY normalized_name
+                                  ORDER BY line_count DESC, granular_category) AS INTEGER) AS category_rank
+FROM pairs
+""", "stg_transactions", "confirm_product_categories")
+
+_model("apply_category_overrides", """
+SELECT s.transaction_id, s.normalized_name, s.granular_category AS original_category,
+       coalesce(p.c, s.granular_category) AS granular_category, p.c IS NOT NULL AS is_overridden
+FROM stg_transactions s
+LEFT JOIN (SELECT normalized_name, min(granular_category) AS c FROM product_categories GROUP BY 1) p
+  ON p.normalized_name = s.normalized_name
+""", "stg_transactions")
+
+_model("expand_brand_aliases", """
+SELECT master_brand AS index_string, 'canonical' AS kind, master_brand, is_private_label,
+       retailer_owner, manufacturer
+FROM brand_master
+UNION ALL
+SELECT a AS index_string, 'alias' AS kind, master_brand, is_private_label, retailer_owner, manufacturer
+FROM (SELECT *, unnest(list_distinct(list_filter(aliases, lambda x: x IS NOT NULL))) AS a FROM brand_master)
+""")
+
+_model("dim_brand_category", """
+WITH pairs AS (
+  SELECT DISTINCT master_brand, c AS granular_category
+  FROM (SELECT master_brand, unnest(categories) AS c FROM brand_master) WHERE c IS NOT NULL
+)
+SELECT md5(p.master_brand || '|' || p.granular_category) AS brand_category_key, p.master_brand,
+       p.granular_category, t.parent_category, t.group_name, l.manufacturer, l.retailer_owner,
+       l.is_private_label
+FROM pairs p
+LEFT JOIN category_tree t ON t.granular_category = p.granular_category
+LEFT JOIN brand_lookup l ON l.brand_name = p.master_brand
+""", "brand_lookup")
+
+_model("check_relationship", """
+SELECT date_key, count(*) AS orphan_lines FROM fact_transactions
+WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM dim_time)
+GROUP BY 1
+""", "fact_transactions", "dim_time")
+
+_model("check_orphan_categories", """
+SELECT granular_category, count(*) AS orphan_transactions FROM fact_transactions f
+WHERE NOT EXISTS (SELECT 1 FROM dim_category c WHERE c.granular_category = f.granular_category)
+GROUP BY 1
+""", "fact_transactions", "dim_category")
+
+_model("check_future_dates", f"""
+SELECT transaction_id, date_key, store_name FROM fact_transactions WHERE date_key > {AS_OF}
+""", "fact_transactions")
+
+_model("check_penetration_bounds", """
+SELECT year_month, granular_category, store_name, brand_name, penetration_pct
+FROM category_performance WHERE penetration_pct < 0 OR penetration_pct > 100
+""", "category_performance")
+
+_model("category_report_slice", """
+SELECT * FROM category_performance WHERE parent_category = 'Snacks' AND year_month = '2025-03'
+""", "category_performance")
+
+_model("report_brand_totals", f"""
+SELECT parent_category, year_month, brand_name,
+       sum({_micro('total_spend')}) AS spend_u
+FROM category_performance WHERE brand_name IS NOT NULL GROUP BY ALL
+""", "category_performance")
+
+_model("report_store_totals", f"""
+SELECT parent_category, year_month, store_name,
+       sum({_micro('total_spend')}) AS spend_u
+FROM category_performance WHERE store_name IS NOT NULL GROUP BY ALL
+""", "category_performance")
+
+_model("top_brands", """
+SELECT parent_category, year_month, rank, brand_name, total_spend FROM (
+  SELECT parent_category, year_month,
+         CAST(row_number() OVER (PARTITION BY parent_category, year_month
+                                 ORDER BY spend_u DESC, brand_name) AS INTEGER) AS rank,
+         brand_name, spend_u / 1000000.0 AS total_spend
+  FROM report_brand_totals
+) WHERE rank <= 10
+""", "report_brand_totals")
+
+_model("top_stores", """
+SELECT parent_category, year_month, rank, store_name, total_spend FROM (
+  SELECT parent_category, year_month,
+         CAST(row_number() OVER (PARTITION BY parent_category, year_month
+                                 ORDER BY spend_u DESC, store_name) AS INTEGER) AS rank,
+         store_name, spend_u / 1000000.0 AS total_spend
+  FROM report_store_totals
+) WHERE rank <= 10
+""", "report_store_totals")
+
+_model("category_report_summary", f"""
+WITH h AS (
+  SELECT parent_category, year_month, sum({_micro('total_spend')}) / 1000000.0 AS total_spend,
+         count(DISTINCT brand_name) AS unique_brands, count(DISTINCT store_name) AS unique_stores,
+         sum({_micro('penetration_pct')}) / 1000000.0 / count(penetration_pct) AS avg_penetration
+  FROM category_performance GROUP BY ALL
+), b AS (
+  SELECT parent_category, year_month, first(brand_name ORDER BY spend_u DESC, brand_name) AS top_brand
+  FROM report_brand_totals GROUP BY ALL
+), s AS (
+  SELECT parent_category, year_month, first(store_name ORDER BY spend_u DESC, store_name) AS top_store
+  FROM report_store_totals GROUP BY ALL
+)
+SELECT h.*, b.top_brand, s.top_store FROM h
+LEFT JOIN b ON b.parent_category IS NOT DISTINCT FROM h.parent_category AND b.year_month IS NOT DISTINCT FROM h.year_month
+LEFT JOIN s ON s.parent_category IS NOT DISTINCT FROM h.parent_category AND s.year_month IS NOT DISTINCT FROM h.year_month
+""", "category_performance", "report_brand_totals", "report_store_totals")
+
+_model("flag_promotions", f"""
+SELECT f.transaction_id, f.date_key, f.brand_name, f.store_name, f.granular_category, f.unit_price,
+       r.median_unit_price,
+       {_ratio(_micro('r.median_unit_price') + ' - ' + _micro('f.unit_price'), _micro('r.median_unit_price'), 2, 100)}
+         AS price_drop_pct,
+       {_micro('f.unit_price')} * 10 <= {_micro('r.median_unit_price')} * 8 AS is_promotion
+FROM fact_transactions f
+JOIN reference_prices r ON r.brand_name = f.brand_name
+  AND r.store_name IS NOT DISTINCT FROM f.store_name AND r.granular_category = f.granular_category
+WHERE f.unit_price IS NOT NULL
+""", "fact_transactions", "reference_prices")
+
+_model("promo_intelligence", f"""
+SELECT strftime(date_key, '%Y-%m') AS year_month, brand_name, granular_category,
+       count(*) AS priced_lines, count(*) FILTER (WHERE is_promotion) AS promo_lines,
+       {_ratio('count(*) FILTER (WHERE is_promotion)', 'count(*)', 2, 100)} AS promo_line_pct,
+       {_ratio(f"sum({_micro('price_drop_pct')}) FILTER (WHERE is_promotion)", "count(*) FILTER (WHERE is_promotion) * 1000000", 2)}
+         AS avg_promo_drop_pct
+FROM flag_promotions GROUP BY ALL
+""", "flag_promotions")
+
+_model("line_validation_quarantine", """
+WITH n AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.id, l.user_id, l.receipt_id, l.store_name, l.item_name,
+      l.item_price, l.quantity, l.unit_price, l.normalized_name, l.normalized_brand, l.is_premium,
+      l.is_discount, l.is_deposit, l.granular_category, l.category, l.health_score, l.unit_of_measure,
+      l.weight_or_volume, l.price_per_unit_measure, l.date, l.created_at, l.updated_at) AS copy_no
+  FROM receipt_lines l
+), r AS (
+  SELECT n.id, n.receipt_id,
+         CASE WHEN n.id IS NULL OR n.user_id IS NULL OR n.receipt_id IS NULL THEN 'missing_key'
+              WHEN n.receipt_id NOT IN (SELECT id FROM receipts WHERE id IS NOT NULL) THEN 'unknown_receipt'
+              WHEN n.item_price IS NULL THEN 'missing_price'
+              WHEN n.date IS NULL THEN 'missing_date'
+              WHEN n.copy_no > 1 THEN 'duplicate' END AS reason
+  FROM n
+)
+SELECT id, receipt_id, reason IS NULL AS is_valid, reason FROM r
+""")
+
+
 def _ordered_dependencies(name: str) -> list[str]:
     order: list[str] = []
 
@@ -407,3 +619,25 @@ REFERENCE_PRICES_SQL = reference_query("reference_prices")
 CATEGORY_PERFORMANCE_SQL = reference_query("category_performance")
 DAILY_CATEGORY_STORE_SQL = reference_query("daily_category_store")
 PANEL_SUMMARY_SQL = reference_query("panel_summary")
+
+BRAND_ACTIVITY_SQL = reference_query("brand_activity")
+UNMATCHED_BRANDS_SQL = reference_query("unmatched_brands")
+DROP_IGNORED_BRANDS_SQL = reference_query("drop_ignored_brands")
+CLASSIFY_PRIVATE_LABEL_SQL = reference_query("classify_private_label")
+SEED_STORE_LOOKUP_BUILD_SQL = reference_query("seed_store_lookup_build")
+CONFIRM_PRODUCT_CATEGORIES_SQL = reference_query("confirm_product_categories")
+CATEGORY_REVIEW_QUEUE_SQL = reference_query("category_review_queue")
+APPLY_CATEGORY_OVERRIDES_SQL = reference_query("apply_category_overrides")
+EXPAND_BRAND_ALIASES_SQL = reference_query("expand_brand_aliases")
+DIM_BRAND_CATEGORY_SQL = reference_query("dim_brand_category")
+CHECK_RELATIONSHIP_SQL = reference_query("check_relationship")
+CHECK_ORPHAN_CATEGORIES_SQL = reference_query("check_orphan_categories")
+CHECK_FUTURE_DATES_SQL = reference_query("check_future_dates")
+CHECK_PENETRATION_BOUNDS_SQL = reference_query("check_penetration_bounds")
+CATEGORY_REPORT_SLICE_SQL = reference_query("category_report_slice")
+TOP_BRANDS_SQL = reference_query("top_brands")
+TOP_STORES_SQL = reference_query("top_stores")
+CATEGORY_REPORT_SUMMARY_SQL = reference_query("category_report_summary")
+FLAG_PROMOTIONS_SQL = reference_query("flag_promotions")
+PROMO_INTELLIGENCE_SQL = reference_query("promo_intelligence")
+LINE_VALIDATION_QUARANTINE_SQL = reference_query("line_validation_quarantine")

@@ -28,3 +28,30 @@ def test_model_matches_reference_sql(dataset, model):
     df = getattr(models, ATTRIBUTE.get(model, model))
     expected = con.execute(reference_sql.reference_query(model)).fetchdf()
     assert_same_rows(df, expected)
+
+
+QUERIES = [
+    "brand_activity", "unmatched_brands", "drop_ignored_brands", "classify_private_label",
+    "seed_store_lookup_build", "confirm_product_categories", "category_review_queue",
+    "apply_category_overrides", "expand_brand_aliases", "dim_brand_category",
+    "check_relationship", "check_orphan_categories", "check_future_dates",
+    "check_penetration_bounds", "category_report_slice", "top_brands", "top_stores",
+    "category_report_summary", "flag_promotions", "promo_intelligence",
+    "line_validation_quarantine",
+]
+
+
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def folder(request):
+    path = data_dir(request.param)
+    return path, duck_for(path)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_reference_sql(spark, folder, name):
+    from basketlens.plans import queries
+
+    path, con = folder
+    df = getattr(queries, name)(spark, path)
+    expected = con.execute(reference_sql.reference_query(name)).fetchdf()
+    assert_same_rows(df, expected)
