@@ -21,6 +21,16 @@ from basketlens.functions.similarity import unit_rows
 DEFAULT_TILE_ROWS = 4096
 
 
+def _empty(first: str, second: str) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            first: pd.Series([], dtype=object),
+            second: pd.Series([], dtype=object),
+            "similarity": pd.Series([], dtype="float64"),
+        }
+    )
+
+
 def _tiles(n: int, tile_rows: int) -> int:
     return max(1, math.ceil(n / tile_rows))
 
@@ -56,7 +66,7 @@ def top_k_similar(left: DataFrame, right: DataFrame, k: int, tile_rows: int = DE
 
     def best(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
-            return pd.DataFrame({"left_id": [], "right_id": [], "similarity": []})
+            return _empty("left_id", "right_id")
         rp = rp.sort_values("id", kind="stable").reset_index(drop=True)
         sims = unit_rows(lp["vec"]) @ unit_rows(rp["vec"]).T
         kk = min(k, sims.shape[1])
@@ -91,7 +101,7 @@ def similar_pairs(
 
     def linked(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
-            return pd.DataFrame({"src": [], "dst": [], "similarity": []})
+            return _empty("src", "dst")
         sims = unit_rows(lp["vec"]) @ unit_rows(rp["vec"]).T
         li, ri = np.nonzero(sims >= threshold)
         src, dst = lp["id"].to_numpy()[li], rp["id"].to_numpy()[ri]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CSV_NULL = "\\N"
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": CSV_NULL, "emptyValue": '""'}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": CSV_NULL}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
