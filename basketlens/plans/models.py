@@ -29,6 +29,14 @@ from basketlens.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 
+RAW_ATTRIBUTES = frozenset(
+    (
+        "receipt_lines", "receipts", "app_users", "user_profiles", "product_pages", "map_elements",
+        "store_chains", "category_tree", "holidays", "brand_master", "brand_vectors",
+        "product_categories",
+    )
+)
+
 
 class PanelModels:
     """Lazily built models over the raw tables found in ``data_dir``.
@@ -59,6 +67,23 @@ class PanelModels:
     def _model(self, name: str, build) -> DataFrame:
         return self._overrides[name] if name in self._overrides else build()
 
+    def materialize(self, name: str, path: str) -> DataFrame:
+        """Write one model to ``path`` and serve it from there from now on.
+
+        Used when several outputs read the same model in one job, so the
+        lineage behind it runs once; each reader then scans only the Parquet
+        columns it needs.
+        """
+        from basketlens.sources.sinks import read_written, write_table
+
+        df = getattr(self, name)
+        write_table(df, path)
+        self._overrides[name] = read_written(self.spark, path, df.schema)
+        for attr in list(self.__dict__):
+            if isinstance(self.__dict__[attr], DataFrame) and attr not in RAW_ATTRIBUTES:
+                del self.__dict__[attr]
+        return self._overrides[name]
+
     # raw inputs
     @cached_property
     def receipt_lines(self) -> DataFrame:

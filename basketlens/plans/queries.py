@@ -30,7 +30,7 @@ from basketlens.operators import (
 )
 from basketlens.plans import master_data, warehouse
 from basketlens.plans.models import PanelModels, resolved_models
-from basketlens.session import output_path
+from basketlens.session import new_run_path, output_path
 from basketlens.sources import extract
 from basketlens.sources.sinks import (
     read_partitioned,
@@ -46,6 +46,13 @@ def _models(spark: SparkSession, data_dir: str) -> PanelModels:
     return PanelModels(spark, data_dir)
 
 
+def _shared_enriched(spark: SparkSession, data_dir: str) -> PanelModels:
+    """Models whose enriched lines are written once for a job with several readers of them."""
+    models = PanelModels(spark, data_dir)
+    models.materialize("enriched_transactions", new_run_path(spark, "runs", "enriched"))
+    return models
+
+
 def _stamp(run_date: dt.date | None = None) -> str:
     return (run_date or dt.date.today()).strftime("%Y%m%d")
 
@@ -152,7 +159,9 @@ def reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship mart, written partitioned by month (replacing it) and read back."""
-    return _replace_mart(spark, _models(spark, data_dir).category_performance, "marts", "category_performance")
+    return _replace_mart(
+        spark, _shared_enriched(spark, data_dir).category_performance, "marts", "category_performance"
+    )
 
 
 def daily_category_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +181,7 @@ def panel_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = _models(spark, data_dir)
+    models = _shared_enriched(spark, data_dir)
     census = weighting.census_frame(spark, weighting.DEFAULT_CENSUS)
     weights = weighting.panel_weights(models.dim_user, census)
     return weighting.weighted_category_performance(models.enriched_transactions, weights)
