@@ -43,6 +43,13 @@ def query_vectors(brands: DataFrame, brand_vectors: DataFrame) -> DataFrame:
     return brands.select("brand_name").join(vectors, "brand_name", "inner")
 
 
+def index_source_vectors(index: DataFrame, brand_vectors: DataFrame) -> DataFrame:
+    """Index brands with the encoder's own vectors, so cosines are computed from the source values
+    in double precision rather than from the stored single-precision unit vectors."""
+    source = brand_vectors.select(F.col("text").alias("brand_name"), "embedding")
+    return index.select("brand_name").join(source, "brand_name", "inner")
+
+
 def brand_top_k(queries: DataFrame, index: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """Each query brand's ``k`` most cosine-similar index brands, ranked from 1 (ties to the lower name)."""
     left = queries.select(F.col("brand_name").alias("id"), "vec")

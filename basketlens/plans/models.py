@@ -266,7 +266,8 @@ class PanelModels:
         return self._model(
             "brand_top_k",
             lambda: brand_matching.brand_top_k(
-                brand_matching.query_vectors(self.brands_to_match, self.brand_vectors), self.brand_index
+                brand_matching.query_vectors(self.brands_to_match, self.brand_vectors),
+                brand_matching.index_source_vectors(self.brand_index, self.brand_vectors),
             ),
         )
 
