@@ -271,6 +271,16 @@ class PanelModels:
             ),
         )
 
+    @cached_property
+    def approx_brand_top_k(self) -> DataFrame:
+        return self._model(
+            "approx_brand_top_k",
+            lambda: brand_matching.approx_brand_top_k(
+                brand_matching.query_vectors(self.brands_to_match, self.brand_vectors),
+                brand_matching.index_source_vectors(self.brand_index, self.brand_vectors),
+            ),
+        )
+
     @cached_property
     def brand_matches(self) -> DataFrame:
         return self._model(

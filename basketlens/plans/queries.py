@@ -304,6 +304,10 @@ def brand_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).brand_top_k
 
 
+def approx_brand_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).approx_brand_top_k
+
+
 def match_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).brand_matches
 

@@ -122,3 +122,30 @@ def test_top_k_matches_brute_force(spark):
         order = sorted(range(25), key=lambda j: (-sims[i, j], f"b{j:02d}"))[:3]
         for rank, j in enumerate(order, start=1):
             assert got[(f"q{i}", rank)] == f"b{j:02d}"
+
+
+def test_approx_top_k_recall_against_exact(spark):
+    from basketlens.plans.models import PanelModels
+    from tests.helpers import data_dir
+
+    models = PanelModels(spark, data_dir("sf0.01"))
+    exact = {}
+    for r in models.brand_top_k.collect():
+        exact.setdefault(r.input_brand, {})[r.rank] = (r.matched_brand, r.similarity)
+    found = {}
+    for r in models.approx_brand_top_k.collect():
+        found.setdefault(r.input_brand, {})[r.matched_brand] = r.similarity
+    recall = [
+        len({b for b, _ in ranks.values()} & set(found.get(q, {}))) / len(ranks) for q, ranks in exact.items()
+    ]
+    assert sum(recall) / len(recall) >= 0.9
+    for q, ranks in exact.items():
+        best, sim = ranks[1]
+        if sim >= 0.95:
+            assert best in found.get(q, {})
+    exact_sims = {(r.input_brand, r.matched_brand): r.similarity for r in models.brand_top_k.collect()}
+    for q, hits in found.items():
+        assert len(hits) <= 3
+        for b, s in hits.items():
+            if (q, b) in exact_sims:
+                assert abs(exact_sims[(q, b)] - s) < 1e-9
