@@ -579,6 +579,141 @@ SELECT id, receipt_id, reason IS NULL AS is_valid, reason FROM r
 """)
 
 
+_model("panel_weights", """
+WITH u AS (SELECT user_key, min(gender) AS gender FROM dim_user GROUP BY 1),
+census AS (SELECT * FROM (VALUES ('MALE', 0.49), ('FEMALE', 0.51)) t(gender, share)),
+cells AS (
+  SELECT u.gender, c.share, count(*) AS n FROM u JOIN census c ON c.gender = u.gender GROUP BY ALL
+)
+SELECT u.user_key, u.gender,
+       coalesce(CAST(cells.share AS DOUBLE) * (SELECT sum(n) FROM cells) / cells.n, 1.0) AS panel_weight
+FROM u LEFT JOIN cells ON cells.gender = u.gender
+""", "dim_user")
+
+_model("weighted_category_performance", f"""
+WITH cell_buyers AS (
+  SELECT DISTINCT year_month, granular_category, store_name, brand_name, user_key
+  FROM enriched_transactions
+  WHERE year_month IS NOT NULL AND brand_name IS NOT NULL AND brand_name <> ''
+), month_buyers AS (
+  SELECT DISTINCT year_month, user_key FROM enriched_transactions WHERE year_month IS NOT NULL
+), months AS (
+  SELECT m.year_month, count(*) AS panel, sum(w.panel_weight) AS weighted_panel
+  FROM month_buyers m JOIN panel_weights w USING (user_key) GROUP BY 1
+)
+SELECT c.year_month, c.granular_category, c.store_name, c.brand_name, count(*) AS unique_buyers,
+       sum(w.panel_weight) AS weighted_buyers, any_value(m.weighted_panel) AS weighted_panel,
+       {_ratio('count(*)', 'any_value(m.panel)', 2, 100)} AS penetration_pct,
+       round(100.0 * sum(w.panel_weight) / any_value(m.weighted_panel), 2) AS weighted_penetration_pct
+FROM cell_buyers c JOIN panel_weights w USING (user_key) JOIN months m USING (year_month)
+GROUP BY c.year_month, c.granular_category, c.store_name, c.brand_name
+""", "enriched_transactions", "panel_weights")
+
+_model("check_brand_master", """
+SELECT DISTINCT * FROM (
+  SELECT master_brand, 'owner_and_manufacturer' AS rule, '' AS detail FROM brand_master
+  WHERE coalesce(retailer_owner, '') <> '' AND coalesce(manufacturer, '') <> ''
+  UNION ALL
+  SELECT master_brand, 'private_label_owner_mismatch', '' FROM brand_master
+  WHERE (is_private_label IS TRUE AND coalesce(retailer_owner, '') = '')
+     OR (is_private_label IS NOT TRUE AND coalesce(retailer_owner, '') <> '')
+  UNION ALL
+  SELECT master_brand, 'embedding_string_not_lower', coalesce(embedding_string, '') FROM brand_master
+  WHERE embedding_string IS NULL OR embedding_string <> lower(master_brand)
+  UNION ALL
+  SELECT master_brand, 'unknown_category', c FROM (SELECT master_brand, unnest(categories) AS c FROM brand_master)
+  WHERE c IS NOT NULL AND c NOT IN (SELECT granular_category FROM category_tree)
+  UNION ALL
+  SELECT master_brand, 'duplicate_master_brand', '' FROM brand_master GROUP BY 1 HAVING count(*) > 1
+)
+""")
+
+_model("seed_brand_lookup_build", """
+WITH names AS (
+  SELECT normalized_brand AS brand_name FROM receipt_lines
+  WHERE normalized_brand IS NOT NULL AND normalized_brand <> ''
+  UNION
+  SELECT primary_brand FROM catalogue_ingest WHERE primary_brand IS NOT NULL AND primary_brand <> ''
+), rules AS (
+  SELECT lower(master_brand) AS k, master_brand, coalesce(retailer_owner, '') AS owner
+  FROM brand_master WHERE is_private_label
+)
+SELECT n.brand_name, count(r.k) > 0 AS is_private_label,
+       coalesce(first(r.owner ORDER BY r.master_brand, r.owner), '') AS retailer_owner, '' AS manufacturer
+FROM names n LEFT JOIN rules r ON r.k = lower(n.brand_name)
+GROUP BY n.brand_name
+""", "catalogue_ingest")
+
+_model("brand_index_build", """
+SELECT l.brand_name,
+       CAST(list_transform(v.embedding, lambda x: CAST(x AS DOUBLE) / sqrt(list_sum(list_transform(v.embedding, lambda y: CAST(y AS DOUBLE) * CAST(y AS DOUBLE)))))
+            AS FLOAT[]) AS embedding,
+       l.is_private_label, coalesce(l.retailer_owner, '') AS retailer_owner,
+       coalesce(l.manufacturer, '') AS manufacturer
+FROM brand_lookup l JOIN brand_vectors v ON v.text = l.brand_name
+""", "brand_lookup")
+
+_model("brand_top_k", """
+WITH q AS (
+  SELECT d.brand_name, v.embedding FROM drop_ignored_brands d JOIN brand_vectors v ON v.text = d.brand_name
+), i AS (
+  SELECT b.brand_name, v.embedding FROM brand_index_build b JOIN brand_vectors v ON v.text = b.brand_name
+), scored AS (
+  SELECT q.brand_name AS input_brand, i.brand_name AS matched_brand,
+         list_cosine_similarity(CAST(q.embedding AS DOUBLE[]), CAST(i.embedding AS DOUBLE[])) AS similarity
+  FROM q, i
+)
+SELECT input_brand, rank, matched_brand, similarity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY input_brand ORDER BY similarity DESC, matched_brand) AS INTEGER) AS rank
+  FROM scored
+) WHERE rank <= 3
+""", "drop_ignored_brands", "brand_index_build")
+
+_model("match_brands", """
+SELECT d.brand_name AS input_brand, coalesce(t.matched_brand, '') AS matched_brand,
+       coalesce(round(t.similarity, 4), 0.0) AS similarity,
+       coalesce(t.similarity >= 0.95, false) AS is_confident,
+       CASE WHEN t.matched_brand IS NULL THEN false ELSE coalesce(b.is_private_label, false) END AS is_private_label,
+       coalesce(b.retailer_owner, '') AS retailer_owner, coalesce(b.manufacturer, '') AS manufacturer
+FROM drop_ignored_brands d
+LEFT JOIN brand_top_k t ON t.input_brand = d.brand_name AND t.rank = 1
+LEFT JOIN brand_index_build b ON b.brand_name = t.matched_brand
+""", "drop_ignored_brands", "brand_top_k", "brand_index_build")
+
+_model("brand_review_queue", """
+SELECT * FROM match_brands WHERE NOT is_confident
+""", "match_brands")
+
+_model("brand_matching_run", """
+SELECT (SELECT count(*) FROM unmatched_brands) AS unmatched_count,
+       (SELECT count(*) FROM unmatched_brands) - (SELECT count(*) FROM match_brands) AS ignored_count,
+       (SELECT count(*) FROM match_brands) AS matched_count,
+       (SELECT count(*) FROM match_brands WHERE is_confident) AS confident_count,
+       (SELECT count(*) FROM match_brands WHERE NOT is_confident) AS review_count
+""", "unmatched_brands", "match_brands")
+
+_model("resolve_brands", """
+SELECT s.transaction_id, s.normalized_brand AS original_brand,
+       coalesce(m.matched_brand, s.normalized_brand) AS resolved_brand, m.matched_brand IS NOT NULL AS is_resolved
+FROM stg_transactions s
+LEFT JOIN (SELECT input_brand, matched_brand FROM match_brands WHERE is_confident) m
+  ON m.input_brand = s.normalized_brand
+""", "stg_transactions", "match_brands")
+
+_model("daily_extract_load", """
+SELECT * FROM (VALUES
+  ('receipt_lines', (SELECT count(*) FROM receipt_lines)),
+  ('receipts', (SELECT count(*) FROM receipts WHERE status = 'COMPLETED')),
+  ('app_users', (SELECT count(*) FROM app_users)),
+  ('user_profiles', (SELECT count(*) FROM user_profiles))
+) t(table_name, rows_loaded)
+""")
+
+_model("load_table_append", """
+SELECT count(*) AS rows_loaded FROM receipt_lines
+""")
+
+
 def _ordered_dependencies(name: str) -> list[str]:
     order: list[str] = []
 
@@ -641,3 +776,15 @@ CATEGORY_REPORT_SUMMARY_SQL = reference_query("category_report_summary")
 FLAG_PROMOTIONS_SQL = reference_query("flag_promotions")
 PROMO_INTELLIGENCE_SQL = reference_query("promo_intelligence")
 LINE_VALIDATION_QUARANTINE_SQL = reference_query("line_validation_quarantine")
+PANEL_WEIGHTS_SQL = reference_query("panel_weights")
+WEIGHTED_CATEGORY_PERFORMANCE_SQL = reference_query("weighted_category_performance")
+CHECK_BRAND_MASTER_SQL = reference_query("check_brand_master")
+SEED_BRAND_LOOKUP_BUILD_SQL = reference_query("seed_brand_lookup_build")
+BRAND_INDEX_BUILD_SQL = reference_query("brand_index_build")
+BRAND_TOP_K_SQL = reference_query("brand_top_k")
+MATCH_BRANDS_SQL = reference_query("match_brands")
+BRAND_REVIEW_QUEUE_SQL = reference_query("brand_review_queue")
+BRAND_MATCHING_RUN_SQL = reference_query("brand_matching_run")
+RESOLVE_BRANDS_SQL = reference_query("resolve_brands")
+DAILY_EXTRACT_LOAD_SQL = reference_query("daily_extract_load")
+LOAD_TABLE_APPEND_SQL = reference_query("load_table_append")

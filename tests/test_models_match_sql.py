@@ -37,7 +37,10 @@ QUERIES = [
     "check_relationship", "check_orphan_categories", "check_future_dates",
     "check_penetration_bounds", "category_report_slice", "top_brands", "top_stores",
     "category_report_summary", "flag_promotions", "promo_intelligence",
-    "line_validation_quarantine",
+    "line_validation_quarantine", "panel_weights", "weighted_category_performance",
+    "check_brand_master", "seed_brand_lookup_build", "brand_index_build", "brand_top_k",
+    "match_brands", "brand_review_queue", "brand_matching_run", "resolve_brands",
+    "daily_extract_load", "load_table_append",
 ]
 
 
