@@ -149,3 +149,40 @@ def test_approx_top_k_recall_against_exact(spark):
         for b, s in hits.items():
             if (q, b) in exact_sims:
                 assert abs(exact_sims[(q, b)] - s) < 1e-9
+
+
+def test_branch_enrichment_matches_brute_force(spark):
+    from basketlens.plans.models import PanelModels
+    from tests.helpers import data_dir
+
+    models = PanelModels(spark, data_dir("odd"))
+    locations = [r for r in models.raw_store_locations.collect() if r.latitude is not None]
+    pairs = {
+        (r.store_name, r.store_branch)
+        for r in models.receipts.select("store_name", "store_branch").collect()
+        if r.store_name not in (None, "")
+    }
+    expected = {}
+    for store, branch in pairs:
+        a = (branch or "").strip().lower()
+        best = None
+        if a:
+            for loc in locations:
+                if loc.store_name.upper() != store.upper():
+                    continue
+                texts = [loc.city.lower(), loc.branch.lower(), loc.street.lower(), f"{loc.city} {loc.street}".lower()]
+                for t in texts:
+                    if not t.strip():
+                        continue
+                    score = text_ratio(a, t)
+                    if best is None or (-score, loc.osm_id) < (-best[0], best[1]):
+                        best = (score, loc.osm_id)
+        if best and best[0] >= 0.75:
+            expected[(store, branch)] = (best[1], round(best[0], 3))
+        else:
+            expected[(store, branch)] = (None, 0.0)
+    got = store_matching.match_store_branches(models.receipts, models.raw_store_locations).collect()
+    assert len(got) == len(pairs)
+    for r in got:
+        key = (r.store_name, r.store_branch) if (r.store_name, r.store_branch) in expected else (r.store_name, None)
+        assert (r.osm_id, r.match_score) == expected[key], (r, expected[key])
