@@ -1,7 +1,9 @@
 """Exact money arithmetic and half-away-from-zero rounding as Column expressions.
 
-Measures are summed as decimals so totals do not depend on the order in which
-partitions are combined, and every ratio is rounded from its exact value:
+Measures are summed as whole micro-units in 64-bit integers, so totals are
+exact and do not depend on the order in which partitions are combined, while
+the aggregation stays on primitive longs. Every ratio is rounded from its
+exact value:
 ``round(scale * n / d, places)`` is computed as the integer division
 ``(2 * k * |n| + |d|) div (2 * |d|)`` with ``k = scale * 10**places``, then
 given the sign of ``n / d``. That avoids the double rounding a decimal
@@ -29,23 +31,41 @@ def exact(c: Column | str) -> Column:
     return _col(c).cast(MONEY)
 
 
+MICRO = 1_000_000
+
+
+def micro(c: Column | str) -> Column:
+    """A double measure (at most six decimals) as whole micro-units.
+
+    ``value * 1e6`` lies within rounding error of an integer, which ``rint``
+    recovers exactly.
+    """
+    return F.rint(_col(c).cast(T.DoubleType()) * F.lit(float(MICRO))).cast(T.LongType())
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double measure."""
-    return F.sum(exact(c))
+    """Order-independent sum of a double measure, in micro-units."""
+    return F.sum(micro(c))
 
 
 def exact_sum_where(cond: Column, c: Column | str) -> Column:
-    """Exact sum of ``c`` over rows where ``cond`` holds; 0 when there are rows but none qualify."""
-    return F.sum(F.when(cond, exact(c)).otherwise(F.lit(0).cast(MONEY)))
+    """Exact sum (micro-units) of ``c`` over rows where ``cond`` holds; 0 when none qualify."""
+    return F.sum(F.when(cond, micro(c)).otherwise(F.lit(0).cast(T.LongType())))
+
+
+def from_micro(c: Column | str) -> Column:
+    """A micro-unit sum as a double (the nearest double to the exact value)."""
+    return _col(c).cast(T.DoubleType()) / F.lit(float(MICRO))
 
 
-def to_double(c: Column) -> Column:
-    return c.cast(T.DoubleType())
+def mean_of_micro(total: Column | str, count: Column | str, places: int) -> Column:
+    """Mean of a measure from its micro-unit sum and count, rounded half away from zero."""
+    return ratio(total, _col(count) * F.lit(MICRO), places)
 
 
-def round_half_up(c: Column | str, places: int) -> Column:
-    """Round an exact (decimal or integer) value half away from zero, as a double."""
-    return F.round(_col(c).cast(WIDE), places).cast(T.DoubleType())
+def round_micro(c: Column | str, places: int) -> Column:
+    """Round a micro-unit sum half away from zero to ``places``, as a double."""
+    return ratio(c, F.lit(MICRO), places)
 
 
 def ratio(n: Column | str, d: Column | str, places: int, scale: int = 1) -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from basketlens.functions.numeric import (
     exact_sum,
     exact_sum_where,
+    from_micro,
+    mean_of_micro,
     percent,
     ratio,
-    round_half_up,
-    to_double,
+    round_micro,
     unrounded_ratio,
 )
 from basketlens.functions.text import is_filled
@@ -75,15 +76,15 @@ def finish_category_performance(cells: DataFrame, panel: DataFrame, totals: Data
         "panel_size",
         percent("unique_buyers", "panel_size", 2).alias("penetration_pct"),
         ratio("total_trips", "unique_buyers", 2).alias("purchase_frequency"),
-        ratio("spend", "unique_buyers", 2).alias("avg_spend_per_buyer"),
-        round_half_up("spend", 2).alias("total_spend"),
+        mean_of_micro("spend", "unique_buyers", 2).alias("avg_spend_per_buyer"),
+        round_micro("spend", 2).alias("total_spend"),
         F.col("total_units").cast("bigint").alias("total_units"),
-        ratio("unit_price_sum", "unit_price_n", 2).alias("avg_unit_price"),
-        ratio("ppu_sum", "ppu_n", 2).alias("avg_price_per_unit_measure"),
+        mean_of_micro("unit_price_sum", "unit_price_n", 2).alias("avg_unit_price"),
+        mean_of_micro("ppu_sum", "ppu_n", 2).alias("avg_price_per_unit_measure"),
         percent("spend", "category_spend", 2).alias("category_share_pct"),
         percent("premium_spend", "spend", 2).alias("premium_spend_pct"),
         percent("discount_spend", "spend", 2).alias("discount_pct"),
-        ratio("health_sum", "health_n", 1).alias("avg_health_score"),
+        mean_of_micro("health_sum", "health_n", 1).alias("avg_health_score"),
         "total_transactions",
     )
 
@@ -122,12 +123,12 @@ def daily_category_store(enriched: DataFrame) -> DataFrame:
     return agg.select(
         *DAILY_KEYS,
         "unique_buyers",
-        to_double(F.col("spend")).alias("total_spend"),
+        from_micro("spend").alias("total_spend"),
         F.col("total_units").cast("bigint").alias("total_units"),
-        unrounded_ratio("unit_price_sum", "unit_price_n").alias("avg_unit_price"),
+        unrounded_ratio(from_micro("unit_price_sum"), "unit_price_n").alias("avg_unit_price"),
         "total_transactions",
         "total_receipts",
-        unrounded_ratio("health_sum", "health_n").alias("avg_health_score"),
+        unrounded_ratio(from_micro("health_sum"), "health_n").alias("avg_health_score"),
         unrounded_ratio("premium_spend", "spend", 100.0).alias("premium_spend_pct"),
     )
 
@@ -165,7 +166,7 @@ def finish_panel_summary(measures: DataFrame) -> DataFrame:
         "active_panelists",
         "total_receipts",
         "total_items",
-        to_double(F.col("spend")).alias("total_spend"),
+        from_micro("spend").alias("total_spend"),
         "distinct_stores",
         "distinct_retailer_groups",
         "distinct_granular_categories",
@@ -173,7 +174,7 @@ def finish_panel_summary(measures: DataFrame) -> DataFrame:
         "distinct_brands",
         ratio("total_receipts", "active_panelists", 1).alias("avg_receipts_per_panelist"),
         ratio("total_items", "active_panelists", 1).alias("avg_items_per_panelist"),
-        ratio("spend", "active_panelists", 2).alias("avg_spend_per_panelist"),
+        mean_of_micro("spend", "active_panelists", 2).alias("avg_spend_per_panelist"),
         percent("branded_lines", "total_items", 1).alias("brand_fill_rate_pct"),
         percent("health_lines", "total_items", 1).alias("health_score_fill_rate_pct"),
         percent("ppu_lines", "total_items", 1).alias("price_per_unit_fill_rate_pct"),

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.numeric import MONEY, exact, percent, ratio
+from basketlens.functions.numeric import MONEY, exact, mean_of_micro, micro, percent
 
 
 def flag_promotions(fact: DataFrame, reference: DataFrame, min_drop: float = 0.2) -> DataFrame:
@@ -46,7 +46,7 @@ def flag_promotions(fact: DataFrame, reference: DataFrame, min_drop: float = 0.2
 
 def promo_intelligence(flagged: DataFrame) -> DataFrame:
     """Monthly share of priced lines sold well under reference, per brand and category."""
-    drop = F.when(F.col("is_promotion"), exact("price_drop_pct"))
+    drop = F.when(F.col("is_promotion"), micro("price_drop_pct"))
     agg = flagged.groupBy(
         F.date_format("date_key", "yyyy-MM").alias("year_month"), "brand_name", "granular_category"
     ).agg(
@@ -62,5 +62,5 @@ def promo_intelligence(flagged: DataFrame) -> DataFrame:
         "priced_lines",
         "promo_lines",
         percent("promo_lines", "priced_lines", 2).alias("promo_line_pct"),
-        ratio("drop_sum", "drop_n", 2).alias("avg_promo_drop_pct"),
+        mean_of_micro("drop_sum", "drop_n", 2).alias("avg_promo_drop_pct"),
     )

@@ -314,10 +314,15 @@ def match_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches needing review, also written as a headed CSV."""
-    review = brand_matching.brand_review_queue(_models(spark, data_dir).brand_matches)
-    stored = _replace_table(spark, review, "master_data", "brand_review")
-    write_csv(stored.orderBy("input_brand"), output_path(spark, "master_data", "brand_review_csv"))
-    return stored
+    matches = _replace_table(spark, _models(spark, data_dir).brand_matches, "master_data", "brand_matches")
+    review = brand_matching.brand_review_queue(matches)
+    write_csv(review.orderBy("input_brand"), output_path(spark, "master_data", "brand_review_csv"))
+    counts = matches.agg(
+        F.count_if(F.col("is_confident")).alias("confident_count"),
+        F.count_if(~F.col("is_confident")).alias("review_count"),
+    )
+    write_table(counts, output_path(spark, "master_data", "brand_review_counts"))
+    return review
 
 
 def brand_matching_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,8 +373,10 @@ def dim_brand_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_brand_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand master violations, kept under the output folder; any row fails the master-data run."""
     models = _models(spark, data_dir)
-    return curation.check_brand_master(models.brand_master, models.category_tree)
+    violations = curation.check_brand_master(models.brand_master, models.category_tree)
+    return _replace_table(spark, violations, "checks", "check_brand_master")
 
 
 def confirm_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ BUILD_ORDER = (
     "panel_size", "purchase_frequency", "reference_prices",
     "category_performance", "daily_category_store", "panel_summary",
 )
-PARTITIONED = ("category_performance", "daily_category_store")
+PARTITIONED = ("category_performance", "daily_category_store", "panel_summary")
 
 
 def _store(spark: SparkSession, df: DataFrame, path: str, name: str) -> DataFrame:
@@ -37,8 +37,6 @@ def _store(spark: SparkSession, df: DataFrame, path: str, name: str) -> DataFram
     if name in PARTITIONED:
         write_partitioned(df, path)
         return read_partitioned(spark, path, df.schema)
-    if name == "panel_summary":
-        df = df.orderBy(F.asc_nulls_last("year_month"))
     write_table(df, path)
     return read_written(spark, path, df.schema)
 
@@ -64,6 +62,8 @@ def build_warehouse(
         write_table(read_table(spark, data_dir, name), path)
         lookups[name] = read_written(spark, path)
     models = PanelModels(spark, data_dir, as_of, overrides=dict(lookups))
+    # Staged lines feed three dimensions, the fact and two checks: stage them once.
+    models.materialize("stg_transactions", f"{root}/staging/stg_transactions")
     stored: dict[str, DataFrame] = {}
     for name in BUILD_ORDER:
         stored[name] = _store(spark, getattr(models, name), f"{root}/{name}", name)
