@@ -1,23 +1,25 @@
-"""Learning product categories from curated product names (MLlib Naive Bayes).
+"""Learning product categories from curated product names (MLlib logistic regression).
 
 Names are split into words and character trigrams, hashed into a sparse
-term-count vector and fed to a multinomial Naive Bayes model: one distributed
-pass to fit, a broadcast model to score. Only curated names are used as
-labels.
+term-count vector, weighted by inverse document frequency and fed to a
+multinomial logistic regression fitted by distributed L-BFGS; scoring applies
+the broadcast model per row. Only curated names are used as labels.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.text import is_filled
 
-NUM_FEATURES = 1 << 15
+# Hashed feature space: 4,096 buckets keep the per-class weights small enough
+# to aggregate quickly while names still separate well.
+NUM_FEATURES = 1 << 12
 
 
 def name_terms(name: F.Column) -> F.Column:
@@ -36,7 +38,9 @@ def category_classifier(
     product_categories: DataFrame,
     staged_lines: DataFrame,
     categories: DataFrame,
-    smoothing: float = 0.1,
+    reg_param: float = 0.001,
+    max_iter: int = 100,
+    num_features: int = NUM_FEATURES,
 ) -> DataFrame:
     """Predicted category and confidence for every staged product name not yet curated.
 
@@ -57,9 +61,10 @@ def category_classifier(
         .withColumn("terms", name_terms(F.col("normalized_name")))
     )
     indexer = StringIndexer(inputCol="granular_category", outputCol="label", stringOrderType="alphabetAsc")
-    tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
-    nb = NaiveBayes(smoothing=smoothing, modelType="multinomial")
-    model = Pipeline(stages=[indexer, tf, nb]).fit(train)
+    tf = HashingTF(inputCol="terms", outputCol="counts", numFeatures=num_features)
+    idf = IDF(inputCol="counts", outputCol="features")
+    lr = LogisticRegression(maxIter=max_iter, regParam=reg_param, family="multinomial")
+    model = Pipeline(stages=[indexer, tf, idf, lr]).fit(train)
     labels = model.stages[0].labels
     scored = model.transform(targets)
     label_of = F.array(*[F.lit(x) for x in labels])
