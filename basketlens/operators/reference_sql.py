@@ -714,6 +714,174 @@ SELECT count(*) AS rows_loaded FROM receipt_lines
 """)
 
 
+_model("check_unique", """
+SELECT 'receipt_lines' AS model, 'id' AS column_name, CAST(id AS VARCHAR) AS value, count(*) AS occurrences FROM receipt_lines WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'receipts' AS model, 'id' AS column_name, CAST(id AS VARCHAR) AS value, count(*) AS occurrences FROM receipts WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'app_users' AS model, 'id' AS column_name, CAST(id AS VARCHAR) AS value, count(*) AS occurrences FROM app_users WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'app_users' AS model, 'firebase_uid' AS column_name, CAST(firebase_uid AS VARCHAR) AS value, count(*) AS occurrences FROM app_users WHERE firebase_uid IS NOT NULL GROUP BY firebase_uid HAVING count(*) > 1
+UNION ALL
+SELECT 'user_profiles' AS model, 'id' AS column_name, CAST(id AS VARCHAR) AS value, count(*) AS occurrences FROM user_profiles WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_transactions' AS model, 'transaction_id' AS column_name, CAST(transaction_id AS VARCHAR) AS value, count(*) AS occurrences FROM stg_transactions WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_receipts' AS model, 'receipt_id' AS column_name, CAST(receipt_id AS VARCHAR) AS value, count(*) AS occurrences FROM stg_receipts WHERE receipt_id IS NOT NULL GROUP BY receipt_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_users' AS model, 'user_id' AS column_name, CAST(user_id AS VARCHAR) AS value, count(*) AS occurrences FROM stg_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_brands_off' AS model, 'brand_name' AS column_name, CAST(brand_name AS VARCHAR) AS value, count(*) AS occurrences FROM stg_brands_off WHERE brand_name IS NOT NULL GROUP BY brand_name HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_stores_osm' AS model, 'osm_id' AS column_name, CAST(osm_id AS VARCHAR) AS value, count(*) AS occurrences FROM stg_stores_osm WHERE osm_id IS NOT NULL GROUP BY osm_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_time' AS model, 'date_key' AS column_name, CAST(date_key AS VARCHAR) AS value, count(*) AS occurrences FROM dim_time WHERE date_key IS NOT NULL GROUP BY date_key HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_store' AS model, 'store_name' AS column_name, CAST(store_name AS VARCHAR) AS value, count(*) AS occurrences FROM dim_store WHERE store_name IS NOT NULL GROUP BY store_name HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_brand' AS model, 'brand_name' AS column_name, CAST(brand_name AS VARCHAR) AS value, count(*) AS occurrences FROM dim_brand WHERE brand_name IS NOT NULL GROUP BY brand_name HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_category' AS model, 'granular_category' AS column_name, CAST(granular_category AS VARCHAR) AS value, count(*) AS occurrences FROM dim_category WHERE granular_category IS NOT NULL GROUP BY granular_category HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_user' AS model, 'user_key' AS column_name, CAST(user_key AS VARCHAR) AS value, count(*) AS occurrences FROM dim_user WHERE user_key IS NOT NULL GROUP BY user_key HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_user' AS model, 'user_id' AS column_name, CAST(user_id AS VARCHAR) AS value, count(*) AS occurrences FROM dim_user WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fact_transactions' AS model, 'transaction_id' AS column_name, CAST(transaction_id AS VARCHAR) AS value, count(*) AS occurrences FROM fact_transactions WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL
+SELECT 'panel_summary' AS model, 'year_month' AS column_name, CAST(year_month AS VARCHAR) AS value, count(*) AS occurrences FROM panel_summary WHERE year_month IS NOT NULL GROUP BY year_month HAVING count(*) > 1
+""", 'dim_brand', 'dim_category', 'dim_store', 'dim_time', 'dim_user', 'fact_transactions', 'panel_summary', 'stg_brands_off', 'stg_receipts', 'stg_stores_osm', 'stg_transactions', 'stg_users')
+
+_model("check_not_null", """
+SELECT * FROM (SELECT 'receipt_lines' AS model, 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS null_rows FROM receipt_lines) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'receipt_lines' AS model, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS null_rows FROM receipt_lines) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'receipt_lines' AS model, 'receipt_id' AS column_name, count(*) FILTER (WHERE receipt_id IS NULL) AS null_rows FROM receipt_lines) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'receipts' AS model, 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS null_rows FROM receipts) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'receipts' AS model, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS null_rows FROM receipts) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'app_users' AS model, 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS null_rows FROM app_users) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'app_users' AS model, 'firebase_uid' AS column_name, count(*) FILTER (WHERE firebase_uid IS NULL) AS null_rows FROM app_users) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'user_profiles' AS model, 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS null_rows FROM user_profiles) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'user_profiles' AS model, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS null_rows FROM user_profiles) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_transactions' AS model, 'transaction_id' AS column_name, count(*) FILTER (WHERE transaction_id IS NULL) AS null_rows FROM stg_transactions) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_transactions' AS model, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS null_rows FROM stg_transactions) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_transactions' AS model, 'store_name' AS column_name, count(*) FILTER (WHERE store_name IS NULL) AS null_rows FROM stg_transactions) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_transactions' AS model, 'granular_category' AS column_name, count(*) FILTER (WHERE granular_category IS NULL) AS null_rows FROM stg_transactions) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_transactions' AS model, 'item_price' AS column_name, count(*) FILTER (WHERE item_price IS NULL) AS null_rows FROM stg_transactions) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_receipts' AS model, 'receipt_id' AS column_name, count(*) FILTER (WHERE receipt_id IS NULL) AS null_rows FROM stg_receipts) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_receipts' AS model, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS null_rows FROM stg_receipts) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_receipts' AS model, 'store_name' AS column_name, count(*) FILTER (WHERE store_name IS NULL) AS null_rows FROM stg_receipts) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_users' AS model, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS null_rows FROM stg_users) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_brands_off' AS model, 'brand_name' AS column_name, count(*) FILTER (WHERE brand_name IS NULL) AS null_rows FROM stg_brands_off) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'stg_stores_osm' AS model, 'osm_id' AS column_name, count(*) FILTER (WHERE osm_id IS NULL) AS null_rows FROM stg_stores_osm) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'dim_time' AS model, 'date_key' AS column_name, count(*) FILTER (WHERE date_key IS NULL) AS null_rows FROM dim_time) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'dim_store' AS model, 'store_name' AS column_name, count(*) FILTER (WHERE store_name IS NULL) AS null_rows FROM dim_store) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'dim_store' AS model, 'retailer_group' AS column_name, count(*) FILTER (WHERE retailer_group IS NULL) AS null_rows FROM dim_store) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'dim_brand' AS model, 'brand_name' AS column_name, count(*) FILTER (WHERE brand_name IS NULL) AS null_rows FROM dim_brand) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'dim_category' AS model, 'granular_category' AS column_name, count(*) FILTER (WHERE granular_category IS NULL) AS null_rows FROM dim_category) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'dim_category' AS model, 'parent_category' AS column_name, count(*) FILTER (WHERE parent_category IS NULL) AS null_rows FROM dim_category) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'dim_category' AS model, 'group_name' AS column_name, count(*) FILTER (WHERE group_name IS NULL) AS null_rows FROM dim_category) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'dim_user' AS model, 'user_key' AS column_name, count(*) FILTER (WHERE user_key IS NULL) AS null_rows FROM dim_user) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'dim_user' AS model, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS null_rows FROM dim_user) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'fact_transactions' AS model, 'transaction_id' AS column_name, count(*) FILTER (WHERE transaction_id IS NULL) AS null_rows FROM fact_transactions) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'fact_transactions' AS model, 'date_key' AS column_name, count(*) FILTER (WHERE date_key IS NULL) AS null_rows FROM fact_transactions) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'fact_transactions' AS model, 'store_name' AS column_name, count(*) FILTER (WHERE store_name IS NULL) AS null_rows FROM fact_transactions) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'fact_transactions' AS model, 'granular_category' AS column_name, count(*) FILTER (WHERE granular_category IS NULL) AS null_rows FROM fact_transactions) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'fact_transactions' AS model, 'user_key' AS column_name, count(*) FILTER (WHERE user_key IS NULL) AS null_rows FROM fact_transactions) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'category_performance' AS model, 'year_month' AS column_name, count(*) FILTER (WHERE year_month IS NULL) AS null_rows FROM category_performance) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'category_performance' AS model, 'granular_category' AS column_name, count(*) FILTER (WHERE granular_category IS NULL) AS null_rows FROM category_performance) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'category_performance' AS model, 'store_name' AS column_name, count(*) FILTER (WHERE store_name IS NULL) AS null_rows FROM category_performance) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'daily_category_store' AS model, 'date_key' AS column_name, count(*) FILTER (WHERE date_key IS NULL) AS null_rows FROM daily_category_store) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'daily_category_store' AS model, 'parent_category' AS column_name, count(*) FILTER (WHERE parent_category IS NULL) AS null_rows FROM daily_category_store) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'daily_category_store' AS model, 'store_name' AS column_name, count(*) FILTER (WHERE store_name IS NULL) AS null_rows FROM daily_category_store) WHERE null_rows > 0
+UNION ALL
+SELECT * FROM (SELECT 'panel_summary' AS model, 'year_month' AS column_name, count(*) FILTER (WHERE year_month IS NULL) AS null_rows FROM panel_summary) WHERE null_rows > 0
+""", 'category_performance', 'daily_category_store', 'dim_brand', 'dim_category', 'dim_store', 'dim_time', 'dim_user', 'fact_transactions', 'panel_summary', 'stg_brands_off', 'stg_receipts', 'stg_stores_osm', 'stg_transactions', 'stg_users')
+
+_model("data_quality_report", """
+SELECT check_name, failures, failures = 0 AS passed FROM (
+  SELECT 'check_unique' AS check_name, (SELECT count(*) FROM check_unique) AS failures
+  UNION ALL SELECT 'check_not_null', (SELECT count(*) FROM check_not_null)
+  UNION ALL SELECT 'check_relationship', (SELECT count(*) FROM check_relationship)
+  UNION ALL SELECT 'check_orphan_categories', (SELECT count(*) FROM check_orphan_categories)
+  UNION ALL SELECT 'check_future_dates', (SELECT count(*) FROM check_future_dates)
+  UNION ALL SELECT 'check_penetration_bounds', (SELECT count(*) FROM check_penetration_bounds)
+)
+""", "check_unique", "check_not_null", "check_relationship", "check_orphan_categories",
+   "check_future_dates", "check_penetration_bounds")
+
+_model("daily_warehouse_build", """
+SELECT 'dim_time' AS table_name, count(*) AS row_count FROM dim_time
+UNION ALL
+SELECT 'dim_store' AS table_name, count(*) AS row_count FROM dim_store
+UNION ALL
+SELECT 'dim_brand' AS table_name, count(*) AS row_count FROM dim_brand
+UNION ALL
+SELECT 'dim_category' AS table_name, count(*) AS row_count FROM dim_category
+UNION ALL
+SELECT 'dim_user' AS table_name, count(*) AS row_count FROM dim_user
+UNION ALL
+SELECT 'fact_transactions' AS table_name, count(*) AS row_count FROM fact_transactions
+UNION ALL
+SELECT 'panel_size' AS table_name, count(*) AS row_count FROM panel_size
+UNION ALL
+SELECT 'purchase_frequency' AS table_name, count(*) AS row_count FROM purchase_frequency
+UNION ALL
+SELECT 'reference_prices' AS table_name, count(*) AS row_count FROM reference_prices
+UNION ALL
+SELECT 'category_performance' AS table_name, count(*) AS row_count FROM category_performance
+UNION ALL
+SELECT 'daily_category_store' AS table_name, count(*) AS row_count FROM daily_category_store
+UNION ALL
+SELECT 'panel_summary' AS table_name, count(*) AS row_count FROM panel_summary
+""", 'dim_time', 'dim_store', 'dim_brand', 'dim_category', 'dim_user', 'fact_transactions', 'panel_size', 'purchase_frequency', 'reference_prices', 'category_performance', 'daily_category_store', 'panel_summary')
+
+_model("publish_and_query", """
+SELECT c.parent_category, count(DISTINCT c.brand_name) AS brands, sum(c.total_spend) AS total_spend,
+       max(c.penetration_pct) AS best_penetration
+FROM category_performance c WHERE c.year_month = '2025-03'
+GROUP BY c.parent_category
+""", "category_performance")
+
+
 def _ordered_dependencies(name: str) -> list[str]:
     order: list[str] = []
 
@@ -788,3 +956,32 @@ BRAND_MATCHING_RUN_SQL = reference_query("brand_matching_run")
 RESOLVE_BRANDS_SQL = reference_query("resolve_brands")
 DAILY_EXTRACT_LOAD_SQL = reference_query("daily_extract_load")
 LOAD_TABLE_APPEND_SQL = reference_query("load_table_append")
+CHECK_UNIQUE_SQL = reference_query("check_unique")
+CHECK_NOT_NULL_SQL = reference_query("check_not_null")
+DATA_QUALITY_REPORT_SQL = reference_query("data_quality_report")
+DAILY_WAREHOUSE_BUILD_SQL = reference_query("daily_warehouse_build")
+MONTHLY_FULL_REFRESH_SQL = DAILY_WAREHOUSE_BUILD_SQL
+PUBLISH_AND_QUERY_SQL = reference_query("publish_and_query")
+
+
+def _resolved_category_performance_query() -> str:
+    """The flagship mart with confident brand matches folded in before the fact is built."""
+    matching = _ordered_dependencies("match_brands")
+    chain = _ordered_dependencies("category_performance")
+    ctes = [f"{n} AS ({MODELS[n].strip()})" for n in matching]
+    for n in chain:
+        if n in matching:
+            continue
+        if n == "stg_transactions":
+            ctes.append(f"stg_unresolved AS ({MODELS[n].strip()})")
+            ctes.append(
+                "stg_transactions AS (SELECT s.* REPLACE (coalesce(m.matched_brand, s.normalized_brand) "
+                "AS normalized_brand) FROM stg_unresolved s LEFT JOIN (SELECT input_brand, matched_brand "
+                "FROM match_brands WHERE is_confident) m ON m.input_brand = s.normalized_brand)"
+            )
+        else:
+            ctes.append(f"{n} AS ({MODELS[n].strip()})")
+    return "WITH " + ",\n".join(ctes) + "\nSELECT * FROM category_performance"
+
+
+RESOLVED_CATEGORY_PERFORMANCE_SQL = _resolved_category_performance_query()

@@ -40,7 +40,8 @@ QUERIES = [
     "line_validation_quarantine", "panel_weights", "weighted_category_performance",
     "check_brand_master", "seed_brand_lookup_build", "brand_index_build", "brand_top_k",
     "match_brands", "brand_review_queue", "brand_matching_run", "resolve_brands",
-    "daily_extract_load", "load_table_append",
+    "daily_extract_load", "load_table_append", "check_unique", "check_not_null",
+    "data_quality_report", "daily_warehouse_build", "publish_and_query",
 ]
 
 
@@ -58,3 +59,11 @@ def test_query_matches_reference_sql(spark, folder, name):
     df = getattr(queries, name)(spark, path)
     expected = con.execute(reference_sql.reference_query(name)).fetchdf()
     assert_same_rows(df, expected)
+
+
+def test_resolved_mart_matches_reference_sql(spark, folder):
+    from basketlens.plans import queries
+
+    path, con = folder
+    df = queries.resolved_category_performance(spark, path)
+    assert_same_rows(df, con.execute(reference_sql.RESOLVED_CATEGORY_PERFORMANCE_SQL).fetchdf())
