@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,15 @@ BUILD_ORDER = (
 )
 PARTITIONED = ("category_performance", "daily_category_store", "panel_summary")
 
+# Dependency layers of BUILD_ORDER; the enriched lines are staged between layers.
+BUILD_LAYERS = (
+    ("dim_time", "dim_store", "dim_brand", "dim_category", "dim_user"),
+    ("fact_transactions",),
+    ("enriched_transactions",),
+    ("panel_size", "purchase_frequency", "reference_prices", "daily_category_store", "panel_summary"),
+    ("category_performance",),
+)
+
 
 def _store(spark: SparkSession, df: DataFrame, path: str, name: str) -> DataFrame:
     """Write one model and return its stored copy."""
@@ -47,9 +57,14 @@ def build_warehouse(
     warehouse_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     full_refresh: bool = False,
+    max_parallel: int = 4,
 ) -> DataFrame:
     """Build every model into ``warehouse_dir`` and run the data checks; rows per built table.
 
+    Tables are built layer by layer in dependency order; the tables of one
+    layer are independent and run as concurrent Spark jobs (``max_parallel``)
+    so small tables do not leave the cluster idle.
+
     Lookup tables are loaded first (copied into the warehouse). Check
     failures are written next to the tables and recorded in the run status;
     they never change the returned counts. A full refresh rewrites every table
@@ -65,10 +80,18 @@ def build_warehouse(
     # Staged lines feed three dimensions, the fact and two checks: stage them once.
     models.materialize("stg_transactions", f"{root}/staging/stg_transactions")
     stored: dict[str, DataFrame] = {}
-    for name in BUILD_ORDER:
-        stored[name] = _store(spark, getattr(models, name), f"{root}/{name}", name)
-        models._overrides[name] = stored[name]
-        models.__dict__.pop(name, None)
+    for layer in BUILD_LAYERS:
+        if layer == ("enriched_transactions",):
+            # Five tables read the enriched lines: write them once for all of them.
+            models.materialize("enriched_transactions", f"{root}/staging/enriched_transactions")
+            continue
+        plans = {name: getattr(models, name) for name in layer}
+        with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+            done = dict(zip(layer, pool.map(lambda n: _store(spark, plans[n], f"{root}/{n}", n), layer), strict=True))
+        for name, df in done.items():
+            stored[name] = df
+            models._overrides[name] = df
+            models.__dict__.pop(name, None)
     counts = spark.createDataFrame(
         [(name, stored[name].count()) for name in BUILD_ORDER], "table_name string, row_count bigint"
     )
@@ -90,11 +113,15 @@ def build_warehouse(
 def data_quality_report(models: PanelModels, checks_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run every check, keep its violating rows under ``checks_dir`` and report failures per check."""
     spark = models.spark
-    rows = []
-    for name, violations in quality.run_checks(models.check_inputs(), as_of).items():
+    checks = quality.run_checks(models.check_inputs(), as_of)
+
+    def run(name: str) -> tuple[str, int]:
         path = f"{checks_dir.rstrip('/')}/{name}"
-        write_table(violations, path)
-        rows.append((name, read_written(spark, path, violations.schema).count()))
+        write_table(checks[name], path)
+        return name, read_written(spark, path, checks[name].schema).count()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(run, list(checks)))
     return spark.createDataFrame(rows, "check_name string, failures bigint").withColumn(
         "passed", F.col("failures") == 0
     )

@@ -53,9 +53,14 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "year_month
 
     Static mode replaces the whole table, so months that vanished from the
     input vanish from the table; dynamic mode replaces only the months present.
+    Rows are first grouped by the partition value, so each partition is
+    written by one task as one file rather than one small file per task;
+    this suits aggregated marts, whose size per month is bounded by their
+    cells, not by the raw lines.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition(partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(partition_col)
         .parquet(path)
