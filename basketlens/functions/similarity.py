@@ -26,6 +26,28 @@ def text_ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([text_ratio(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
 
 
+def text_ratio_at_least(a: str, b: str, threshold: float) -> float | None:
+    """The ratio when it reaches ``threshold``, else None.
+
+    The matcher's cheap upper bounds (length only, then character counts) rule
+    most pairs out before the full longest-block search runs.
+    """
+    if not a and not b:
+        return 1.0 if threshold <= 1.0 else None
+    sm = SequenceMatcher(None, a, b, autojunk=False)
+    if sm.real_quick_ratio() < threshold or sm.quick_ratio() < threshold:
+        return None
+    r = sm.ratio()
+    return r if r >= threshold else None
+
+
+@F.pandas_udf(T.DoubleType())
+def text_ratio_at_least_udf(a: pd.Series, b: pd.Series, threshold: pd.Series) -> pd.Series:
+    return pd.Series(
+        [text_ratio_at_least(x, y, t) for x, y, t in zip(a, b, threshold, strict=True)], dtype="float64"
+    )
+
+
 def unit_rows(vectors) -> np.ndarray:
     """Stack vectors into a float64 matrix with rows scaled to unit length (zero rows stay zero)."""
     m = np.asarray([np.asarray(v, dtype=np.float64) for v in vectors], dtype=np.float64)

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.similarity import text_ratio_udf
+from basketlens.functions.similarity import text_ratio_at_least_udf
 from basketlens.functions.text import is_filled
 from basketlens.operators.graph import connected_components
 
@@ -64,8 +64,8 @@ def product_name_dedup_groups(staged_lines: DataFrame, threshold: float = DEFAUL
     bound = F.lit(2.0) * F.least(la, lb) / (la + lb)
     links = (
         candidates.where(bound >= F.lit(threshold) - F.lit(1e-12))
-        .withColumn("score", text_ratio_udf(F.col("a"), F.col("b")))
-        .where(F.col("score") >= F.lit(threshold))
+        .withColumn("score", text_ratio_at_least_udf(F.col("a"), F.col("b"), F.lit(float(threshold))))
+        .where(F.col("score").isNotNull())
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
     components = connected_components(lnames.select(F.col("lname").alias("id")), links)

@@ -186,3 +186,16 @@ def test_branch_enrichment_matches_brute_force(spark):
     for r in got:
         key = (r.store_name, r.store_branch) if (r.store_name, r.store_branch) in expected else (r.store_name, None)
         assert (r.osm_id, r.match_score) == expected[key], (r, expected[key])
+
+
+def test_bounded_ratio_agrees_with_the_full_ratio():
+    import itertools
+
+    from basketlens.functions.similarity import text_ratio_at_least
+
+    # Made-up branch and product texts.
+    words = ["gent", "genk", "antwerpen", "antwerp", "mechelsesteenweg", "mechelsestwg", "tide", "diet", "", "a"]
+    for a, b in itertools.product(words, repeat=2):
+        for t in (0.0, 0.5, 0.75, 0.9, 1.0):
+            r = text_ratio(a, b)
+            assert text_ratio_at_least(a, b, t) == (r if r >= t else None)
