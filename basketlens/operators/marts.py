@@ -15,6 +15,7 @@ from basketlens.functions.numeric import (
     round_micro,
     unrounded_ratio,
 )
+from basketlens.functions.panel import penetration, share
 from basketlens.functions.text import is_filled
 from basketlens.operators.metrics import branded, panel_size
 
@@ -74,16 +75,16 @@ def finish_category_performance(cells: DataFrame, panel: DataFrame, totals: Data
         *CELL_KEYS,
         "unique_buyers",
         "panel_size",
-        percent("unique_buyers", "panel_size", 2).alias("penetration_pct"),
+        penetration("unique_buyers", "panel_size").alias("penetration_pct"),
         ratio("total_trips", "unique_buyers", 2).alias("purchase_frequency"),
         mean_of_micro("spend", "unique_buyers", 2).alias("avg_spend_per_buyer"),
         round_micro("spend", 2).alias("total_spend"),
         F.col("total_units").cast("bigint").alias("total_units"),
         mean_of_micro("unit_price_sum", "unit_price_n", 2).alias("avg_unit_price"),
         mean_of_micro("ppu_sum", "ppu_n", 2).alias("avg_price_per_unit_measure"),
-        percent("spend", "category_spend", 2).alias("category_share_pct"),
-        percent("premium_spend", "spend", 2).alias("premium_spend_pct"),
-        percent("discount_spend", "spend", 2).alias("discount_pct"),
+        share("spend", "category_spend").alias("category_share_pct"),
+        share("premium_spend", "spend").alias("premium_spend_pct"),
+        share("discount_spend", "spend").alias("discount_pct"),
         mean_of_micro("health_sum", "health_n", 1).alias("avg_health_score"),
         "total_transactions",
     )

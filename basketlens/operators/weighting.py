@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.numeric import percent
+from basketlens.functions.panel import penetration
 from basketlens.functions.text import is_filled
 
 # Population shares per gender cell used to weight the panel.
@@ -73,7 +73,7 @@ def weighted_category_performance(enriched: DataFrame, weights: DataFrame) -> Da
         "unique_buyers",
         "weighted_buyers",
         "weighted_panel",
-        percent("unique_buyers", "panel_size", 2).alias("penetration_pct"),
+        penetration("unique_buyers", "panel_size").alias("penetration_pct"),
         F.round(
             F.when(F.col("weighted_panel") != 0, F.lit(100.0) * F.col("weighted_buyers") / F.col("weighted_panel")),
             2,

@@ -77,3 +77,17 @@ def test_latest_per_id_prefers_updated_then_created(spark):
     )
     (kept,) = latest_per_id(df).collect()
     assert kept.item_price == 2.0
+
+
+def test_seed_csv_reads_with_declared_schema(spark):
+    from basketlens.schemas import STORE_CHAINS
+    from basketlens.sources.tables import read_seed
+
+    path = os.path.join(_scratch(), "stores.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        # Made-up chains, one with a comma and accented text.
+        f.write('store_name,retailer_group,store_type,is_discounter\n')
+        f.write('"Chaîne, Nord",Groupe A,Supermarket,true\n')
+        f.write('Kleine Winkel,Groupe B,Convenience,false\n')
+    rows = sorted(tuple(r) for r in read_seed(spark, path, STORE_CHAINS).collect())
+    assert rows == [("Chaîne, Nord", "Groupe A", "Supermarket", True), ("Kleine Winkel", "Groupe B", "Convenience", False)]
