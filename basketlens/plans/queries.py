@@ -30,7 +30,7 @@ from basketlens.operators import (
 )
 from basketlens.plans import master_data, warehouse
 from basketlens.plans.models import PanelModels, resolved_models
-from basketlens.session import new_run_path, output_path
+from basketlens.session import output_path, run_scratch
 from basketlens.sources import extract
 from basketlens.sources.sinks import (
     read_partitioned,
@@ -46,10 +46,10 @@ def _models(spark: SparkSession, data_dir: str) -> PanelModels:
     return PanelModels(spark, data_dir)
 
 
-def _shared_enriched(spark: SparkSession, data_dir: str) -> PanelModels:
-    """Models whose enriched lines are written once for a job with several readers of them."""
+def _shared_enriched(spark: SparkSession, data_dir: str, scratch: str) -> PanelModels:
+    """Models whose enriched lines are written once (under ``scratch``) for a job with several readers."""
     models = PanelModels(spark, data_dir)
-    models.materialize("enriched_transactions", new_run_path(spark, "runs", "enriched"))
+    models.materialize("enriched_transactions", f"{scratch}/enriched_transactions")
     return models
 
 
@@ -159,9 +159,10 @@ def reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship mart, written partitioned by month (replacing it) and read back."""
-    return _replace_mart(
-        spark, _shared_enriched(spark, data_dir).category_performance, "marts", "category_performance"
-    )
+    with run_scratch(spark, "category_performance") as scratch:
+        return _replace_mart(
+            spark, _shared_enriched(spark, data_dir, scratch).category_performance, "marts", "category_performance"
+        )
 
 
 def daily_category_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,10 +182,13 @@ def panel_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = _shared_enriched(spark, data_dir)
-    census = weighting.census_frame(spark, weighting.DEFAULT_CENSUS)
-    weights = weighting.panel_weights(models.dim_user, census)
-    return weighting.weighted_category_performance(models.enriched_transactions, weights)
+    """Weighted and unweighted penetration, written as a table and read back."""
+    with run_scratch(spark, "weighted_category_performance") as scratch:
+        models = _shared_enriched(spark, data_dir, scratch)
+        census = weighting.census_frame(spark, weighting.DEFAULT_CENSUS)
+        weights = weighting.panel_weights(models.dim_user, census)
+        result = weighting.weighted_category_performance(models.enriched_transactions, weights)
+        return _replace_table(spark, result, "marts", "weighted_category_performance")
 
 
 def flag_promotions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -94,3 +96,20 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+@contextmanager
+def run_scratch(spark: SparkSession, *parts: str) -> Iterator[str]:
+    """A fresh folder for one job's intermediate tables, removed when the job is done.
+
+    Only the folder created here is ever removed.
+    """
+    path = new_run_path(spark, "_scratch", *parts)
+    try:
+        yield path
+    finally:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hadoop_path):
+            fs.delete(hadoop_path, True)
