@@ -22,10 +22,13 @@ def text_ratio(a: str, b: str) -> float:
 
 
 @F.pandas_udf(T.DoubleType())
-def text_ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+def _text_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([text_ratio(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
 
 
+text_ratio_udf = _text_ratio.asNondeterministic()
+
+
 def text_ratio_at_least(a: str, b: str, threshold: float) -> float | None:
     """The ratio when it reaches ``threshold``, else None.
 
@@ -42,12 +45,18 @@ def text_ratio_at_least(a: str, b: str, threshold: float) -> float | None:
 
 
 @F.pandas_udf(T.DoubleType())
-def text_ratio_at_least_udf(a: pd.Series, b: pd.Series, threshold: pd.Series) -> pd.Series:
+def _text_ratio_at_least(a: pd.Series, b: pd.Series, threshold: pd.Series) -> pd.Series:
     return pd.Series(
         [text_ratio_at_least(x, y, t) for x, y, t in zip(a, b, threshold, strict=True)], dtype="float64"
     )
 
 
+# Marked nondeterministic only so the optimizer never copies it: a filter on
+# its result would otherwise be inferred across a join and run the matcher
+# a second time on the undeduplicated side.
+text_ratio_at_least_udf = _text_ratio_at_least.asNondeterministic()
+
+
 def unit_rows(vectors) -> np.ndarray:
     """Stack vectors into a float64 matrix with rows scaled to unit length (zero rows stay zero)."""
     m = np.asarray([np.asarray(v, dtype=np.float64) for v in vectors], dtype=np.float64)
