@@ -3,7 +3,6 @@
 import itertools
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from basketlens.functions.similarity import text_ratio
 from basketlens.operators.product_names import product_name_dedup_groups

@@ -1,9 +1,6 @@
 """Store branch and brand matching on small hand-made inputs."""
 
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
 from basketlens.functions.similarity import text_ratio
 from basketlens.operators import brand_matching, store_matching
@@ -11,23 +8,23 @@ from basketlens.schemas import RAW_STORE_LOCATIONS
 
 # Invented chain locations for the tests.
 LOCATIONS = [
-    (1, "node", "Colruyt", "", "", 50.85, 4.35, "Rue de la Loi", "", "1000", "Bruxelles", "Bruxelles", "", ""),
-    (2, "node", "Colruyt", "", "", 50.90, 4.40, "Mechelsesteenweg", "", "2000", "Antwerpen", "Antwerpen", "", ""),
-    (3, "node", "Delhaize", "", "", 50.87, 4.37, "Avenue Louise", "", "1050", "Bruxelles", "Bruxelles", "", ""),
-    (4, "node", "Lidl", "", "", 50.83, 4.33, "Naamsestraat", "", "3000", "Leuven", "Vlaams-Brabant", "", ""),
+    (1, "node", "Velmart", "", "", 50.85, 4.35, "Rue de la Loi", "", "1000", "Bruxelles", "Bruxelles", "", ""),
+    (2, "node", "Velmart", "", "", 50.90, 4.40, "Mechelsesteenweg", "", "2000", "Antwerpen", "Antwerpen", "", ""),
+    (3, "node", "Korvo", "", "", 50.87, 4.37, "Avenue Louise", "", "1050", "Bruxelles", "Bruxelles", "", ""),
+    (4, "node", "Lidoro", "", "", 50.83, 4.33, "Naamsestraat", "", "3000", "Leuven", "Vlaams-Brabant", "", ""),
 ]
 
 CASES = [
-    ("Colruyt", "Bruxelles", 1, 1.0),
-    ("COLRUYT", "Bruxelles", 1, 1.0),
-    ("Colruyt", "Antwerpen", 2, 1.0),
-    ("Aldi", "Bruxelles", None, 0.0),
-    ("Colruyt", "", None, 0.0),
-    ("Colruyt", None, None, 0.0),
-    ("Colruyt", "Antwerp", 2, 0.875),
-    ("Colruyt", "Mechelsestwg", 2, 0.857),
-    ("Lidl", "Leuven Naamsestr", 4, 0.914),
-    ("Colruyt", "Brussel", None, 0.0),
+    ("Velmart", "Bruxelles", 1, 1.0),
+    ("VELMART", "Bruxelles", 1, 1.0),
+    ("Velmart", "Antwerpen", 2, 1.0),
+    ("Aldan", "Bruxelles", None, 0.0),
+    ("Velmart", "", None, 0.0),
+    ("Velmart", None, None, 0.0),
+    ("Velmart", "Antwerp", 2, 0.875),
+    ("Velmart", "Mechelsestwg", 2, 0.857),
+    ("Lidoro", "Leuven Naamsestr", 4, 0.914),
+    ("Velmart", "Brussel", None, 0.0),
 ]
 
 
@@ -56,7 +53,7 @@ def test_branch_match(branch_matches, store, branch, osm_id, score):
 
 
 def test_null_and_empty_branch_give_identical_rows(branch_matches):
-    rows = [r for r in branch_matches if r.store_name == "Colruyt" and r.store_branch == ""]
+    rows = [r for r in branch_matches if r.store_name == "Velmart" and r.store_branch == ""]
     assert len(rows) == 2 and rows[0] == rows[1]
 
 
