@@ -96,64 +96,79 @@ def store_map_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- staging and dimensions
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product lines of completed receipts, trimmed and defaulted, legacy categories mapped."""
     return _models(spark, data_dir).stg_transactions
 
 
 def stg_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed receipts with trimmed text, savings defaulted and status upper-cased."""
     return _models(spark, data_dir).stg_receipts
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App users with their profile gender (via the firebase uid); names dropped."""
     return _models(spark, data_dir).stg_users
 
 
 def stg_stores_osm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw store locations with coordinates and a name, trimmed, phone dropped."""
     return _models(spark, data_dir).stg_stores_osm
 
 
 def stg_brands_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue brands with product count and modal grade, processing group and category."""
     return _models(spark, data_dir).stg_brands_off
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar 2024-2030: ISO weeks, month and quarter bounds, weekend and holiday flags."""
     return _models(spark, data_dir).dim_time
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store chains with location count, usual city and province and mean coordinates."""
     return _models(spark, data_dir).dim_store
 
 
 def dim_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated and observed brands with ownership and catalogue attributes."""
     return _models(spark, data_dir).dim_brand
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Granular -> parent -> group taxonomy without promotion and deposit categories."""
     return _models(spark, data_dir).dim_category
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panelists: pseudonymous key, gender, signup, activity totals, weight and active flag."""
     return _models(spark, data_dir).dim_user
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines of known panelists with the user id swapped for its key."""
     return _models(spark, data_dir).fact_transactions
 
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact line with calendar, store, brand and category attributes."""
     return _models(spark, data_dir).enriched_transactions
 
 
 # ---------------------------------------------------------------- metrics and marts
 
 def panel_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active panelists per month."""
     return _models(spark, data_dir).panel_size
 
 
 def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, trips and trips per buyer per month, category, store and brand."""
     return _models(spark, data_dir).purchase_frequency
 
 
 def reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing-window price statistics per brand, store and category."""
     return _models(spark, data_dir).reference_prices
 
 
@@ -177,6 +192,7 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Census weight per panelist (population share over panel share of the gender cell)."""
     census = weighting.census_frame(spark, weighting.DEFAULT_CENSUS)
     return weighting.panel_weights(_models(spark, data_dir).dim_user, census)
 
@@ -192,6 +208,7 @@ def weighted_category_performance(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def flag_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines priced well under their group's reference price."""
     models = _models(spark, data_dir)
     return promotions.flag_promotions(models.fact_transactions, models.reference_prices)
 
@@ -204,28 +221,34 @@ def promo_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_brand_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of monthly distinct buyers per brand, for large panels."""
     return approximate.approx_brand_reach(_models(spark, data_dir).enriched_transactions)
 
 
 def approx_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch median and 90th percentile of unit prices per group."""
     return approximate.approx_reference_prices(_models(spark, data_dir).fact_transactions)
 
 
 # ---------------------------------------------------------------- reports and exports
 
 def category_report_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows of one parent category and month, biggest spend first."""
     return reports.category_report_slice(_models(spark, data_dir).category_performance)
 
 
 def category_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline numbers of every (parent category, month) report."""
     return reports.category_report_summary(_models(spark, data_dir).category_performance)
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten brands by spend per report."""
     return reports.top_brands(_models(spark, data_dir).category_performance)
 
 
 def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten stores by spend per report."""
     return reports.top_stores(_models(spark, data_dir).category_performance)
 
 
@@ -256,6 +279,7 @@ def export_panel_summary(spark: SparkSession, data_dir: str, run_date: dt.date |
 # ---------------------------------------------------------------- lookups and brand worklists
 
 def classify_private_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Private-label flag and owner per raw line brand."""
     models = _models(spark, data_dir)
     return lookups.classify_private_label(lookups.raw_line_brands(models.receipt_lines), models.brand_master)
 
@@ -277,14 +301,17 @@ def seed_brand_lookup_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw line brands by line count and distinct buyers, busiest first."""
     return lookups.brand_activity(_models(spark, data_dir).receipt_lines)
 
 
 def unmatched_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw line brands that are not curated brands yet."""
     return _models(spark, data_dir).unmatched_brands
 
 
 def drop_ignored_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched brands without the reviewed junk strings."""
     return _models(spark, data_dir).brands_to_match
 
 
@@ -305,14 +332,17 @@ def brand_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worklist brand's three most similar curated brands (exact cosine)."""
     return _models(spark, data_dir).brand_top_k
 
 
 def approx_brand_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest curated brands by inverted-file search, for very large indexes."""
     return _models(spark, data_dir).approx_brand_top_k
 
 
 def match_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worklist brand's nearest curated brand with similarity and confidence."""
     return _models(spark, data_dir).brand_matches
 
 
@@ -330,21 +360,25 @@ def brand_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_matching_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly matcher run counts; weak matches are written for review."""
     return master_data.brand_matching_run(
         _models(spark, data_dir), output_path(spark, "master_data", "brand_review_csv")
     )
 
 
 def resolve_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines with confidently matched brands replaced by canonical ones."""
     models = _models(spark, data_dir)
     return brand_matching.resolve_brands(models.stg_transactions, models.brand_matches)
 
 
 def resolved_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship mart after folding brand variants into canonical brands."""
     return resolved_models(_models(spark, data_dir)).category_performance
 
 
 def brand_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling families of raw brands linked by near-identical vectors."""
     models = _models(spark, data_dir)
     return brand_matching.brand_variant_clusters(
         lookups.raw_line_brands(models.receipt_lines), models.brand_vectors, models.brand_master
@@ -352,12 +386,14 @@ def brand_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_brand_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every canonical name and alias that should resolve to a curated brand."""
     return curation.expand_brand_aliases(_models(spark, data_dir).brand_master)
 
 
 # ---------------------------------------------------------------- store matching
 
 def branch_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text scores of each receipt branch against same-chain location texts."""
     models = _models(spark, data_dir)
     return store_matching.branch_pair_scores(models.receipts, models.raw_store_locations)
 
@@ -372,6 +408,7 @@ def store_branch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- categories and products
 
 def dim_brand_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand x category dimension with a surrogate key and the hierarchy."""
     models = _models(spark, data_dir)
     return curation.dim_brand_category(models.brand_master, models.category_tree)
 
@@ -384,6 +421,7 @@ def check_brand_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confirm_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product name: auto-confirmed, conflicting or new category."""
     return curation.confirm_product_categories(_models(spark, data_dir).stg_transactions)
 
 
@@ -399,15 +437,18 @@ def category_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_category_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines with curated product categories applied."""
     models = _models(spark, data_dir)
     return curation.apply_category_overrides(models.stg_transactions, models.product_categories)
 
 
 def product_name_dedup_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate product names grouped transitively."""
     return product_names.product_name_dedup_groups(_models(spark, data_dir).stg_transactions)
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted category and confidence for product names not yet curated."""
     models = _models(spark, data_dir)
     return classifier.category_classifier(models.product_categories, models.stg_transactions, models.dim_category)
 
@@ -415,28 +456,34 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values repeated in declared unique columns."""
     return quality.check_unique(_models(spark, data_dir).check_inputs())
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of declared not-null columns."""
     return quality.check_not_null(_models(spark, data_dir).check_inputs())
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact dates missing from the calendar."""
     models = _models(spark, data_dir)
     return quality.check_relationship(models.fact_transactions, models.dim_time)
 
 
 def check_orphan_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact categories missing from the category dimension."""
     models = _models(spark, data_dir)
     return quality.check_orphan_categories(models.fact_transactions, models.dim_category)
 
 
 def check_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines dated after the run date."""
     return quality.check_future_dates(_models(spark, data_dir).fact_transactions)
 
 
 def check_penetration_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart cells with penetration outside 0-100%."""
     return quality.check_penetration_bounds(_models(spark, data_dir).category_performance)
 
 
@@ -458,16 +505,19 @@ def line_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- end-to-end jobs
 
 def daily_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily build of all twelve tables plus data checks; rows per table."""
     return warehouse.build_warehouse(spark, data_dir, output_path(spark, "warehouse", "daily"))
 
 
 def monthly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rebuild of all twelve tables from scratch plus data checks."""
     return warehouse.build_warehouse(
         spark, data_dir, output_path(spark, "warehouse", "monthly"), full_refresh=True
     )
 
 
 def weekly_master_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly ingest, brand index, brand matching and branch matching."""
     return master_data.weekly_master_data_refresh(_models(spark, data_dir), output_path(spark, "master_data", "weekly"))
 
 
