@@ -91,3 +91,21 @@ def test_seed_csv_reads_with_declared_schema(spark):
         f.write('Kleine Winkel,Groupe B,Convenience,false\n')
     rows = sorted(tuple(r) for r in read_seed(spark, path, STORE_CHAINS).collect())
     assert rows == [("Chaîne, Nord", "Groupe A", "Supermarket", True), ("Kleine Winkel", "Groupe B", "Convenience", False)]
+
+
+def test_merge_interrupted_before_commit_is_redone_cleanly(spark):
+    lines = spark.read.schema(RECEIPT_LINES).parquet(os.path.join(data_dir("odd"), "receipt_lines.parquet"))
+    halves = lines.withColumn("s", F.pmod(F.xxhash64("id"), F.lit(2)))
+    first, second = (halves.where(F.col("s") == i).drop("s") for i in range(2))
+    store = KeptLines(spark, os.path.join(_scratch(), "kept"), buckets=8)
+    assert store.merge(first, "b0")
+    # A stop after the second batch's data was written but before its commit: only the
+    # data folder of the next version exists, and the store still reports one batch.
+    (
+        latest_per_id(second).withColumn("bucket", store.bucket_of(F.col("id")))
+        .write.mode("overwrite").partitionBy("bucket").parquet(f"{store.root}/data/v2")
+    )
+    assert [r.batch_id for r in store.applied().collect()] == ["b0"]
+    assert store.merge(second, "b1")
+    got = sorted(map(tuple, store.current().collect()), key=repr)
+    assert got == sorted(map(tuple, latest_per_id(lines).collect()), key=repr)
