@@ -362,7 +362,9 @@ def brand_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_matching_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly matcher run counts; weak matches are written for review."""
     return master_data.brand_matching_run(
-        _models(spark, data_dir), output_path(spark, "master_data", "brand_review_csv")
+        _models(spark, data_dir),
+        output_path(spark, "master_data", "brand_review_csv"),
+        output_path(spark, "master_data", "confident_matches"),
     )
 
 
