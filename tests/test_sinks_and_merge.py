@@ -109,3 +109,22 @@ def test_merge_interrupted_before_commit_is_redone_cleanly(spark):
     assert store.merge(second, "b1")
     got = sorted(map(tuple, store.current().collect()), key=repr)
     assert got == sorted(map(tuple, latest_per_id(lines).collect()), key=repr)
+
+
+def test_snapshot_keeps_completed_receipts_and_skips_empty_sources(spark):
+    from basketlens.sources.extract import OPERATIONAL_TABLES, snapshot_tables
+    from basketlens.sources.tables import read_table
+
+    folder = data_dir("odd")
+    sources = {name: read_table(spark, folder, name) for name in OPERATIONAL_TABLES}
+    raw = os.path.join(_scratch(), "raw")
+    first = {r.table_name: r.rows_loaded for r in snapshot_tables(spark, sources, raw).collect()}
+    completed = sources["receipts"].where(F.col("status") == "COMPLETED").count()
+    assert first["receipts"] == completed
+    assert first["receipt_lines"] == sources["receipt_lines"].count()
+    emptied = dict(sources, app_users=sources["app_users"].limit(0))
+    second = {r.table_name: r.rows_loaded for r in snapshot_tables(spark, emptied, raw).collect()}
+    assert second["app_users"] == 0
+    assert spark.read.parquet(os.path.join(raw, "app_users")).count() == first["app_users"]
+    assert second["receipt_lines"] == first["receipt_lines"]
+    assert spark.read.parquet(os.path.join(raw, "receipt_lines")).count() == first["receipt_lines"]
