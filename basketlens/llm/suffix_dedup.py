@@ -5,17 +5,18 @@ is removed; the earliest occurrence stays.
 
 1. *Candidates.* In each window the 32-byte piece with the smallest hash is its
    anchor. Equal windows have equal anchors, so a window whose anchor occurs only
-   once in the corpus cannot repeat. Neighbouring windows mostly share an anchor,
-   so there are few anchors, and only windows around repeated ones go on.
-2. *Shards.* Windows are dealt out by anchor, so equal windows meet in one task.
-   The task cuts its passages, ordered by document, into shards of bounded size
-   and builds a suffix array and its common prefixes for each: neighbours that
-   share a whole window are repeats, and the first of them in the corpus stays.
+   once in the corpus cannot repeat. Neighbouring windows mostly share an anchor;
+   such a run of windows and the bytes it covers make a passage. Passages meet by
+   anchor. Equal ones are counted once: all but the first repeat it as a whole.
+2. *Shards.* Different passages around one anchor may still share windows. They
+   are read, ordered by document and cut into shards of bounded size. For each
+   shard a suffix array and its common prefixes are built: neighbours that share a
+   whole window are repeats, and the first of them in the corpus stays.
 3. *Merging.* The distinct windows of each shard are looked up by binary search
    among those of the shards before it.
 
-An anchor that occurs in very many documents is split: each of its windows is
-then dealt out by its own bytes.
+Anchors that occur in very many documents are split: each of their windows then
+counts as a passage of its own and is dealt out by its own hash.
 """
 
 from __future__ import annotations
@@ -37,10 +38,12 @@ ANCHOR = 32
 BLOCK_BYTES = 1 << 18
 SHARD_BYTES = 3 << 20
 TASK_BYTES = 12 << 20
-#: Passage bytes of one anchor from which its windows are dealt out one by one.
-SPLIT_BYTES = 16 << 20
+PASSAGES_PER_TASK = 500_000
+#: Anchors are tallied in this many parts; a part far above the average holds a frequent anchor, and is split.
+TALLIES = 1 << 16
 LAST_ID = (1 << 63) - 1
-ANCHORS = "anchor long, row_hash long, start long, windows long, times long"
+PASSAGES = "anchor long, content long, doc_order long, tie long, place long"
+SPANS = "doc_order long, tie long, start long, end long, anchor long"
 
 
 def _mixed(z: np.ndarray) -> np.ndarray:
@@ -95,10 +98,12 @@ def find_anchors(text: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.nd
     return anchors.view(np.int64), starts, sizes, seen
 
 
-def _anchor_rows(window: int):
+def _passage_rows(window: int, frequent: np.ndarray | None = None):
+    """Passages of texts; those of anchors in the parts ``frequent`` are split into single windows."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = pc.binary_length(batch.column(1)).to_pylist()
+            lengths = pc.binary_length(batch.column("octets")).to_pylist()
             first = 0
             while first < batch.num_rows:
                 last = first + 1
@@ -106,22 +111,73 @@ def _anchor_rows(window: int):
                 while last < batch.num_rows and size + lengths[last] <= BLOCK_BYTES:
                     size += lengths[last]
                     last += 1
-                yield from _block_rows(batch.slice(first, last - first), window)
+                yield _block_passages(batch.slice(first, last - first), window, frequent)
                 first = last
 
     return rows
 
 
-def _block_rows(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    texts = block.column(1).to_pylist()
+def _block_passages(block: pa.RecordBatch, window: int, frequent: np.ndarray | None) -> pa.RecordBatch:
+    texts = block.column("octets").to_pylist()
     text = np.frombuffer(b"".join(texts), dtype=np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     anchors, starts, sizes, times = find_anchors(text, ends, window)
+    content = _passage_hashes(text, starts, sizes, window)
+    if frequent is not None and len(frequent):
+        often = np.isin(anchors % TALLIES, frequent)
+        apart = np.repeat(starts[often], sizes[often])
+        apart += np.arange(len(apart)) - np.repeat(np.cumsum(sizes[often]) - sizes[often], sizes[often])
+        own = _window_hashes(text, apart, window).view(np.int64)
+        anchors, content = np.concatenate([anchors[~often], own]), np.concatenate([content[~often], own])
+        starts = np.concatenate([starts[~often], apart])
+        sizes = np.concatenate([sizes[~often], np.ones_like(apart)])
+        times = np.concatenate([times[~often], np.ones_like(apart)])
     row = np.searchsorted(ends, starts, side="right")
     begins = np.concatenate([[0], ends[:-1]])
-    columns = (anchors, block.column(0).to_numpy()[row], starts - begins[row], sizes, times)
-    names = ["anchor", "row_hash", "start", "windows", "times"]
-    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+    place = (starts - begins[row]) << 32 | sizes << 1 | (times > 1)
+    order, tie = (block.column(c).to_numpy()[row] for c in ("doc_order", "tie"))
+    columns = (anchors, content, order, tie, place)
+    names = ["anchor", "content", "doc_order", "tie", "place"]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+
+
+def _passage_hashes(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, window: int) -> np.ndarray:
+    """A hash of each run's bytes: of windows that cover them, and of their number."""
+    mixed = _window_hashes(text, starts + sizes - 1, window) + sizes.astype(np.uint64)
+    at = np.zeros_like(starts)
+    left = np.arange(len(starts))
+    while len(left):
+        mixed[left] = _mixed(mixed[left]) ^ _window_hashes(text, starts[left] + at[left], window)
+        at[left] += window
+        left = left[at[left] < sizes[left]]
+    return mixed.view(np.int64)
+
+
+def _count_copies_once(window: int):
+    """Among passages that meet by anchor: spans of copies, and with an ``anchor`` those to be compared further."""
+
+    def resolve(table: pa.Table) -> pa.Table:
+        names = ("anchor", "content", "doc_order", "tie", "place")
+        columns = [table[name].to_numpy() for name in names]
+        order = np.lexsort(columns[::-1])
+        anchor, content, doc, tie, place = (c[order] for c in columns)
+        n = len(order)
+        new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+        new = new_anchor | np.concatenate([[True], content[1:] != content[:-1]])
+        first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+        copy = (doc != doc[first]) | (tie != tie[first]) | (place != place[first])
+        group = np.cumsum(new_anchor) - 1
+        several = (np.bincount(group, new) > 1)[group]
+        inner = (place & 1).astype(bool)
+        inner = np.bincount(group, inner)[group] > 0
+        compared = new & (several | inner)
+        kept = copy | compared
+        start, sizes = place[kept] >> 32, (place[kept] & 0xFFFFFFFF) >> 1
+        further = pa.array(anchor[kept], pa.int64(), mask=~compared[kept])
+        arrays = [doc[kept], tie[kept], start, start + sizes + window - 1]
+        return pa.table([*map(pa.array, arrays), further], names=["doc_order", "tie", "start", "end", "anchor"])
+
+    return resolve
 
 
 def _window_hashes(text: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -166,56 +222,59 @@ def repeated_windows(passages: list[bytes], window: int, shard_bytes: int = SHAR
     return repeated
 
 
-def _repeats_in_task(window: int):
+def _compare_passages(window: int):
     def repeats(table: pa.Table) -> pa.Table:
-        rows = table.select(["doc_order", "row_hash", "start"]).to_pandas().drop_duplicates()
-        rows = rows.sort_values(["doc_order", "row_hash", "start"])
+        rows = table.select(["doc_order", "tie", "start"]).to_pandas()
+        rows = rows.sort_values(["doc_order", "tie", "start"])
         passages = table["passage"].combine_chunks()
         found = repeated_windows([passages[i].as_py() for i in rows.index], window)
         spans = []
-        for row_hash, start, offsets in zip(rows["row_hash"], rows["start"], found):
+        for doc, tie, start, offsets in zip(rows["doc_order"], rows["tie"], rows["start"], found):
             if len(offsets):
                 gaps = np.nonzero(np.diff(offsets) > window)[0]
                 firsts, lasts = offsets[np.concatenate([[0], gaps + 1])], offsets[np.concatenate([gaps, [-1]])]
-                spans += [(row_hash, start + a, start + b + window) for a, b in zip(firsts.tolist(), lasts.tolist())]
-        columns = list(zip(*spans)) or [[], [], []]
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["row_hash", "start", "end"])
+                spans += [(doc, tie, start + a, start + b + window) for a, b in zip(firsts.tolist(), lasts.tolist())]
+        columns = list(zip(*spans)) or [[], [], [], []]
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["doc_order", "tie", "start", "end"])
 
     return repeats
 
 
-def repeated_spans(texts: DataFrame, window: int = WINDOW, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """``texts(row_hash, doc_order, octets)`` to the byte spans ``(row_hash, start, end)`` that repeat earlier ones.
+def _meeting_passages(texts: DataFrame, window: int, split_above: int) -> DataFrame:
+    """Spans of copied passages, and those of passages to be compared, which have an ``anchor``."""
+    part = F.pmod("anchor", F.lit(TALLIES)).alias("part")
+    tally = (
+        texts.mapInArrow(_passage_rows(window), PASSAGES).groupBy(part).agg(F.count("*").alias("n")).toPandas()
+    )
+    total = int(tally["n"].sum())
+    frequent = tally["part"][tally["n"] > max(split_above, 4 * total // TALLIES)].to_numpy()
+    passages = texts.mapInArrow(_passage_rows(window, frequent), PASSAGES)
+    task = F.pmod("anchor", F.lit(total // PASSAGES_PER_TASK + 1)).alias("task")
+    return passages.groupBy(task).applyInArrow(_count_copies_once(window), SPANS).checkpoint()
+
 
+def repeated_spans(texts: DataFrame, window: int = WINDOW, split_above: int = PASSAGES_PER_TASK) -> DataFrame:
+    """``texts(doc_order, tie, octets)`` to the byte spans ``(doc_order, tie, start, end)`` that repeat earlier ones.
+
+    Texts are ordered by ``doc_order`` and ``tie``, which together name a text.
     Spans of one text may touch or overlap.
     """
-    if window < ANCHOR + 1:
-        raise ValueError(f"windows must be longer than {ANCHOR} bytes")
+    if window < 2 * ANCHOR:
+        raise ValueError(f"windows must have {2 * ANCHOR} bytes or more")
     checkpoint_root(texts.sparkSession)
-    anchors = texts.select("row_hash", "octets").mapInArrow(_anchor_rows(window), ANCHORS)
-    repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where(F.col("n") > 1)
-    runs = anchors.join(repeated, "anchor", "left_semi").drop("times").checkpoint()
-
-    size = F.col("windows") + (window - 1)
-    total = runs.agg(F.sum(size)).first()[0] or 0
-    tasks = total // TASK_BYTES + 1
-    split = runs.groupBy("anchor").agg(F.sum(size).alias("n")).where(F.col("n") > split_bytes).select("anchor")
-    split = split.withColumn("is_split", F.lit(True))
-    dealt = runs.join(split, "anchor", "left")
-    offsets = F.when(F.col("is_split"), F.sequence(F.lit(0), F.col("windows") - 1)).otherwise(F.array(F.lit(0)))
-    pieces = dealt.select(
-        "anchor", "row_hash", "is_split", F.explode(offsets).alias("offset"), "start",
-        F.when(F.col("is_split"), F.lit(1)).otherwise(F.col("windows")).alias("windows"),
-    ).withColumn("start", F.col("start") + F.col("offset"))
-    passages = pieces.join(texts, "row_hash").select(
-        "anchor", "is_split", "row_hash", "doc_order", "start",
-        F.substring("octets", F.col("start").cast("int") + 1, size.cast("int")).alias("passage"),
+    met = _meeting_passages(texts, window, split_above)
+    copies = met.where(F.col("anchor").isNull()).drop("anchor")
+    further = met.where(F.col("anchor").isNotNull())
+    tasks = (further.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // TASK_BYTES + 1
+    size = (F.col("end") - F.col("start")).cast("int")
+    passages = further.join(texts, ["doc_order", "tie"]).select(
+        F.pmod("anchor", F.lit(tasks)).alias("task"), "doc_order", "tie", "start",
+        F.substring("octets", F.col("start").cast("int") + 1, size).alias("passage"),
     )
-    meeting = F.when(F.col("is_split"), F.xxhash64("passage")).otherwise(F.xxhash64("anchor"))
-    return (
-        passages.groupBy(F.pmod(meeting, F.lit(tasks)).alias("task"))
-        .applyInArrow(_repeats_in_task(window), "row_hash long, start long, end long")
+    shared = passages.groupBy("task").applyInArrow(
+        _compare_passages(window), "doc_order long, tie long, start long, end long"
     )
+    return copies.unionByName(shared)
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -234,7 +293,7 @@ def _cut(octets: Column, spans: Column, whole_characters: bool) -> Column:
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own in zip(texts, found):
-            if own is None or text is None:
+            if own is None:
                 rows.append((None, 0, 0))
                 continue
             merged = merge_spans([(s["start"], s["end"]) for s in own])
@@ -271,18 +330,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
     repeated rows count as one text and keep the same bytes. Columns of ``docs``
     with the added names are replaced.
     """
-    row_hash = F.xxhash64("doc_id", "text")
     octets = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.select(
-        row_hash.alias("row_hash"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_order"),
-        octets.alias("octets"),
-    )
-    spans = repeated_spans(texts, window).groupBy(F.col("row_hash").alias("_row_hash")).agg(
+    named = docs.withColumns({
+        "_order": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)),
+        "_tie": F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF)),
+    })
+    texts = named.select(F.col("_order").alias("doc_order"), F.col("_tie").alias("tie"), octets.alias("octets"))
+    spans = repeated_spans(texts, window).groupBy("doc_order", "tie").agg(
         F.collect_list(F.struct("start", "end")).alias("_spans")
     )
-    joined = docs.withColumn("_row", row_hash).join(spans, F.col("_row") == F.col("_row_hash"), "left")
-    cut = joined.withColumn("_cut", _cut(octets, F.col("_spans"), whole_characters))
+    own = spans.select(F.col("doc_order").alias("_span_order"), F.col("tie").alias("_span_tie"), "_spans")
+    same = (F.col("_order") == F.col("_span_order")) & (F.col("_tie") == F.col("_span_tie"))
+    cut = named.join(own, same, "left").withColumn("_cut", _cut(octets, F.col("_spans"), whole_characters))
     return cut.withColumns({
         "kept": F.coalesce("_cut.kept", octets), "n_bytes": F.octet_length(octets).cast("long"),
         "n_removed": F.col("_cut.n_removed"), "n_spans": F.col("_cut.n_spans"),
-    }).drop("_row", "_row_hash", "_spans", "_cut")
+    }).drop("_order", "_tie", "_span_order", "_span_tie", "_spans", "_cut")

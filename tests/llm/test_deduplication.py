@@ -107,9 +107,9 @@ def _brute(rows, window):
 
 def _passage_rows():
     rng = random.Random(6)
-    shared = [_words(rng, 12) for _ in range(6)]
+    shared = [_words(rng, 20) for _ in range(6)]
     rows = [
-        (i, " ".join(rng.choice(shared) if rng.random() < 0.5 else _words(rng, rng.randint(1, 15)) for _ in range(6)))
+        (i, " ".join(rng.choice(shared) if rng.random() < 0.5 else _words(rng, rng.randint(1, 25)) for _ in range(6)))
         for i in range(60)
     ]
     return [*rows, (60, "a" * 700), (61, "ab" * 400), (62, None), (63, ""), (64, rows[3][1]), (65, "é" * 90)]
@@ -118,27 +118,27 @@ def _passage_rows():
 def test_repeats_match_brute_force(spark):
     rows = _passage_rows()
     docs = spark.createDataFrame([(i, t, "own", 0) for i, t in rows], DOCS)
-    cut = {r.doc_id: r for r in remove_repeats(docs, 40).collect()}
-    for (i, text), removed in zip(rows, _brute(rows, 40)):
+    cut = {r.doc_id: r for r in remove_repeats(docs, 70).collect()}
+    for (i, text), removed in zip(rows, _brute(rows, 70)):
         data = (text or "").encode()
         assert bytes(cut[i].kept) == bytes(b for at, b in enumerate(data) if at not in removed), i
         assert (cut[i].n_bytes, cut[i].n_removed) == (len(data), len(removed))
         assert cut[i].n_spans == sum(at - 1 not in removed for at in removed)
-    whole = remove_repeats(docs, 41, whole_characters=True).where("doc_id = 65").first()
+    whole = remove_repeats(docs, 71, whole_characters=True).where("doc_id = 65").first()
     assert bytes(whole.kept).decode() and whole.n_removed % 2 == 0
 
 
 def test_split_anchors_and_small_shards_change_nothing(spark):
     rows = _passage_rows()
     texts = spark.createDataFrame(
-        [(i, i, bytearray((t or "").encode())) for i, t in rows], "row_hash long, doc_order long, octets binary"
+        [(i, 0, bytearray((t or "").encode())) for i, t in rows], "doc_order long, tie long, octets binary"
     )
 
-    def covered(split_bytes):
-        spans = repeated_spans(texts, 40, split_bytes).collect()
-        return {(s.row_hash, at) for s in spans for at in range(s.start, s.end)}
+    def covered(split_above):
+        spans = repeated_spans(texts, 70, split_above).collect()
+        return {(s.doc_order, at) for s in spans for at in range(s.start, s.end)}
 
-    assert covered(100) == covered(1 << 30) == {(i, at) for (i, _), c in zip(rows, _brute(rows, 40)) for at in c}
+    assert covered(20) == covered(1 << 30) == {(i, at) for (i, _), c in zip(rows, _brute(rows, 70)) for at in c}
     passages = [(t or "").encode() for _, t in rows if t and len(t) >= 40]
     one, many = (repeated_windows(passages, 40, size) for size in (1 << 20, 500))
     assert [a.tolist() for a in one] == [b.tolist() for b in many]
