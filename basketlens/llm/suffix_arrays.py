@@ -7,7 +7,7 @@ import numpy as np
 WORD = 8
 
 
-def _words(text: np.ndarray) -> np.ndarray:
+def eight_bytes(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number that sorts like them; zeros follow the end."""
     padded = np.concatenate([text, np.zeros(WORD, np.uint8)]).astype(np.uint64)
     words = padded
@@ -24,8 +24,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     members continue, which doubles the compared length every time.
     """
     n = len(text)
-    first = _words(text)
-    order = np.argsort(first, kind="stable")
+    first = eight_bytes(text)
+    order = np.argsort(first)
     opens = np.concatenate([[True], first[order][1:] != first[order][:-1]]) if n else np.empty(0, bool)
     group = np.empty(n, dtype=np.int64)
     group[order] = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
@@ -40,7 +40,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         beyond = after >= n
         follow = np.where(beyond, n - after - 1, group[np.where(beyond, 0, after)])
         own = group[members]
-        by_follow = np.lexsort((follow, own))
+        by_follow = np.argsort(own * (2 * n) + follow + n)
         members, follow, own = members[by_follow], follow[by_follow], own[by_follow]
         order[open_slots] = members
         new = np.concatenate([[True], (own[1:] != own[:-1]) | (follow[1:] != follow[:-1])])
@@ -66,7 +66,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     starts[~starts] = text[at[~starts] - 1] != text[before[~starts] - 1]
     starts[1:] |= before[:-1] < 0
     shared = np.zeros(n, dtype=np.int64)
-    words = _words(text)
+    words = eight_bytes(text)
     a = np.nonzero(starts & (before >= 0))[0]
     b = before[a]
     live = np.arange(len(a))

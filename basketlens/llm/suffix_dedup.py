@@ -30,7 +30,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.suffix_arrays import _words, common_prefixes, suffix_array
+from basketlens.llm.suffix_arrays import common_prefixes, eight_bytes, suffix_array
+from basketlens.llm.storage import checkpoint_and_release
 from basketlens.session import checkpoint_root
 
 WINDOW = 100
@@ -98,36 +99,57 @@ def find_anchors(text: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.nd
     return anchors.view(np.int64), starts, sizes, seen
 
 
-def _passage_rows(window: int, frequent: np.ndarray | None = None):
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows in blocks of bounded size, each with its texts as one array and their ends."""
+    for batch in batches:
+        lengths = pc.binary_length(batch.column("octets")).to_pylist()
+        first = 0
+        while first < batch.num_rows:
+            last = first + 1
+            size = lengths[first]
+            while last < batch.num_rows and size + lengths[last] <= BLOCK_BYTES:
+                size += lengths[last]
+                last += 1
+            block = batch.slice(first, last - first)
+            joined = b"".join(block.column("octets").to_pylist())
+            yield block, np.frombuffer(joined, dtype=np.uint8), np.cumsum(lengths[first:last])
+            first = last
+
+
+def _tally_parts(window: int):
+    """Numbers of passages by part of the anchors."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(TALLIES, dtype=np.int64)
+        for _, text, ends in _blocks(batches):
+            counts += np.bincount(find_anchors(text, ends, window)[0] % TALLIES, minlength=TALLIES)
+        parts = np.nonzero(counts)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(counts[parts])], names=["part", "n"])
+
+    return tally
+
+
+def _passage_rows(window: int, frequent: np.ndarray):
     """Passages of texts; those of anchors in the parts ``frequent`` are split into single windows."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.binary_length(batch.column("octets")).to_pylist()
-            first = 0
-            while first < batch.num_rows:
-                last = first + 1
-                size = lengths[first]
-                while last < batch.num_rows and size + lengths[last] <= BLOCK_BYTES:
-                    size += lengths[last]
-                    last += 1
-                yield _block_passages(batch.slice(first, last - first), window, frequent)
-                first = last
+        for block, text, ends in _blocks(batches):
+            yield _block_passages(block, text, ends, window, frequent)
 
     return rows
 
 
-def _block_passages(block: pa.RecordBatch, window: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    texts = block.column("octets").to_pylist()
-    text = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    ends = np.cumsum([len(t) for t in texts])
+def _block_passages(
+    block: pa.RecordBatch, text: np.ndarray, ends: np.ndarray, window: int, frequent: np.ndarray
+) -> pa.RecordBatch:
     anchors, starts, sizes, times = find_anchors(text, ends, window)
-    content = _passage_hashes(text, starts, sizes, window)
-    if frequent is not None and len(frequent):
+    words = eight_bytes(text)
+    content = _passage_hashes(words, starts, sizes, window)
+    if len(frequent):
         often = np.isin(anchors % TALLIES, frequent)
         apart = np.repeat(starts[often], sizes[often])
         apart += np.arange(len(apart)) - np.repeat(np.cumsum(sizes[often]) - sizes[often], sizes[often])
-        own = _window_hashes(text, apart, window).view(np.int64)
+        own = _window_hashes(words, apart, window).view(np.int64)
         anchors, content = np.concatenate([anchors[~often], own]), np.concatenate([content[~often], own])
         starts = np.concatenate([starts[~often], apart])
         sizes = np.concatenate([sizes[~often], np.ones_like(apart)])
@@ -141,13 +163,13 @@ def _block_passages(block: pa.RecordBatch, window: int, frequent: np.ndarray | N
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
 
-def _passage_hashes(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, window: int) -> np.ndarray:
+def _passage_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, window: int) -> np.ndarray:
     """A hash of each run's bytes: of windows that cover them, and of their number."""
-    mixed = _window_hashes(text, starts + sizes - 1, window) + sizes.astype(np.uint64)
+    mixed = _window_hashes(words, starts + sizes - 1, window) + sizes.astype(np.uint64)
     at = np.zeros_like(starts)
     left = np.arange(len(starts))
     while len(left):
-        mixed[left] = _mixed(mixed[left]) ^ _window_hashes(text, starts[left] + at[left], window)
+        mixed[left] = _mixed(mixed[left]) ^ _window_hashes(words, starts[left] + at[left], window)
         at[left] += window
         left = left[at[left] < sizes[left]]
     return mixed.view(np.int64)
@@ -180,9 +202,8 @@ def _count_copies_once(window: int):
     return resolve
 
 
-def _window_hashes(text: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """A hash of the whole window at each start."""
-    words = _words(text)
+def _window_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """A hash of the whole window at each start, from the text's :func:`eight_bytes`."""
     mixed = np.full(len(starts), window, dtype=np.uint64)
     for at in [*range(0, window - 8, 8), window - 8]:
         mixed = _mixed(mixed ^ words[starts + at]) + np.uint64(at + 1)
@@ -208,7 +229,7 @@ def repeated_windows(passages: list[bytes], window: int, shard_bytes: int = SHAR
         starts, group = order[kept], group[kept]
         bounds = np.nonzero(np.concatenate([[True], group[1:] != group[:-1]]))[0]
         earliest = np.minimum.reduceat(starts, bounds)
-        hashes = _window_hashes(text, earliest, window)
+        hashes = _window_hashes(eight_bytes(text), earliest, window)
         place = np.searchsorted(known, hashes)
         seen = known[np.minimum(place, len(known) - 1)] == hashes if len(known) else np.zeros(len(hashes), bool)
 
@@ -242,15 +263,13 @@ def _compare_passages(window: int):
 
 def _meeting_passages(texts: DataFrame, window: int, split_above: int) -> DataFrame:
     """Spans of copied passages, and those of passages to be compared, which have an ``anchor``."""
-    part = F.pmod("anchor", F.lit(TALLIES)).alias("part")
-    tally = (
-        texts.mapInArrow(_passage_rows(window), PASSAGES).groupBy(part).agg(F.count("*").alias("n")).toPandas()
-    )
+    tally = texts.mapInArrow(_tally_parts(window), "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    tally = tally.toPandas()
     total = int(tally["n"].sum())
     frequent = tally["part"][tally["n"] > max(split_above, 4 * total // TALLIES)].to_numpy()
     passages = texts.mapInArrow(_passage_rows(window, frequent), PASSAGES)
     task = F.pmod("anchor", F.lit(total // PASSAGES_PER_TASK + 1)).alias("task")
-    return passages.groupBy(task).applyInArrow(_count_copies_once(window), SPANS).checkpoint()
+    return checkpoint_and_release(lambda: passages.groupBy(task).applyInArrow(_count_copies_once(window), SPANS))
 
 
 def repeated_spans(texts: DataFrame, window: int = WINDOW, split_above: int = PASSAGES_PER_TASK) -> DataFrame:
@@ -271,10 +290,10 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, split_above: int = PA
         F.pmod("anchor", F.lit(tasks)).alias("task"), "doc_order", "tie", "start",
         F.substring("octets", F.col("start").cast("int") + 1, size).alias("passage"),
     )
-    shared = passages.groupBy("task").applyInArrow(
-        _compare_passages(window), "doc_order long, tie long, start long, end long"
+    schema = "doc_order long, tie long, start long, end long"
+    return checkpoint_and_release(
+        lambda: copies.unionByName(passages.groupBy("task").applyInArrow(_compare_passages(window), schema))
     )
-    return copies.unionByName(shared)
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
