@@ -37,8 +37,8 @@ from basketlens.session import checkpoint_root
 WINDOW = 100
 ANCHOR = 32
 BLOCK_BYTES = 1 << 18
-SHARD_BYTES = 3 << 20
-TASK_BYTES = 12 << 20
+SHARD_BYTES = 2 << 20
+TASK_BYTES = 6 << 20
 PASSAGES_PER_TASK = 500_000
 #: Anchors are tallied in this many parts; a part far above the average holds a frequent anchor, and is split.
 TALLIES = 1 << 16
