@@ -8,11 +8,12 @@ per Python worker is many times cheaper than encoding whole texts.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import cache
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 64
 
 
@@ -28,20 +29,34 @@ class WordTokenizer:
 
     def ids(self, text: bytes | None) -> np.ndarray:
         """The text's ids as little-endian unsigned 32-bit numbers; none for a null or empty text."""
-        words = (text or b"").split()
+        text = text or b""
+        # The tokenizer lower-cases all but its special tokens, which start with "<|".
+        words = (text if b"<|" in text else text.lower()).split()
         known = self._known
-        new = [w for w in set(words) if w not in known]
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list(set(words))
-        encoded = self._tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update((w, np.asarray(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded))
+        new = {w for w in words if w not in known}
+        if new:
+            if len(known) + 2 * len(new) > CACHED_WORDS:
+                known.clear()
+                new = set(words)
+            self._learn(new)
         joined = b"".join(map(known.__getitem__, words))
         for w in new:
             if len(w) > LONGEST_CACHED_WORD:
                 del known[w]
         return np.frombuffer(joined, dtype="<u4")
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode words; a letter and the full stops or commas after it always belong to different tokens."""
+        stems = {w: w.rstrip(b".,") for w in words}
+        stems = {w: stem for w, stem in stems.items() if stem != w and stem.decode("utf-8", "replace")[-1:].isalpha()}
+        tails = {w: w[len(stem):] for w, stem in stems.items()}
+        whole = [w for w in {*words, *stems.values(), *tails.values()} - stems.keys() if w not in self._known]
+        encoded = self._tokenizer.encode_batch_fast(
+            [w.decode("utf-8", "replace") for w in whole], add_special_tokens=False
+        )
+        self._known.update((w, array("I", e.ids).tobytes()) for w, e in zip(whole, encoded))
+        self._known.update((w, self._known[stem] + self._known[tails[w]]) for w, stem in stems.items())
+
 
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:
