@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Labelled documents of each class that the fit reads at most, and the longest text among them.
-FIT_DOCUMENTS = 5_000
+FIT_DOCUMENTS = 4_000
 FIT_CHARS = 200_000
 FEATURES = 1 << 18
 STEMS = range(3, 9)
@@ -99,7 +100,7 @@ def fit_sentences(
     share = np.ones(len(y)) if importance is None else np.asarray(list(importance), dtype=np.float64)
     share = share / max(1e-9, share.sum())
     vocabulary: dict[str, int] = {}
-    word_ids, sentence_ids, document_ids = [], [], []
+    word_ids, sentence_ids, document_ids = array("i"), array("i"), array("i")
     for n, text in enumerate(texts):
         inside = False
         for token in _split(text):
@@ -114,7 +115,7 @@ def fit_sentences(
     weights, bias = np.zeros(FEATURES), -5.0
     if not word_ids:
         return SentenceScorer(weights, bias)
-    words, sentences, documents = (np.asarray(x, dtype=np.int64) for x in (word_ids, sentence_ids, document_ids))
+    words, sentences, documents = (np.frombuffer(x, dtype=np.int32) for x in (word_ids, sentence_ids, document_ids))
     feature, owner = _common_features(list(vocabulary), words, documents[sentences], len(y))
 
     squares, bias_squares = np.full(FEATURES, 1e-6), 1e-6
@@ -139,17 +140,21 @@ def _common_features(
     vocabulary: list[str], words: np.ndarray, documents: np.ndarray, n: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features of all words and the words they belong to, without features of too few documents."""
-    features = [word_features(w) for w in vocabulary]
-    sizes = np.array([len(fs) for fs in features])
-    feature = np.array([f for fs in features for f in fs], dtype=np.int64)
-    owner = np.repeat(np.arange(len(features)), sizes)
-    used = np.unique(documents * len(vocabulary) + words)
-    word, first = used % len(vocabulary), np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    times = sizes[word]
-    place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    met = np.unique(np.repeat(used // len(vocabulary), times) * FEATURES + feature[np.repeat(first[word], times) + place])
-    common = np.bincount(met % FEATURES, minlength=FEATURES)[feature] >= max(3, n // RARE)
-    return feature[common], owner[common]
+    sizes, flat = array("i"), array("i")
+    for word in vocabulary:
+        own = word_features(word)
+        sizes.append(len(own))
+        flat.extend(own)
+    feature, times = np.frombuffer(flat, dtype=np.int32), np.frombuffer(sizes, dtype=np.int32)
+    first = np.cumsum(times) - times
+    met = np.zeros(FEATURES, dtype=np.int64)
+    for own_words in np.split(words, np.nonzero(np.diff(documents))[0] + 1):
+        used = np.unique(own_words)
+        many = times[used]
+        place = np.arange(many.sum()) + np.repeat(first[used] - np.cumsum(many) + many, many)
+        met[np.unique(feature[place])] += 1
+    common = met[feature] >= max(3, n // RARE)
+    return feature[common], np.repeat(np.arange(len(times), dtype=np.int32), times)[common]
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> SentenceScorer:
