@@ -88,6 +88,7 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -
         distinct = df.select(F.col("fingerprint").alias(name)).distinct()
         return distinct.select(name, F.inline(entries))
 
-    pairs = tables(queries, "query").join(tables(prints, "found"), ["table", "blocks"])
+    # Each fingerprint has many table entries, which Spark's size estimates miss: without the hint it may broadcast them.
+    pairs = tables(queries, "query").join(tables(prints, "found").hint("merge"), ["table", "blocks"])
     near = pairs.where(F.bit_count(F.col("query").bitwiseXOR(F.col("found"))) <= radius)
     return near.select("query", F.col("found").alias("fingerprint")).distinct()

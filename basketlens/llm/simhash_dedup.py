@@ -140,7 +140,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         return prints.select("fingerprint").mapInArrow(keys, f"{name} long, key long")
 
     differing = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
-    pairs = keyed("src", False).join(keyed("dst", True), "key")
+    # Each fingerprint has many keys, which Spark's size estimates miss: without the hint it may broadcast them.
+    pairs = keyed("src", False).join(keyed("dst", True).hint("merge"), "key")
     return pairs.where((F.col("src") < F.col("dst")) & (differing <= max_distance)).select("src", "dst").distinct()
 
 
