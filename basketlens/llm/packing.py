@@ -24,6 +24,7 @@ from basketlens.llm.tokens import word_tokenizer
 END_OF_TEXT = 1
 SEQUENCE_LENGTH = 2048
 FLUSH_TOKENS = 1_000_000
+TEXTS_AT_ONCE = 256
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
@@ -52,16 +53,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = SEQUENCE
         rows: list[tuple] = []
         held = 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.concatenate([tokenizer.ids(text.as_py()), end])
-                start = 0
-                for length in binary_lengths(len(ids), longest):
-                    rows.append((doc, start, length, ids[start:start + length].tobytes(), len(ids)))
-                    start += length
-                held += len(ids)
-                if held >= FLUSH_TOKENS:
-                    yield _batch(rows)
-                    rows, held = [], 0
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                for doc, ids in zip(part.column(0).to_pylist(), tokenizer.ids(part.column(1).to_pylist())):
+                    ids = np.concatenate([ids, end])
+                    start = 0
+                    for length in binary_lengths(len(ids), longest):
+                        rows.append((doc, start, length, ids[start:start + length].tobytes(), len(ids)))
+                        start += length
+                    held += len(ids)
+                    if held >= FLUSH_TOKENS:
+                        yield _batch(rows)
+                        rows, held = [], 0
         if rows:
             yield _batch(rows)
 

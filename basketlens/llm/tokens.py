@@ -27,23 +27,23 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
 
-    def ids(self, text: bytes | None) -> np.ndarray:
-        """The text's ids as little-endian unsigned 32-bit numbers; none for a null or empty text."""
-        text = text or b""
+    def ids(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        """Each text's ids as little-endian unsigned 32-bit numbers; none for a null or empty text."""
         # The tokenizer lower-cases all but its special tokens, which start with "<|".
-        words = (text if b"<|" in text else text.lower()).split()
+        split = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
         known = self._known
+        words = set().union(*split)
         new = {w for w in words if w not in known}
+        if len(known) + 2 * len(new) > CACHED_WORDS:
+            known.clear()
+            new = words
         if new:
-            if len(known) + 2 * len(new) > CACHED_WORDS:
-                known.clear()
-                new = set(words)
             self._learn(new)
-        joined = b"".join(map(known.__getitem__, words))
+        found = [np.frombuffer(b"".join(map(known.__getitem__, own)), dtype="<u4") for own in split]
         for w in new:
             if len(w) > LONGEST_CACHED_WORD:
                 del known[w]
-        return np.frombuffer(joined, dtype="<u4")
+        return found
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode words; a letter and the full stops or commas after it always belong to different tokens."""
