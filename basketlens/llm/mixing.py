@@ -6,8 +6,8 @@ number of epochs, goes to its siblings first, and only what all of them cannot
 use goes back to their parent's siblings.
 
 A leaf's tokens are then taken from seeded epochs: each epoch reads the leaf's
-documents once in its own random order. All epochs but the last are complete,
-so a document's number of copies is the number of complete epochs, plus one if
+documents once in random order. All epochs but the last are complete, so only the
+last one's order matters, and a document's number of copies is the number of complete epochs, plus one if
 it lies in the last epoch's prefix.
 
 Finding a prefix needs running token totals over a leaf, which may hold much of
@@ -22,7 +22,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEVELS = ("domain", "lang", "source")
+from basketlens.session import checkpoint_root
+
 SLICES = 4_096
 MOST_LEAVES = 100_000
 SEED = 42
@@ -94,18 +95,22 @@ def mix(
     empty table gives no rows. Columns of ``docs`` with the three names above are
     replaced. The tree may have up to 100,000 leaves.
     """
+    checkpoint_root(docs.sparkSession)
     columns = list(levels.values()) if isinstance(levels, Mapping) else [F.col(c) for c in levels]
     size = word_count(F.col("text")) if tokens is None else tokens
     leaf = F.array(*(c.cast("string") for c in columns))
     sized = docs.withColumns({"mix_leaf": leaf, "mix_tokens": size.cast("long")})
 
-    found = sized.groupBy("mix_leaf").agg(F.sum("mix_tokens").alias("n")).limit(MOST_LEAVES + 1).collect()
+    columns_out = [c for c in sized.columns if c != "mix_copies"]
+    place = F.xxhash64(F.lit(seed), "doc_id", "text")
+    sized = sized.withColumn("_place", place).withColumn("_slice", F.shiftrightunsigned("_place", 52).cast("int"))
+
+    slices = sized.groupBy("mix_leaf", "_slice").agg(F.sum("mix_tokens").alias("_n")).checkpoint()
+    found = slices.groupBy("mix_leaf").agg(F.sum("_n").alias("_n")).limit(MOST_LEAVES + 1).collect()
     if len(found) > MOST_LEAVES:
         raise ValueError(f"the tree has more than {MOST_LEAVES} leaves")
-    supply = {tuple(r["mix_leaf"]): r["n"] or 0 for r in found}
+    supply = {tuple(r["mix_leaf"]): r["_n"] or 0 for r in found}
     budgets = leaf_budgets(supply, weights, budget_share * sum(supply.values()), epochs)
-    if not supply:
-        return sized.withColumn("mix_copies", F.lit(0))
     plan = []
     for path, n in supply.items():
         complete = min(int(budgets[path] // n), epochs) if n else 0
@@ -113,27 +118,26 @@ def mix(
     schema = "_leaf array<string>, _complete int, _rest double"
     leaves = F.broadcast(docs.sparkSession.createDataFrame(plan, schema))
 
-    place = F.xxhash64(F.lit(seed), F.col("_complete"), F.col("doc_id"), F.col("text"))
-    ordered = sized.join(leaves, F.col("mix_leaf") == F.col("_leaf")).withColumn("mix_place", place)
-    ordered = ordered.withColumn("mix_slice", F.shiftrightunsigned("mix_place", 52).cast("int"))
-
-    slices = ordered.groupBy("_leaf", "_rest", "mix_slice").agg(F.sum("mix_tokens").alias("_n"))
-    upto = F.sum("_n").over(Window.partitionBy("_leaf").orderBy("mix_slice"))
+    at_leaf = F.col("mix_leaf") == F.col("_leaf")
+    upto = F.sum("_n").over(Window.partitionBy("_leaf").orderBy("_slice"))
     last = (
-        slices.withColumn("_before", upto - F.col("_n"))
+        slices.join(leaves, at_leaf).withColumn("_before", upto - F.col("_n"))
         .where(F.col("_before") < F.col("_rest"))
         .groupBy(F.col("_leaf").alias("_last_leaf"))
-        .agg(F.max_by(F.struct("mix_slice", "_before"), "mix_slice").alias("_last"))
+        .agg(F.max_by(F.struct("_slice", "_before"), "_slice").alias("_last"))
     )
-    cut = ordered.join(F.broadcast(last), F.col("_leaf") == F.col("_last_leaf"), "left")
-    at = F.coalesce(F.col("_last.mix_slice"), F.lit(-1))
-    in_order = Window.partitionBy("_leaf").orderBy(F.shiftrightunsigned("mix_place", 1), "mix_place")
+    known = leaves.join(last, F.col("_leaf") == F.col("_last_leaf"), "left")
+    cut = sized.join(F.broadcast(known), at_leaf)
+    at = F.coalesce(F.col("_last._slice"), F.lit(-1))
+    in_order = Window.partitionBy("_leaf").orderBy(F.shiftrightunsigned("_place", 1), "_place")
     before = F.sum("mix_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("mix_tokens")
-    inside = cut.where(F.col("mix_slice") == at).withColumn(
+    inside = cut.where(F.col("_slice") == at).withColumn(
         "_taken", (before + F.col("_last._before") < F.col("_rest")).cast("int")
     )
-    outside = cut.where(F.col("mix_slice") != at).withColumn("_taken", (F.col("mix_slice") < at).cast("int"))
-    return outside.unionByName(inside).select(*sized.columns, (F.col("_complete") + F.col("_taken")).alias("mix_copies"))
+    outside = cut.where(F.col("_slice") != at).withColumn("_taken", (F.col("_slice") < at).cast("int"))
+    return outside.unionByName(inside).drop("mix_copies").select(
+        *columns_out, (F.col("_complete") + F.col("_taken")).alias("mix_copies")
+    )
 
 
 def mixed_documents(docs: DataFrame, *args, **options) -> DataFrame:
