@@ -10,11 +10,15 @@ from __future__ import annotations
 import os
 from array import array
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 
 CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 64
+#: Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
 class WordTokenizer:
@@ -46,15 +50,25 @@ class WordTokenizer:
         return found
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode words; a letter and the full stops or commas after it always belong to different tokens."""
+        """Encode words; a letter and the full stops or commas after it always belong to different tokens.
+
+        A word of lower-case letters has nothing to normalise or split, so it goes
+        to the merge rules at once.
+        """
         stems = {w: w.rstrip(b".,") for w in words}
         stems = {w: stem for w, stem in stems.items() if stem != w and stem.decode("utf-8", "replace")[-1:].isalpha()}
         tails = {w: w[len(stem):] for w, stem in stems.items()}
         whole = [w for w in {*words, *stems.values(), *tails.values()} - stems.keys() if w not in self._known]
-        encoded = self._tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in whole], add_special_tokens=False
-        )
-        self._known.update((w, array("I", e.ids).tobytes()) for w, e in zip(whole, encoded))
+        merge, other = self._tokenizer.model.tokenize, []
+        for w in whole:
+            text = w.decode("utf-8", "replace")
+            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                pieces = merge(w.decode("latin-1").translate(BYTE_CHARACTERS))
+                self._known[w] = array("I", [p.id for p in pieces]).tobytes()
+            else:
+                other.append((w, text))
+        encoded = self._tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)
+        self._known.update((w, array("I", e.ids).tobytes()) for (w, _), e in zip(other, encoded))
         self._known.update((w, self._known[stem] + self._known[tails[w]]) for w, stem in stems.items())
 
 
