@@ -58,10 +58,10 @@ def dim_time(
     )
     hol = holidays.select(
         F.col("holiday_date").alias("date_key"), "holiday_name", "holiday_name_nl", "holiday_name_fr"
-    ).dropDuplicates(["date_key"])
+    ).dropDuplicates(["date_key"]).withColumn("is_holiday", F.lit(True))
     return calendar.join(F.broadcast(hol), "date_key", "left").select(
         *calendar.columns,
-        F.col("holiday_name").isNotNull().alias("is_belgian_holiday"),
+        F.col("is_holiday").isNotNull().alias("is_belgian_holiday"),
         "holiday_name",
         "holiday_name_nl",
         "holiday_name_fr",

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CSV_NULL = "\\N"
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": CSV_NULL}
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "quote": '"', "nullValue": CSV_NULL,
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -37,7 +40,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -53,13 +56,11 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "year_month
 
     Static mode replaces the whole table, so months that vanished from the
     input vanish from the table; dynamic mode replaces only the months present.
-    Rows are first grouped by the partition value, so each partition is
-    written by one task as one file rather than one small file per task;
-    this suits aggregated marts, whose size per month is bounded by their
-    cells, not by the raw lines.
+    Rows are first grouped by the partition value, so that a month makes few
+    files; adaptive execution splits months that are too large for one task.
     """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(partition_col)
