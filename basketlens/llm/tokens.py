@@ -14,7 +14,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
 LONGEST_CACHED_WORD = 64
 #: Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -61,6 +61,9 @@ class WordTokenizer:
         whole = [w for w in {*words, *stems.values(), *tails.values()} - stems.keys() if w not in self._known]
         merge, other = self._tokenizer.model.tokenize, []
         for w in whole:
+            if w.isalpha():  # true of bytes only if all are ASCII letters
+                self._known[w] = array("I", [p.id for p in merge(w.decode("ascii"))]).tobytes()
+                continue
             text = w.decode("utf-8", "replace")
             if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
                 pieces = merge(w.decode("latin-1").translate(BYTE_CHARACTERS))
