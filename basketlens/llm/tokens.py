@@ -16,6 +16,8 @@ import numpy as np
 
 CACHED_WORDS = 800_000
 LONGEST_CACHED_WORD = 64
+#: Marks that often follow a word; "|" and ">" are left out because special tokens end with them.
+CLOSING_MARKS = b".,;:!?*#%$&"
 #: Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
@@ -50,12 +52,12 @@ class WordTokenizer:
         return found
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode words; a letter and the full stops or commas after it always belong to different tokens.
+        """Encode words; a letter and the marks after it always belong to different tokens.
 
         A word of lower-case letters has nothing to normalise or split, so it goes
         to the merge rules at once.
         """
-        stems = {w: w.rstrip(b".,") for w in words}
+        stems = {w: w.rstrip(CLOSING_MARKS) for w in words}
         stems = {w: stem for w, stem in stems.items() if stem != w and stem.decode("utf-8", "replace")[-1:].isalpha()}
         tails = {w: w[len(stem):] for w, stem in stems.items()}
         whole = [w for w in {*words, *stems.values(), *tails.values()} - stems.keys() if w not in self._known]
