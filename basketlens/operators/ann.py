@@ -60,8 +60,12 @@ def approx_top_k(
 ) -> DataFrame:
     """Approximate ``k`` most cosine-similar ``index(id, vec)`` rows per ``queries(id, vec)`` row.
 
-    Returned similarities are exact cosines of the returned pairs.
+    Returned similarities are exact cosines of the returned pairs. An empty
+    index gives no rows.
     """
+    if index.isEmpty():
+        schema = "left_id string, right_id string, similarity double, rank int"
+        return queries.sparkSession.createDataFrame([], schema)
     assigned, centroids = build_lists(index, n_lists)
     probed = _probe_lists(queries, centroids, n_probe).select(
         "id", "vec", F.explode("lists").alias("list_id")

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from basketlens.functions.text import is_filled
+from basketlens.operators.ann import approx_top_k
 from basketlens.operators.approximate import approx_brand_reach, approx_reference_prices
 from basketlens.operators.metrics import reference_price_lines
 from basketlens.plans.models import PanelModels
@@ -67,3 +68,10 @@ def test_brand_encoder_uses_known_vectors_and_fills_the_rest(spark):
     assert abs(np.linalg.norm(v) - 1.0) < 1e-5
     again = {r.text: r for r in encode_brands(texts, known).collect()}
     assert again["Unknown Brand"].embedding == rows["Unknown Brand"].embedding
+
+
+def test_search_in_an_empty_index_finds_nothing(spark):
+    texts = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "id string, vec array<float>")
+    found = approx_top_k(texts, texts.limit(0))
+    assert found.collect() == []
+    assert found.dtypes == approx_top_k(texts, texts, n_lists=2).dtypes
