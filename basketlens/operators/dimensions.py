@@ -119,18 +119,23 @@ def first_master_rows(brand_master: DataFrame) -> DataFrame:
     return brand_master.withColumn("rn", F.row_number().over(order)).where("rn = 1").drop("rn")
 
 
+def curated_brands(brand_master: DataFrame) -> DataFrame:
+    """Ownership of each curated brand, one row per name; missing values become false or ''."""
+    return first_master_rows(brand_master).select(
+        F.col("master_brand").alias("brand_name"),
+        F.coalesce("is_private_label", F.lit(False)).alias("is_private_label"),
+        F.coalesce("retailer_owner", F.lit("")).alias("retailer_owner"),
+        F.coalesce("manufacturer", F.lit("")).alias("manufacturer"),
+    )
+
+
 def dim_brand(brand_master: DataFrame, brands_off: DataFrame, staged_lines: DataFrame) -> DataFrame:
     """Curated and observed brands with ownership and catalogue attributes.
 
     The curated lookup joins case-sensitively; the catalogue joins ignoring
     case, keeping its largest variant so each brand stays one row.
     """
-    lookup = first_master_rows(brand_master).select(
-        F.col("master_brand").alias("brand_name"),
-        F.coalesce("is_private_label", F.lit(False)).alias("is_private_label"),
-        F.coalesce("retailer_owner", F.lit("")).alias("retailer_owner"),
-        F.coalesce("manufacturer", F.lit("")).alias("manufacturer"),
-    )
+    lookup = curated_brands(brand_master)
     seen = staged_lines.where(is_filled("normalized_brand")).select(
         F.col("normalized_brand").alias("brand_name")
     )

@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FACT_COLUMNS = (
-    "transaction_id", "date_key", "store_name", "brand_name", "granular_category",
-    "parent_category", "user_key", "receipt_id", "item_price", "quantity", "unit_price",
-    "price_per_unit_measure", "health_score", "weight_or_volume", "unit_of_measure",
-    "is_premium", "is_discount", "item_name", "normalized_name", "panel_weight", "created_at",
-)
+from basketlens.functions.text import is_filled
 
 
 def fact_transactions(staged_lines: DataFrame, users: DataFrame) -> DataFrame:
@@ -66,25 +61,27 @@ def enrich_transactions(
 ) -> DataFrame:
     """Star join of every fact line to its calendar, store, brand and category attributes.
 
-    Four left joins on unique dimension keys, so no line is lost or repeated.
-    Calendar, store and category dimensions are bounded lookups and are
-    broadcast; the brand dimension grows with the brands seen, so its strategy
-    is left to the planner's size checks.
+    Four left joins on unique keys, so no line is lost or repeated. ``stores``,
+    ``brands`` (see ``curated_brands``) and ``categories`` are the curated lists
+    themselves, whose sizes the planner knows and checks before it broadcasts them.
+    A brand that is not curated is no private label and has no owner; lines without
+    a brand have no brand attributes at all.
     """
     time_attrs = calendar.select(
         "date_key", "year_month", "year", "month_number", "month_name", "quarter_number",
         "week_of_year", "is_weekend", "is_belgian_holiday",
     )
     store_attrs = stores.select("store_name", "retailer_group", "store_type", "is_discounter")
-    brand_attrs = brands.select(
-        "brand_name", "is_private_label",
-        F.col("retailer_owner").alias("brand_retailer_owner"), "manufacturer",
-    )
+    defaults = {"is_private_label": F.lit(False), "brand_retailer_owner": F.lit(""), "manufacturer": F.lit("")}
+    brand_attrs = brands.withColumnRenamed("retailer_owner", "brand_retailer_owner").select("brand_name", *defaults)
     category_attrs = categories.select("granular_category", "group_name")
     enriched = (
         fact.join(F.broadcast(time_attrs), "date_key", "left")
-        .join(F.broadcast(store_attrs), "store_name", "left")
+        .join(store_attrs, "store_name", "left")
         .join(brand_attrs, "brand_name", "left")
-        .join(F.broadcast(category_attrs), "granular_category", "left")
+        .join(category_attrs, "granular_category", "left")
     )
-    return enriched.select(*ENRICHED_COLUMNS)
+    filled = {
+        name: F.coalesce(F.col(name), F.when(is_filled("brand_name"), default)) for name, default in defaults.items()
+    }
+    return enriched.withColumns(filled).select(*ENRICHED_COLUMNS)

@@ -12,7 +12,7 @@ from __future__ import annotations
 AS_OF = "DATE '2026-07-01'"
 
 
-def _ratio(n: str, d: str, places: int, scale: int = 1) -> str:
+def rounded_ratio(n: str, d: str, places: int, scale: int = 1) -> str:
     """``scale * n / d`` rounded half away from zero; n and d are integers."""
     k = scale * 10 ** places
     nn, dd = f"CAST(({n}) AS HUGEINT)", f"CAST(({d}) AS HUGEINT)"
@@ -22,7 +22,7 @@ def _ratio(n: str, d: str, places: int, scale: int = 1) -> str:
     )
 
 
-def _micro(col: str) -> str:
+def micro_units(col: str) -> str:
     """A money or score column as integer micro-units."""
     return f"CAST(round({col} * 1000000) AS BIGINT)"
 
@@ -292,33 +292,33 @@ WITH cells AS (
   SELECT year_month, granular_category, parent_category, group_name, store_name, retailer_group,
          store_type, is_discounter, brand_name, is_private_label, brand_retailer_owner, manufacturer,
          count(DISTINCT user_key) AS buyers, count(DISTINCT receipt_id) AS trips,
-         sum({_micro('item_price')}) AS spend, sum(quantity) AS units,
-         sum({_micro('unit_price')}) AS up_sum, count(unit_price) AS up_n,
-         sum({_micro('price_per_unit_measure')}) AS ppu_sum, count(price_per_unit_measure) AS ppu_n,
-         sum(CASE WHEN is_premium THEN {_micro('item_price')} ELSE 0 END) AS premium,
-         sum(CASE WHEN is_discount THEN {_micro('item_price')} ELSE 0 END) AS discount,
-         sum({_micro('health_score')}) AS hs_sum, count(health_score) AS hs_n,
+         sum({micro_units('item_price')}) AS spend, sum(quantity) AS units,
+         sum({micro_units('unit_price')}) AS up_sum, count(unit_price) AS up_n,
+         sum({micro_units('price_per_unit_measure')}) AS ppu_sum, count(price_per_unit_measure) AS ppu_n,
+         sum(CASE WHEN is_premium THEN {micro_units('item_price')} ELSE 0 END) AS premium,
+         sum(CASE WHEN is_discount THEN {micro_units('item_price')} ELSE 0 END) AS discount,
+         sum({micro_units('health_score')}) AS hs_sum, count(health_score) AS hs_n,
          count(*) AS lines
   FROM enriched_transactions WHERE brand_name IS NOT NULL AND brand_name <> ''
   GROUP BY ALL
 ), totals AS (
-  SELECT year_month, granular_category, sum({_micro('item_price')}) AS category_spend
+  SELECT year_month, granular_category, sum({micro_units('item_price')}) AS category_spend
   FROM enriched_transactions GROUP BY ALL
 )
 SELECT c.year_month, c.granular_category, c.parent_category, c.group_name, c.store_name,
        c.retailer_group, c.store_type, c.is_discounter, c.brand_name, c.is_private_label,
        c.brand_retailer_owner, c.manufacturer, c.buyers AS unique_buyers, p.panel_size,
-       {_ratio('c.buyers', 'p.panel_size', 2, 100)} AS penetration_pct,
-       {_ratio('c.trips', 'c.buyers', 2)} AS purchase_frequency,
-       {_ratio('c.spend', 'c.buyers * 1000000', 2)} AS avg_spend_per_buyer,
-       {_ratio('c.spend', '1000000', 2)} AS total_spend,
+       {rounded_ratio('c.buyers', 'p.panel_size', 2, 100)} AS penetration_pct,
+       {rounded_ratio('c.trips', 'c.buyers', 2)} AS purchase_frequency,
+       {rounded_ratio('c.spend', 'c.buyers * 1000000', 2)} AS avg_spend_per_buyer,
+       {rounded_ratio('c.spend', '1000000', 2)} AS total_spend,
        c.units AS total_units,
-       {_ratio('c.up_sum', 'c.up_n * 1000000', 2)} AS avg_unit_price,
-       {_ratio('c.ppu_sum', 'c.ppu_n * 1000000', 2)} AS avg_price_per_unit_measure,
-       {_ratio('c.spend', 't.category_spend', 2, 100)} AS category_share_pct,
-       {_ratio('c.premium', 'c.spend', 2, 100)} AS premium_spend_pct,
-       {_ratio('c.discount', 'c.spend', 2, 100)} AS discount_pct,
-       {_ratio('c.hs_sum', 'c.hs_n * 1000000', 1)} AS avg_health_score,
+       {rounded_ratio('c.up_sum', 'c.up_n * 1000000', 2)} AS avg_unit_price,
+       {rounded_ratio('c.ppu_sum', 'c.ppu_n * 1000000', 2)} AS avg_price_per_unit_measure,
+       {rounded_ratio('c.spend', 't.category_spend', 2, 100)} AS category_share_pct,
+       {rounded_ratio('c.premium', 'c.spend', 2, 100)} AS premium_spend_pct,
+       {rounded_ratio('c.discount', 'c.spend', 2, 100)} AS discount_pct,
+       {rounded_ratio('c.hs_sum', 'c.hs_n * 1000000', 1)} AS avg_health_score,
        c.lines AS total_transactions
 FROM cells c
 LEFT JOIN panel_size p ON p.year_month = c.year_month
@@ -329,22 +329,22 @@ _model("daily_category_store", f"""
 SELECT date_key, year_month, parent_category, group_name, store_name, retailer_group,
        is_discounter, is_weekend, is_belgian_holiday,
        count(DISTINCT user_key) AS unique_buyers,
-       sum({_micro('item_price')}) / 1000000.0 AS total_spend,
+       sum({micro_units('item_price')}) / 1000000.0 AS total_spend,
        sum(quantity) AS total_units,
        avg(unit_price) AS avg_unit_price,
        count(*) AS total_transactions,
        count(DISTINCT receipt_id) AS total_receipts,
        avg(health_score) AS avg_health_score,
-       CASE WHEN sum({_micro('item_price')}) <> 0 THEN
-         100.0 * sum(CASE WHEN is_premium THEN {_micro('item_price')} ELSE 0 END)
-               / sum({_micro('item_price')}) END AS premium_spend_pct
+       CASE WHEN sum({micro_units('item_price')}) <> 0 THEN
+         100.0 * sum(CASE WHEN is_premium THEN {micro_units('item_price')} ELSE 0 END)
+               / sum({micro_units('item_price')}) END AS premium_spend_pct
 FROM enriched_transactions GROUP BY ALL
 """, "enriched_transactions")
 
 _model("panel_summary", f"""
 WITH m AS (
   SELECT year_month, count(DISTINCT user_key) AS panelists, count(DISTINCT receipt_id) AS receipts,
-         count(*) AS items, sum({_micro('item_price')}) AS spend,
+         count(*) AS items, sum({micro_units('item_price')}) AS spend,
          count(DISTINCT store_name) AS distinct_stores,
          count(DISTINCT retailer_group) AS distinct_retailer_groups,
          count(DISTINCT granular_category) AS distinct_granular_categories,
@@ -357,12 +357,12 @@ WITH m AS (
 SELECT year_month, panelists AS active_panelists, receipts AS total_receipts, items AS total_items,
        spend / 1000000.0 AS total_spend, distinct_stores, distinct_retailer_groups,
        distinct_granular_categories, distinct_parent_categories, distinct_brands,
-       {_ratio('receipts', 'panelists', 1)} AS avg_receipts_per_panelist,
-       {_ratio('items', 'panelists', 1)} AS avg_items_per_panelist,
-       {_ratio('spend', 'panelists * 1000000', 2)} AS avg_spend_per_panelist,
-       {_ratio('branded', 'items', 1, 100)} AS brand_fill_rate_pct,
-       {_ratio('hs_lines', 'items', 1, 100)} AS health_score_fill_rate_pct,
-       {_ratio('ppu_lines', 'items', 1, 100)} AS price_per_unit_fill_rate_pct
+       {rounded_ratio('receipts', 'panelists', 1)} AS avg_receipts_per_panelist,
+       {rounded_ratio('items', 'panelists', 1)} AS avg_items_per_panelist,
+       {rounded_ratio('spend', 'panelists * 1000000', 2)} AS avg_spend_per_panelist,
+       {rounded_ratio('branded', 'items', 1, 100)} AS brand_fill_rate_pct,
+       {rounded_ratio('hs_lines', 'items', 1, 100)} AS health_score_fill_rate_pct,
+       {rounded_ratio('ppu_lines', 'items', 1, 100)} AS price_per_unit_fill_rate_pct
 FROM m
 """, "enriched_transactions")
 
@@ -490,13 +490,13 @@ SELECT * FROM category_performance WHERE parent_category = 'Snacks' AND year_mon
 
 _model("report_brand_totals", f"""
 SELECT parent_category, year_month, brand_name,
-       sum({_micro('total_spend')}) AS spend_u
+       sum({micro_units('total_spend')}) AS spend_u
 FROM category_performance WHERE brand_name IS NOT NULL GROUP BY ALL
 """, "category_performance")
 
 _model("report_store_totals", f"""
 SELECT parent_category, year_month, store_name,
-       sum({_micro('total_spend')}) AS spend_u
+       sum({micro_units('total_spend')}) AS spend_u
 FROM category_performance WHERE store_name IS NOT NULL GROUP BY ALL
 """, "category_performance")
 
@@ -522,9 +522,9 @@ SELECT parent_category, year_month, rank, store_name, total_spend FROM (
 
 _model("category_report_summary", f"""
 WITH h AS (
-  SELECT parent_category, year_month, sum({_micro('total_spend')}) / 1000000.0 AS total_spend,
+  SELECT parent_category, year_month, sum({micro_units('total_spend')}) / 1000000.0 AS total_spend,
          count(DISTINCT brand_name) AS unique_brands, count(DISTINCT store_name) AS unique_stores,
-         sum({_micro('penetration_pct')}) / 1000000.0 / count(penetration_pct) AS avg_penetration
+         sum({micro_units('penetration_pct')}) / 1000000.0 / count(penetration_pct) AS avg_penetration
   FROM category_performance GROUP BY ALL
 ), b AS (
   SELECT parent_category, year_month, first(brand_name ORDER BY spend_u DESC, brand_name) AS top_brand
@@ -541,9 +541,9 @@ LEFT JOIN s ON s.parent_category IS NOT DISTINCT FROM h.parent_category AND s.ye
 _model("flag_promotions", f"""
 SELECT f.transaction_id, f.date_key, f.brand_name, f.store_name, f.granular_category, f.unit_price,
        r.median_unit_price,
-       {_ratio(_micro('r.median_unit_price') + ' - ' + _micro('f.unit_price'), _micro('r.median_unit_price'), 2, 100)}
+       {rounded_ratio(micro_units('r.median_unit_price') + ' - ' + micro_units('f.unit_price'), micro_units('r.median_unit_price'), 2, 100)}
          AS price_drop_pct,
-       {_micro('f.unit_price')} * 10 <= {_micro('r.median_unit_price')} * 8 AS is_promotion
+       {micro_units('f.unit_price')} * 10 <= {micro_units('r.median_unit_price')} * 8 AS is_promotion
 FROM fact_transactions f
 JOIN reference_prices r ON r.brand_name = f.brand_name
   AND r.store_name IS NOT DISTINCT FROM f.store_name AND r.granular_category = f.granular_category
@@ -553,8 +553,8 @@ WHERE f.unit_price IS NOT NULL
 _model("promo_intelligence", f"""
 SELECT strftime(date_key, '%Y-%m') AS year_month, brand_name, granular_category,
        count(*) AS priced_lines, count(*) FILTER (WHERE is_promotion) AS promo_lines,
-       {_ratio('count(*) FILTER (WHERE is_promotion)', 'count(*)', 2, 100)} AS promo_line_pct,
-       {_ratio(f"sum({_micro('price_drop_pct')}) FILTER (WHERE is_promotion)", "count(*) FILTER (WHERE is_promotion) * 1000000", 2)}
+       {rounded_ratio('count(*) FILTER (WHERE is_promotion)', 'count(*)', 2, 100)} AS promo_line_pct,
+       {rounded_ratio(f"sum({micro_units('price_drop_pct')}) FILTER (WHERE is_promotion)", "count(*) FILTER (WHERE is_promotion) * 1000000", 2)}
          AS avg_promo_drop_pct
 FROM flag_promotions GROUP BY ALL
 """, "flag_promotions")
@@ -603,7 +603,7 @@ WITH cell_buyers AS (
 )
 SELECT c.year_month, c.granular_category, c.store_name, c.brand_name, count(*) AS unique_buyers,
        sum(w.panel_weight) AS weighted_buyers, any_value(m.weighted_panel) AS weighted_panel,
-       {_ratio('count(*)', 'any_value(m.panel)', 2, 100)} AS penetration_pct,
+       {rounded_ratio('count(*)', 'any_value(m.panel)', 2, 100)} AS penetration_pct,
        round(100.0 * sum(w.panel_weight) / any_value(m.weighted_panel), 2) AS weighted_penetration_pct
 FROM cell_buyers c JOIN panel_weights w USING (user_key) JOIN months m USING (year_month)
 GROUP BY c.year_month, c.granular_category, c.store_name, c.brand_name
@@ -895,11 +895,14 @@ def _ordered_dependencies(name: str) -> list[str]:
     return order
 
 
+def model_ctes(name: str) -> str:
+    """CTEs of one model and all models before it."""
+    return ",\n".join(f"{n} AS ({MODELS[n].strip()})" for n in _ordered_dependencies(name))
+
+
 def reference_query(name: str) -> str:
     """The full statement for one model: its upstream models as CTEs, then the model."""
-    chain = _ordered_dependencies(name)
-    ctes = ",\n".join(f"{n} AS ({MODELS[n].strip()})" for n in chain)
-    return f"WITH {ctes}\nSELECT * FROM {name}"
+    return f"WITH {model_ctes(name)}\nSELECT * FROM {name}"
 
 
 STG_TRANSACTIONS_SQL = reference_query("stg_transactions")
@@ -964,12 +967,11 @@ MONTHLY_FULL_REFRESH_SQL = DAILY_WAREHOUSE_BUILD_SQL
 PUBLISH_AND_QUERY_SQL = reference_query("publish_and_query")
 
 
-def _resolved_category_performance_query() -> str:
-    """The flagship mart with confident brand matches folded in before the fact is built."""
+def resolved_ctes(name: str) -> str:
+    """CTEs of one model and all before it, with confident brand matches folded in before the fact is built."""
     matching = _ordered_dependencies("match_brands")
-    chain = _ordered_dependencies("category_performance")
     ctes = [f"{n} AS ({MODELS[n].strip()})" for n in matching]
-    for n in chain:
+    for n in _ordered_dependencies(name):
         if n in matching:
             continue
         if n == "stg_transactions":
@@ -981,7 +983,7 @@ def _resolved_category_performance_query() -> str:
             )
         else:
             ctes.append(f"{n} AS ({MODELS[n].strip()})")
-    return "WITH " + ",\n".join(ctes) + "\nSELECT * FROM category_performance"
+    return ",\n".join(ctes)
 
 
-RESOLVED_CATEGORY_PERFORMANCE_SQL = _resolved_category_performance_query()
+RESOLVED_CATEGORY_PERFORMANCE_SQL = f"WITH {resolved_ctes('category_performance')}\nSELECT * FROM category_performance"

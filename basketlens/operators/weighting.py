@@ -45,6 +45,18 @@ def panel_weights(users: DataFrame, census: DataFrame) -> DataFrame:
     )
 
 
+def _buyers_and_weight(buyers: DataFrame, keys: list[str], count: str, weight: str) -> DataFrame:
+    """Number and summed weight of buyers per key.
+
+    Buyers are counted per weight first. There is one weight per census cell, and
+    the few products are added in order, so the sum is the same on every run.
+    """
+    per_weight = buyers.groupBy(*keys, "panel_weight").agg(F.count(F.lit(1)).alias("n"))
+    cells = F.array_sort(F.collect_list(F.struct("panel_weight", "n")))
+    total = F.aggregate(cells, F.lit(0.0), lambda acc, c: acc + c["panel_weight"] * c["n"])
+    return per_weight.groupBy(*keys).agg(F.sum("n").alias(count), total.alias(weight))
+
+
 def weighted_category_performance(enriched: DataFrame, weights: DataFrame) -> DataFrame:
     """Weighted and unweighted penetration per month, category, store and brand (NULL month excluded).
 
@@ -58,15 +70,9 @@ def weighted_category_performance(enriched: DataFrame, weights: DataFrame) -> Da
         dated.where(is_filled("brand_name")).select(*keys, "user_key").distinct()
         .join(w, "user_key", "left")
     )
-    cells = buyers.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("unique_buyers"),
-        F.sum("panel_weight").alias("weighted_buyers"),
-    )
-    month = (
-        dated.select("year_month", "user_key").distinct().join(w, "user_key", "left")
-        .groupBy("year_month")
-        .agg(F.count(F.lit(1)).alias("panel_size"), F.sum("panel_weight").alias("weighted_panel"))
-    )
+    cells = _buyers_and_weight(buyers, keys, "unique_buyers", "weighted_buyers")
+    panelists = dated.select("year_month", "user_key").distinct().join(w, "user_key", "left")
+    month = _buyers_and_weight(panelists, ["year_month"], "panel_size", "weighted_panel")
     joined = cells.join(month, "year_month", "left")
     return joined.select(
         *keys,

@@ -204,7 +204,11 @@ class PanelModels:
         return self._model(
             "enriched_transactions",
             lambda: facts.enrich_transactions(
-                self.fact_transactions, self.dim_time, self.dim_store, self.dim_brand, self.dim_category
+                self.fact_transactions,
+                self.dim_time,
+                self.store_chains,
+                dimensions.curated_brands(self.brand_master),
+                self.dim_category,
             ),
         )
 
@@ -307,3 +311,15 @@ def resolved_models(models: PanelModels) -> PanelModels:
         models.as_of,
         overrides={**models._overrides, "stg_transactions": resolved},
     )
+
+
+def stored_resolved_models(models: PanelModels, folder: str) -> PanelModels:
+    """``resolved_models`` with staged lines and brand matches written to ``folder`` first.
+
+    Matching runs once and every later model starts from the stored lines.
+    """
+    models.materialize("stg_transactions", f"{folder}/staged")
+    models.materialize("brand_matches", f"{folder}/brand_matches")
+    resolved = resolved_models(models)
+    resolved.materialize("stg_transactions", f"{folder}/resolved")
+    return resolved

@@ -29,16 +29,11 @@ from basketlens.operators import (
     weighting,
 )
 from basketlens.plans import master_data, warehouse
-from basketlens.plans.models import PanelModels, resolved_models
+from basketlens.plans.models import PanelModels, stored_resolved_models
+from basketlens.plans.stored import replace_mart, replace_table
 from basketlens.session import output_path, run_scratch
-from basketlens.sources import extract
-from basketlens.sources.sinks import (
-    read_partitioned,
-    read_written,
-    write_csv,
-    write_partitioned,
-    write_table,
-)
+from basketlens.sources import extract, purge
+from basketlens.sources.sinks import write_csv, write_table
 from basketlens.sources.tables import read_table
 
 
@@ -57,18 +52,6 @@ def _stamp(run_date: dt.date | None = None) -> str:
     return (run_date or dt.date.today()).strftime("%Y%m%d")
 
 
-def _replace_table(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
-    path = output_path(spark, *parts)
-    write_table(df, path)
-    return read_written(spark, path, df.schema)
-
-
-def _replace_mart(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
-    path = output_path(spark, *parts)
-    write_partitioned(df, path)
-    return read_partitioned(spark, path, df.schema)
-
-
 # ---------------------------------------------------------------- ingest and loads
 
 def daily_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +60,12 @@ def daily_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.snapshot_tables(spark, sources, output_path(spark, "raw"))
 
 
+def deleted_account_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw tables without the rows of deleted accounts; rows kept and removed per table."""
+    sources = {name: read_table(spark, data_dir, name) for name in extract.OPERATIONAL_TABLES}
+    return purge.purge_deleted_accounts(spark, sources, output_path(spark, "raw"))
+
+
 def load_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the receipt lines as one batch to the raw lines table; rows written."""
     rows = extract.load_table(read_table(spark, data_dir, "receipt_lines"), output_path(spark, "raw_appends", "receipt_lines"))
@@ -85,12 +74,12 @@ def load_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw catalogue table of Belgian products, replaced on every run."""
-    return _replace_table(spark, _models(spark, data_dir).raw_catalogue, "raw", "catalogue")
+    return replace_table(spark, _models(spark, data_dir).raw_catalogue, "raw", "catalogue")
 
 
 def store_map_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw store-location table of chain grocery shops, replaced on every run."""
-    return _replace_table(spark, _models(spark, data_dir).raw_store_locations, "raw", "store_locations")
+    return replace_table(spark, _models(spark, data_dir).raw_store_locations, "raw", "store_locations")
 
 
 # ---------------------------------------------------------------- staging and dimensions
@@ -175,20 +164,20 @@ def reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship mart, written partitioned by month (replacing it) and read back."""
     with run_scratch(spark, "category_performance") as scratch:
-        return _replace_mart(
+        return replace_mart(
             spark, _shared_enriched(spark, data_dir, scratch).category_performance, "marts", "category_performance"
         )
 
 
 def daily_category_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mart, written partitioned by month (replacing it) and read back."""
-    return _replace_mart(spark, _models(spark, data_dir).daily_category_store, "marts", "daily_category_store")
+    return replace_mart(spark, _models(spark, data_dir).daily_category_store, "marts", "daily_category_store")
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly panel health, written in month order (replacing it) and read back."""
     ordered = _models(spark, data_dir).panel_summary.orderBy(F.asc_nulls_last("year_month"))
-    return _replace_table(spark, ordered, "marts", "panel_summary").orderBy(F.asc_nulls_last("year_month"))
+    return replace_table(spark, ordered, "marts", "panel_summary").orderBy(F.asc_nulls_last("year_month"))
 
 
 def panel_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +193,7 @@ def weighted_category_performance(spark: SparkSession, data_dir: str) -> DataFra
         census = weighting.census_frame(spark, weighting.DEFAULT_CENSUS)
         weights = weighting.panel_weights(models.dim_user, census)
         result = weighting.weighted_category_performance(models.enriched_transactions, weights)
-        return _replace_table(spark, result, "marts", "weighted_category_performance")
+        return replace_table(spark, result, "marts", "weighted_category_performance")
 
 
 def flag_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +206,7 @@ def promo_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly promotion mart, written partitioned by month and read back."""
     models = _models(spark, data_dir)
     flagged = promotions.flag_promotions(models.fact_transactions, models.reference_prices)
-    return _replace_mart(spark, promotions.promo_intelligence(flagged), "marts", "promo_intelligence")
+    return replace_mart(spark, promotions.promo_intelligence(flagged), "marts", "promo_intelligence")
 
 
 def approx_brand_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,22 +223,22 @@ def approx_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_report_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart rows of one parent category and month, biggest spend first."""
-    return reports.category_report_slice(_models(spark, data_dir).category_performance)
+    return reports.category_report_slice(category_performance(spark, data_dir))
 
 
 def category_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers of every (parent category, month) report."""
-    return reports.category_report_summary(_models(spark, data_dir).category_performance)
+    return reports.category_report_summary(category_performance(spark, data_dir))
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten brands by spend per report."""
-    return reports.top_brands(_models(spark, data_dir).category_performance)
+    return reports.top_brands(category_performance(spark, data_dir))
 
 
 def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten stores by spend per report."""
-    return reports.top_stores(_models(spark, data_dir).category_performance)
+    return reports.top_stores(category_performance(spark, data_dir))
 
 
 def export_category_performance(
@@ -263,7 +252,7 @@ def export_category_performance(
 ) -> DataFrame:
     """Client extract of the flagship mart as a headed CSV named ``CLIENT_category_performance_YYYYMMDD``."""
     rows = reports.filter_category_performance(
-        _models(spark, data_dir).category_performance, categories, stores, year_months
+        category_performance(spark, data_dir), categories, stores, year_months
     )
     write_csv(rows, output_path(spark, "exports", f"{client}_category_performance_{_stamp(run_date)}"))
     return rows
@@ -271,7 +260,7 @@ def export_category_performance(
 
 def export_panel_summary(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """The whole monthly panel summary as a headed CSV named ``panel_summary_YYYYMMDD``."""
-    rows = _models(spark, data_dir).panel_summary.orderBy(F.asc_nulls_last("year_month"))
+    rows = panel_summary(spark, data_dir)
     write_csv(rows, output_path(spark, "exports", f"panel_summary_{_stamp(run_date)}"))
     return rows
 
@@ -328,7 +317,7 @@ def brand_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand vector index, replaced whole (keyed by brand name) on every build."""
-    return _replace_table(spark, _models(spark, data_dir).brand_index, "master_data", "brand_index")
+    return replace_table(spark, _models(spark, data_dir).brand_index, "master_data", "brand_index")
 
 
 def brand_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +337,7 @@ def match_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches needing review, also written as a headed CSV."""
-    matches = _replace_table(spark, _models(spark, data_dir).brand_matches, "master_data", "brand_matches")
+    matches = replace_table(spark, _models(spark, data_dir).brand_matches, "master_data", "brand_matches")
     review = brand_matching.brand_review_queue(matches)
     write_csv(review.orderBy("input_brand"), output_path(spark, "master_data", "brand_review_csv"))
     counts = matches.agg(
@@ -361,8 +350,10 @@ def brand_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_matching_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly matcher run counts; weak matches are written for review."""
+    models = _models(spark, data_dir)
+    models.materialize("brand_matches", output_path(spark, "master_data", "brand_matches"))
     return master_data.brand_matching_run(
-        _models(spark, data_dir),
+        models,
         output_path(spark, "master_data", "brand_review_csv"),
         output_path(spark, "master_data", "confident_matches"),
     )
@@ -376,7 +367,10 @@ def resolve_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolved_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship mart after folding brand variants into canonical brands."""
-    return resolved_models(_models(spark, data_dir)).category_performance
+    with run_scratch(spark, "resolved_category_performance") as scratch:
+        models = stored_resolved_models(_models(spark, data_dir), scratch)
+        models.materialize("enriched_transactions", f"{scratch}/enriched_transactions")
+        return replace_mart(spark, models.category_performance, "marts", "resolved_category_performance")
 
 
 def brand_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +398,7 @@ def store_branch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best same-chain location per receipt store and branch; the match table is replaced."""
     models = _models(spark, data_dir)
     matches = store_matching.match_store_branches(models.receipts, models.raw_store_locations)
-    return _replace_table(spark, matches, "master_data", "branch_matches")
+    return replace_table(spark, matches, "master_data", "branch_matches")
 
 
 # ---------------------------------------------------------------- categories and products
@@ -419,7 +413,7 @@ def check_brand_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand master violations, kept under the output folder; any row fails the master-data run."""
     models = _models(spark, data_dir)
     violations = curation.check_brand_master(models.brand_master, models.category_tree)
-    return _replace_table(spark, violations, "checks", "check_brand_master")
+    return replace_table(spark, violations, "checks", "check_brand_master")
 
 
 def confirm_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,7 +424,7 @@ def confirm_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conflicting product categories for review, also written as a headed CSV."""
     queue = curation.category_review_queue(_models(spark, data_dir).stg_transactions)
-    stored = _replace_table(spark, queue, "master_data", "category_review")
+    stored = replace_table(spark, queue, "master_data", "category_review")
     write_csv(
         stored.orderBy("normalized_name", "category_rank"),
         output_path(spark, "master_data", "category_review_csv"),
@@ -438,6 +432,19 @@ def category_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def category_master_run(spark: SparkSession, data_dir: str, min_obs: int = 3) -> DataFrame:
+    """Weekly category matcher: the product lookup with newly confirmed names; conflicts go to review."""
+    with run_scratch(spark, "category_master_run") as scratch:
+        models = _models(spark, data_dir)
+        models.materialize("stg_transactions", f"{scratch}/stg_transactions")
+        return master_data.category_master_run(
+            models,
+            output_path(spark, "master_data", "product_categories"),
+            output_path(spark, "master_data", "category_review_csv"),
+            min_obs,
+        )
+
+
 def apply_category_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines with curated product categories applied."""
     models = _models(spark, data_dir)
@@ -457,14 +464,26 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
+def _stored_check_models(spark: SparkSession, data_dir: str, scratch: str) -> PanelModels:
+    """Models whose line-grain tables are written once for the many checks that read them."""
+    models = _models(spark, data_dir)
+    for name in ("stg_transactions", "fact_transactions", "enriched_transactions"):
+        models.materialize(name, f"{scratch}/{name}")
+    return models
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values repeated in declared unique columns."""
-    return quality.check_unique(_models(spark, data_dir).check_inputs())
+    with run_scratch(spark, "check_unique") as scratch:
+        repeated = quality.check_unique(_stored_check_models(spark, data_dir, scratch).check_inputs())
+        return replace_table(spark, repeated, "checks", "check_unique")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of declared not-null columns."""
-    return quality.check_not_null(_models(spark, data_dir).check_inputs())
+    with run_scratch(spark, "check_not_null") as scratch:
+        missing = quality.check_not_null(_stored_check_models(spark, data_dir, scratch).check_inputs())
+        return replace_table(spark, missing, "checks", "check_not_null")
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,19 +505,22 @@ def check_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_penetration_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart cells with penetration outside 0-100%."""
-    return quality.check_penetration_bounds(_models(spark, data_dir).category_performance)
+    return quality.check_penetration_bounds(category_performance(spark, data_dir))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check's failure count; violating rows are kept under the output folder."""
-    return warehouse.data_quality_report(_models(spark, data_dir), output_path(spark, "checks"))
+    with run_scratch(spark, "data_quality_report") as scratch:
+        models = _stored_check_models(spark, data_dir, scratch)
+        models.materialize("category_performance", f"{scratch}/category_performance")
+        return warehouse.data_quality_report(models, output_path(spark, "checks"))
 
 
 def line_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw lines: valid ones to the clean table, failing ones with a reason to quarantine."""
     models = _models(spark, data_dir)
     validated = quality.validate_lines(models.receipt_lines, models.receipts)
-    stored = _replace_table(spark, validated, "validation", "validated_lines")
+    stored = replace_table(spark, validated, "validation", "validated_lines")
     write_table(stored.where(F.col("is_valid")).drop("reason", "is_valid"), output_path(spark, "validation", "clean_lines"))
     write_table(stored.where(~F.col("is_valid")).drop("is_valid"), output_path(spark, "validation", "quarantine"))
     return stored.select("id", "receipt_id", "is_valid", "reason")
@@ -524,7 +546,7 @@ def weekly_master_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISHED_MODELS = (
-    "stg_transactions", "stg_receipts", "stg_users", "dim_time", "dim_store", "dim_brand",
+    "stg_transactions", "stg_receipts", "stg_users", "stg_stores_osm", "stg_brands_off", "dim_time", "dim_store", "dim_brand",
     "dim_category", "dim_user", "fact_transactions", "enriched_transactions", "panel_size",
     "purchase_frequency", "reference_prices", "category_performance", "daily_category_store",
     "panel_summary",
@@ -552,6 +574,12 @@ def publish(models: PanelModels, names=PUBLISHED_MODELS) -> None:
 
 def publish_and_query(spark: SparkSession, data_dir: str, sql: str = CATEGORY_MONTH_QUESTION,
                       args: dict | None = None) -> DataFrame:
-    """Publish every model as a view and answer a parameterised SQL question over them."""
-    publish(_models(spark, data_dir))
+    """Publish every model as a view and answer a parameterised SQL question over them.
+
+    Lines and the flagship mart are stored first, so that no question computes them again.
+    """
+    models = _models(spark, data_dir)
+    for name in ("stg_transactions", "fact_transactions", "enriched_transactions", "category_performance"):
+        models.materialize(name, output_path(spark, "published", name))
+    publish(models)
     return spark.sql(sql, args=args or {"year_month": "2025-03"})

@@ -1,5 +1,6 @@
 """Physical plans: filters and column pruning reach the scans, lookups broadcast, no Python in the marts."""
 
+from basketlens.plans import queries
 from basketlens.plans.models import PanelModels
 from tests.helpers import data_dir
 
@@ -26,3 +27,22 @@ def test_flagship_plan_broadcasts_lookups_and_stays_in_the_jvm(spark):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     for scan in _scan_lines(plan, "receipt_lines"):
         assert "item_name" not in scan and "updated_at" not in scan
+
+
+def test_enrichment_reads_the_lines_once_apart_from_user_activity(spark):
+    models = PanelModels(spark, data_dir("sf0.01"))
+    plan = _plan(models.enriched_transactions)
+    # One scan feeds the lines, the other the activity of each panelist.
+    assert len(_scan_lines(plan, "receipt_lines")) <= 2
+    assert "hashpartitioning(brand_name" not in plan
+
+
+def test_reports_and_checks_start_from_stored_tables(spark):
+    folder = data_dir("sf0.01")
+    jobs = (
+        queries.category_report_slice, queries.category_report_summary, queries.top_brands, queries.top_stores,
+        queries.export_category_performance, queries.export_panel_summary, queries.resolved_category_performance,
+        queries.check_unique, queries.check_not_null, queries.check_penetration_bounds, queries.publish_and_query,
+    )
+    for job in jobs:
+        assert not _scan_lines(_plan(job(spark, folder)), "receipt_lines"), job.__name__
