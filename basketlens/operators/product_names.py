@@ -1,18 +1,15 @@
 """Near-duplicate product names, grouped transitively by text similarity.
 
-Candidate pairs come from a lossless prefix filter instead of comparing all
-names that share a first word. Each name is a multiset of characters, written
-as tokens "character#occurrence". Two names with ratio >= t share at least
-``t * len / (2 - t)`` of their characters, so under one global token order
-(rarest first) their first ``len - ceil(t * len / (2 - t)) + 1`` tokens must
-overlap. Only names sharing a first word and a prefix token are scored.
+Candidate pairs come from shared pieces of text instead of comparing all names
+with the same first word. Two names with ratio >= t differ by at most
+``d = (1 - t) * (len a + len b)`` inserted or deleted characters. So when what
+follows the first word of the shorter name is cut into more than ``d`` pieces, at
+least one piece is also in the longer name, at nearly the same position.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.similarity import text_ratio_at_least_udf
@@ -20,23 +17,79 @@ from basketlens.functions.text import is_filled
 from basketlens.operators.graph import connected_components
 
 DEFAULT_NAME_THRESHOLD = 0.9
+# Keeps bounds that are whole numbers from being missed by a rounding error.
+SLACK = 1e-9
+
+
+def _piece_count(length: Column, threshold: float) -> Column:
+    """Pieces to cut a name into: one more than its edits to the longest name it can be linked to."""
+    return F.floor(length * F.lit(2 * (1 - threshold) / threshold) + F.lit(SLACK)) + 1
+
+
+def _cut_names(names: DataFrame, threshold: float) -> DataFrame:
+    """``(short, first_word, piece, start)``: the rest of each name cut into pieces of nearly equal size.
+
+    A rest with fewer characters than pieces has one empty piece, which every name
+    of similar length shares.
+    """
+    count, size = _piece_count(F.col("length"), threshold), F.length("rest")
+
+    def cut(i: Column) -> Column:
+        start = F.floor(i * size / count)
+        return F.struct(
+            F.substr("rest", (start + 1).cast("int"), (F.floor((i + 1) * size / count) - start).cast("int")).alias("piece"),
+            start.alias("start"),
+        )
+
+    whole = F.array(F.struct(F.lit("").alias("piece"), F.lit(0).cast("bigint").alias("start")))
+    pieces = F.when(size < count, whole).otherwise(F.transform(F.sequence(F.lit(0).cast("bigint"), count - 1), cut))
+    return names.select(F.col("lname").alias("short"), "length", "first_word", F.inline(pieces))
+
+
+def _all_pieces(names: DataFrame, threshold: float) -> DataFrame:
+    """``(long, first_word, piece, at)``: every part of each name that can be a piece of a shorter one."""
+    size = F.length("rest")
+    word = F.length("first_word")
 
+    def sizes(length: Column) -> Column:
+        count = _piece_count(length, threshold)
+        left = length - word
+        cut = F.array(F.floor(left / count), F.ceil(left / count))
+        return F.when(left < count, F.array(F.lit(0).cast("bigint"))).otherwise(cut)
 
-def _prefix_tokens(names: DataFrame, threshold: float) -> DataFrame:
-    """``(lname, first_word, token)`` for the prefix tokens of every distinct lower-cased name."""
-    factor = threshold / (2.0 - threshold)
-    chars = names.select("lname", "first_word", F.posexplode(F.split("lname", "")).alias("pos", "ch"))
-    nth = Window.partitionBy("lname", "ch").orderBy("pos")
-    tokens = chars.withColumn(
-        "token", F.concat(F.col("ch"), F.lit("#"), F.row_number().over(nth).cast("string"))
-    ).select("lname", "first_word", "token")
-    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = tokens.join(freq, "token").withColumn(
-        "r", F.row_number().over(Window.partitionBy("lname").orderBy("freq", "token"))
+    shortest = F.greatest(F.ceil(F.col("length") * F.lit(threshold / (2 - threshold)) - F.lit(SLACK)), word)
+    lengths = F.sequence(shortest.cast("bigint"), F.col("length").cast("bigint"))
+    sized = names.withColumn("size", F.explode(F.array_distinct(F.flatten(F.transform(lengths, sizes)))))
+    last = F.when(F.col("size") == 0, F.lit(0)).otherwise(size - F.col("size"))
+    placed = sized.where(F.col("size") <= size).withColumn("at", F.explode(F.sequence(F.lit(0).cast("bigint"), last.cast("bigint"))))
+    return placed.select(
+        F.col("lname").alias("long"),
+        F.col("length").alias("long_length"),
+        "first_word",
+        F.substr("rest", (F.col("at") + 1).cast("int"), F.col("size").cast("int")).alias("piece"),
+        "at",
+    )
+
+
+def candidate_pairs(lnames: DataFrame, threshold: float = DEFAULT_NAME_THRESHOLD) -> DataFrame:
+    """Pairs ``a < b`` of lower-cased names that may be linked; no pair that is linked is missing."""
+    names = (
+        lnames.select("lname")
+        .withColumn("first_word", F.split("lname", " ", 2)[0])
+        .withColumn("length", F.length("lname"))
+        .withColumn("rest", F.substr("lname", F.length("first_word") + 1))
+    )
+    longer_by = F.col("long_length") - F.col("length")
+    edits = F.lit(1 - threshold) * (F.col("long_length") + F.col("length")) + F.lit(SLACK)
+    # Insertions and deletions before a piece move it; the difference in length limits both.
+    near = (F.col("piece") == "") | (F.abs(2 * (F.col("at") - F.col("start")) - longer_by) <= edits)
+    return (
+        _cut_names(names, threshold)
+        .join(_all_pieces(names, threshold), ["first_word", "piece"])
+        .where((longer_by >= 0) & (longer_by <= edits) & (F.col("short") != F.col("long")) & near)
+        .select(F.least("short", "long").alias("a"), F.greatest("short", "long").alias("b"))
+        .distinct()
     )
-    length = F.length("lname")
-    prefix = length - F.ceil(length * F.lit(factor) - F.lit(1e-9)) + 1
-    return ranked.where(F.col("r") <= prefix).select("lname", "first_word", "token")
 
 
 def product_name_dedup_groups(staged_lines: DataFrame, threshold: float = DEFAULT_NAME_THRESHOLD) -> DataFrame:
@@ -47,23 +100,9 @@ def product_name_dedup_groups(staged_lines: DataFrame, threshold: float = DEFAUL
         .distinct()
         .withColumn("lname", F.lower("normalized_name"))
     )
-    lnames = names.select("lname").distinct().withColumn("first_word", F.split("lname", " ", 2)[0])
-    prefixes = _prefix_tokens(lnames, threshold)
-    left, right = prefixes.alias("x"), prefixes.alias("y")
-    candidates = (
-        left.join(
-            right,
-            (F.col("x.first_word") == F.col("y.first_word"))
-            & (F.col("x.token") == F.col("y.token"))
-            & (F.col("x.lname") < F.col("y.lname")),
-        )
-        .select(F.col("x.lname").alias("a"), F.col("y.lname").alias("b"))
-        .distinct()
-    )
-    la, lb = F.length("a"), F.length("b")
-    bound = F.lit(2.0) * F.least(la, lb) / (la + lb)
+    lnames = names.select("lname").distinct()
     links = (
-        candidates.where(bound >= F.lit(threshold) - F.lit(1e-12))
+        candidate_pairs(lnames, threshold)
         .withColumn("score", text_ratio_at_least_udf(F.col("a"), F.col("b"), F.lit(float(threshold))))
         .where(F.col("score").isNotNull())
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
@@ -74,8 +113,3 @@ def product_name_dedup_groups(staged_lines: DataFrame, threshold: float = DEFAUL
         F.min("normalized_name").alias("group_key"), F.count(F.lit(1)).alias("group_size")
     )
     return grouped.join(per_group, "component").select("normalized_name", "group_key", "group_size")
-
-
-def prefix_length(length: int, threshold: float) -> int:
-    """Number of rarest tokens a name of ``length`` characters contributes to the filter."""
-    return length - math.ceil(threshold * length / (2.0 - threshold) - 1e-9) + 1
