@@ -64,18 +64,11 @@ def brand_top_k(queries: DataFrame, index: DataFrame, k: int = DEFAULT_TOP_K) ->
     )
 
 
-def approx_brand_top_k(
-    queries: DataFrame, index: DataFrame, k: int = DEFAULT_TOP_K, n_lists: int = 12, n_probe: int = 9
-) -> DataFrame:
-    """Nearest index brands per query by an inverted-file search over k-means lists.
-
-    Close neighbours (the ones matching decides on) share a list with their
-    query; the probe count also keeps recall of the weak second and third
-    neighbours, which lie in unrelated lists, high.
-    """
+def approx_brand_top_k(queries: DataFrame, index: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Nearest index brands per query by an inverted-file search over k-means lists."""
     left = queries.select(F.col("brand_name").alias("id"), "vec")
     right = index.select(F.col("brand_name").alias("id"), F.col("embedding").alias("vec"))
-    found = approx_top_k(left, right, k, n_lists, n_probe)
+    found = approx_top_k(left, right, k)
     return found.select(
         F.col("left_id").alias("input_brand"), F.col("right_id").alias("matched_brand"), "similarity"
     )

@@ -1,19 +1,20 @@
 """Brand text encoding into 384-dimension unit vectors.
 
-The encoder is pluggable: a table of known vectors (text -> embedding), as
-produced by a sentence encoder, answers the texts it holds; texts it lacks
-fall back to a deterministic hashed character n-gram encoder computed in
-Arrow batches, so every brand string gets a vector of the same shape.
+The encoder is a function from a list of texts to one vector each, for example a
+sentence model's own batch call; the default hashes character n-grams and needs no
+model. Texts found in a table of known vectors never reach Python. Vectors of
+different encoders cannot be compared, so ``source`` tells them apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DIMENSIONS = 384
 NGRAM_SIZES = (2, 3, 4)
@@ -31,18 +32,31 @@ def hashed_ngram_vector(text: str, dims: int = DIMENSIONS) -> np.ndarray:
     return v / norm if norm > 0 else v
 
 
-@F.pandas_udf(T.ArrayType(T.FloatType()))
-def hashed_ngram_udf(texts: pd.Series) -> pd.Series:
-    return pd.Series([hashed_ngram_vector(t or "").astype(np.float32).tolist() for t in texts])
+def hashed_ngram_vectors(texts: list[str]) -> list[np.ndarray]:
+    return [hashed_ngram_vector(t) for t in texts]
+
+
+def encode_texts(texts: DataFrame, encode: Callable[[list[str]], object] = hashed_ngram_vectors) -> DataFrame:
+    """``(text, embedding)`` for every row of ``texts(text)``, encoded batch by batch in the tasks."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            vectors = encode(batch["text"].tolist()) if len(batch) else []
+            yield pd.DataFrame({"text": batch["text"], "embedding": [np.asarray(v, np.float32) for v in vectors]})
+
+    return texts.select("text").mapInPandas(run, "text string, embedding array<float>")
 
 
-def encode_brands(texts: DataFrame, known_vectors: DataFrame) -> DataFrame:
-    """``(text, embedding, source)`` for every distinct text: the known vector, else the hashed encoder."""
+def encode_brands(
+    texts: DataFrame,
+    known_vectors: DataFrame,
+    encode: Callable[[list[str]], object] = hashed_ngram_vectors,
+    encoder_name: str = "hashed_ngrams",
+) -> DataFrame:
+    """``(text, embedding, source)`` for every distinct text: the known vector, else the encoder's."""
     distinct = texts.select("text").where(F.col("text").isNotNull()).distinct()
-    known = known_vectors.select("text", F.col("embedding").alias("known"))
-    joined = distinct.join(known, "text", "left")
-    return joined.select(
-        "text",
-        F.coalesce(F.col("known"), hashed_ngram_udf(F.col("text"))).alias("embedding"),
-        F.when(F.col("known").isNotNull(), F.lit("vector_table")).otherwise(F.lit("hashed_ngrams")).alias("source"),
+    known = distinct.join(known_vectors.select("text", "embedding"), "text")
+    encoded = encode_texts(distinct.join(known_vectors, "text", "left_anti"), encode)
+    return known.withColumn("source", F.lit("vector_table")).unionByName(
+        encoded.withColumn("source", F.lit(encoder_name))
     )

@@ -9,13 +9,16 @@ chain. Nothing is computed until an action or a write runs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.operators import (
     brand_matching,
     dimensions,
+    encoder,
     facts,
     lookups,
     marts,
@@ -83,6 +86,20 @@ class PanelModels:
                 del self.__dict__[attr]
         return self._overrides[name]
 
+    def encode_brands_with(self, encode: Callable[[list[str]], object], path: str) -> DataFrame:
+        """Encode all curated and observed brands with ``encode`` and match with these vectors from now on.
+
+        The vectors are stored at ``path``, so the index and the queries share one run of the encoder.
+        """
+        texts = self.brand_master.select(F.col("master_brand").alias("text")).union(
+            lookups.raw_line_brands(self.receipt_lines)
+        )
+        self.__dict__.pop("brand_vectors", None)
+        self._overrides["brand_vectors"] = encoder.encode_texts(texts.distinct(), encode)
+        stored = self.materialize("brand_vectors", path)
+        self.__dict__["brand_vectors"] = stored
+        return stored
+
     # raw inputs
     @cached_property
     def receipt_lines(self) -> DataFrame:

@@ -9,7 +9,8 @@ from basketlens.operators.ann import approx_top_k
 from basketlens.operators.approximate import approx_brand_reach, approx_reference_prices
 from basketlens.operators.metrics import reference_price_lines
 from basketlens.plans.models import PanelModels
-from tests.helpers import data_dir
+from basketlens.session import output_path
+from tests.helpers import data_dir, rows_of
 
 
 def test_brand_reach_within_five_percent_and_exact_when_small(spark):
@@ -75,3 +76,29 @@ def test_search_in_an_empty_index_finds_nothing(spark):
     found = approx_top_k(texts, texts.limit(0))
     assert found.collect() == []
     assert found.dtypes == approx_top_k(texts, texts, n_lists=2).dtypes
+
+
+def test_search_in_small_blocks_finds_the_same(spark):
+    # Made-up vectors: points on a circle, so neighbours are known and distinct.
+    points = [(f"p{i:03d}", [math.cos(i * i / 90), math.sin(i * i / 90)]) for i in range(60)]
+    vectors = spark.createDataFrame(points, "id string, vec array<float>")
+    whole = approx_top_k(vectors, vectors, n_lists=3, probe_share=1.0).toPandas()
+    blocks = approx_top_k(vectors, vectors, n_lists=3, probe_share=1.0, block_rows=7).toPandas()
+    assert len(whole) == 180
+    assert rows_of(whole) == rows_of(blocks)
+
+
+def test_a_given_encoder_serves_index_and_queries(spark):
+    def letters(texts):
+        """A made-up encoder: how often each letter occurs, case ignored."""
+        return [[float(t.lower().count(c)) for c in "abcdefghijklmnopqrstuvwxyz"] for t in texts]
+
+    models = PanelModels(spark, data_dir("odd"))
+    stored = models.encode_brands_with(letters, output_path(spark, "test_letters"))
+    assert {len(r.embedding) for r in stored.collect()} == {26}
+    matches = models.brand_matches.where("is_confident").collect()
+    assert matches
+    for m in matches:
+        a, b = letters([m.input_brand, m.matched_brand])
+        cosine = sum(x * y for x, y in zip(a, b, strict=True)) / math.hypot(*a) / math.hypot(*b)
+        assert cosine >= 0.95 - 1e-6
