@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from basketlens.plans import incremental
 from basketlens.plans.incremental import KeptLines, latest_per_id
 from basketlens.schemas import RECEIPT_LINES
 from basketlens.sources.extract import load_table
-from basketlens.sources.sinks import read_csv, write_csv
+from basketlens.sources.sinks import read_csv, write_csv, write_table
 from tests.helpers import data_dir
 
 
@@ -93,24 +95,51 @@ def test_seed_csv_reads_with_declared_schema(spark):
     assert rows == [("Chaîne, Nord", "Groupe A", "Supermarket", True), ("Kleine Winkel", "Groupe B", "Convenience", False)]
 
 
-def test_merge_interrupted_before_commit_is_redone_cleanly(spark):
+def _thirds(spark):
     lines = spark.read.schema(RECEIPT_LINES).parquet(os.path.join(data_dir("odd"), "receipt_lines.parquet"))
-    halves = lines.withColumn("s", F.pmod(F.xxhash64("id"), F.lit(2)))
-    first, second = (halves.where(F.col("s") == i).drop("s") for i in range(2))
-    store = KeptLines(spark, os.path.join(_scratch(), "kept"), buckets=8)
+    # Split by receipt and price, so that versions of one line arrive in different batches.
+    part = F.pmod(F.xxhash64("receipt_id", "item_price"), F.lit(3))
+    return lines, [lines.where(part == i) for i in range(3)]
+
+
+def _files(root):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(root) for f in fs}
+
+
+def test_merge_interrupted_before_commit_is_redone_cleanly(spark, monkeypatch):
+    lines, (first, second, third) = _thirds(spark)
+    store = KeptLines(spark, os.path.join(_scratch(), "kept"))
     assert store.merge(first, "b0")
-    # A stop after the second batch's data was written but before its commit: only the
-    # data folder of the next version exists, and the store still reports one batch.
-    (
-        latest_per_id(second).withColumn("bucket", store.bucket_of(F.col("id")))
-        .write.mode("overwrite").partitionBy("bucket").parquet(f"{store.root}/data/v2")
-    )
+
+    def stop(df, path, mode="overwrite"):
+        write_table(df, path, mode)
+        raise InterruptedError("stopped after the lines, before the log")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "write_table", stop)
+        with pytest.raises(InterruptedError):
+            store.merge(second, "b1")
     assert [r.batch_id for r in store.applied().collect()] == ["b0"]
-    assert store.merge(second, "b1")
+    assert store.current().count() == latest_per_id(first).count()
+    assert store.merge(second, "b1") and store.merge(third, "b2")
     got = sorted(map(tuple, store.current().collect()), key=repr)
     assert got == sorted(map(tuple, latest_per_id(lines).collect()), key=repr)
 
 
+def test_merge_leaves_earlier_files_alone_and_compaction_keeps_the_rows(spark):
+    lines, parts = _thirds(spark)
+    root = os.path.join(_scratch(), "kept")
+    store = KeptLines(spark, root, max_folders=2)
+    for i, part in enumerate(parts):
+        before = _files(f"{root}/lines")
+        assert store.merge(part, f"b{i}")
+        after = _files(f"{root}/lines")
+        assert all(after[path] == written for path, written in before.items())
+    assert not store.merge(parts[0], "b0")
+    assert store.current().count() == latest_per_id(lines).count()
+    assert len(store._latest()[1]) == 2
+
+
 def test_snapshot_keeps_completed_receipts_and_skips_empty_sources(spark):
     from basketlens.sources.extract import OPERATIONAL_TABLES, snapshot_tables
     from basketlens.sources.tables import read_table
