@@ -40,6 +40,8 @@ BLOCK_BYTES = 1 << 18
 SHARD_BYTES = 2 << 20
 TASK_BYTES = 6 << 20
 PASSAGES_PER_TASK = 500_000
+#: Up to so many names of texts are sent to every task.
+MOST_SENT_NAMES = 500_000
 #: Anchors are tallied in this many parts; a part far above the average holds a frequent anchor, and is split.
 TALLIES = 1 << 16
 LAST_ID = (1 << 63) - 1
@@ -261,6 +263,18 @@ def _compare_passages(window: int):
     return repeats
 
 
+def _one_row_per_text(texts: DataFrame) -> DataFrame:
+    """``texts`` with rows that share ``doc_order`` and ``tie`` reduced to one; the others are not moved."""
+    name = ["doc_order", "tie"]
+    repeated = texts.groupBy(*name).agg(F.count("*").alias("n")).where("n > 1").select(*name).checkpoint()
+    n = repeated.count()
+    if not n:
+        return texts
+    repeated = F.broadcast(repeated) if n <= MOST_SENT_NAMES else repeated
+    once = texts.join(repeated, name, "left_semi").groupBy(*name).agg(F.first("octets").alias("octets"))
+    return texts.join(repeated, name, "left_anti").unionByName(once)
+
+
 def _meeting_passages(texts: DataFrame, window: int, split_above: int) -> DataFrame:
     """Spans of copied passages, and those of passages to be compared, which have an ``anchor``."""
     tally = texts.mapInArrow(_tally_parts(window), "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
@@ -275,12 +289,13 @@ def _meeting_passages(texts: DataFrame, window: int, split_above: int) -> DataFr
 def repeated_spans(texts: DataFrame, window: int = WINDOW, split_above: int = PASSAGES_PER_TASK) -> DataFrame:
     """``texts(doc_order, tie, octets)`` to the byte spans ``(doc_order, tie, start, end)`` that repeat earlier ones.
 
-    Texts are ordered by ``doc_order`` and ``tie``, which together name a text.
-    Spans of one text may touch or overlap.
+    Texts are ordered by ``doc_order`` and ``tie``, which together name a text;
+    rows that share both count once. Spans of one text may touch or overlap.
     """
     if window < 2 * ANCHOR:
         raise ValueError(f"windows must have {2 * ANCHOR} bytes or more")
     checkpoint_root(texts.sparkSession)
+    texts = _one_row_per_text(texts)
     met = _meeting_passages(texts, window, split_above)
     copies = met.where(F.col("anchor").isNull()).drop("anchor")
     further = met.where(F.col("anchor").isNotNull())
@@ -352,7 +367,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
     octets = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     named = docs.withColumns({
         "_order": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)),
-        "_tie": F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF)),
+        "_tie": F.xxhash64("text"),
     })
     texts = named.select(F.col("_order").alias("doc_order"), F.col("_tie").alias("tie"), octets.alias("octets"))
     spans = repeated_spans(texts, window).groupBy("doc_order", "tie").agg(

@@ -151,6 +151,18 @@ def test_rows_that_share_an_id(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_in_one_partition_count_as_one_text(spark):
+    rng = random.Random(8)
+    shared = _words(rng, 30)
+    rows = [(1, f"{_words(rng, 20)} {shared}"), (2, f"{shared} {_words(rng, 20)}"), (None, _words(rng, 40))]
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in rows for _ in range(3)], DOCS).coalesce(1)
+    cut = remove_repeats(docs).collect()
+    assert len(cut) == 9
+    for (i, text), removed in zip(rows, _brute(rows, 100)):
+        kept = bytes(b for at, b in enumerate(text.encode()) if at not in removed)
+        assert [bytes(r.kept) for r in cut if r.doc_id == i] == [kept] * 3
+
+
 def test_every_window_belongs_to_one_run():
     texts = [t.encode() for _, t in _passage_rows() if t]
     joined = np.frombuffer(b"".join(texts), np.uint8)
