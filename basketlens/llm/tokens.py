@@ -63,7 +63,7 @@ class WordTokenizer:
         whole = [w for w in {*words, *stems.values(), *tails.values()} - stems.keys() if w not in self._known]
         merge, other = self._tokenizer.model.tokenize, []
         for w in whole:
-            if w.isalpha():  # true of bytes only if all are ASCII letters
+            if w.isalpha() and w.islower():  # true of bytes only if all are ASCII letters
                 self._known[w] = array("I", [p.id for p in merge(w.decode("ascii"))]).tobytes()
                 continue
             text = w.decode("utf-8", "replace")

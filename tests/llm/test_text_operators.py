@@ -15,7 +15,10 @@ from basketlens.llm.sharding import claim_slots, place_documents
 from basketlens.llm.tokens import tokenizer_file
 
 DOCS = "doc_id long, text string, lang string, source string, shard string, row int"
-TEXTS = ["The quick brown fox's 12 jumps!", "", None, " \n", "È ção <|endoftext|> x\u2003y", "word " * 5000, "a" * 300]
+TEXTS = [
+    "The quick brown fox's 12 jumps!", "", None, " \n", "È ção <|endoftext|> x\u2003y", "word " * 5000, "a" * 300,
+    "The Cat <|endoftext|> Sat.",
+]
 
 
 def _docs(spark, texts):
