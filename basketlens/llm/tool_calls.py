@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -115,29 +115,45 @@ def _checked(schemas: Mapping[str, Mapping]):
     return check("tool", "arguments")
 
 
+def _steps(ids: Sequence[str], uses: Sequence[Sequence[str]]) -> list[int | None]:
+    """The step of each call of a conversation, given the calls it uses; unknown ones do not count."""
+    needs: dict[str, set[str]] = {}
+    for call, used in zip(ids, uses):
+        needs.setdefault(call, set()).update(used)
+    users: dict[str, list[str]] = {}
+    for call, used in needs.items():
+        used &= needs.keys()
+        for other in used:
+            users.setdefault(other, []).append(call)
+    left = {call: len(used) for call, used in needs.items()}
+    steps = {call: 0 for call, n in left.items() if not n}
+    settled = list(steps)
+    for call in settled:
+        for user in users.get(call, []):
+            left[user] -= 1
+            if not left[user]:
+                steps[user] = steps[call] + 1
+                settled.append(user)
+    return [steps.get(call) for call in ids]
+
+
 def _with_steps(calls: DataFrame) -> DataFrame:
     """Add ``step``: 0 for calls that use no other, else one more than the latest call used; null inside a cycle.
 
-    Every round settles the calls whose needs are all settled, so there are as
-    many rounds as the longest chain of calls is long.
+    A conversation's calls are ordered together, by their identifiers alone, so
+    long chains cost no more than short ones.
     """
-    node = ["conv_id", "call_id"]
-    known = calls.select(*node, F.explode("uses").alias("used")).distinct()
-    real = calls.select("conv_id", F.col("call_id").alias("used")).distinct()
-    waiting = known.join(real, ["conv_id", "used"]).select(*node, "used").checkpoint()
-    users = waiting.select(*node).distinct()
-    settled = calls.select(*node).distinct().join(users, node, "left_anti").withColumn("step", F.lit(0)).checkpoint()
-    newest, step = settled, 0
-    while not waiting.isEmpty() and not newest.isEmpty():
-        step += 1
-        done = newest.select("conv_id", F.col("call_id").alias("used"))
-        left = waiting.join(done, ["conv_id", "used"], "left_anti").select(*node, "used").checkpoint()
-        newest = (
-            waiting.select(*node).distinct().join(left.select(*node).distinct(), node, "left_anti")
-            .withColumn("step", F.lit(step)).checkpoint()
-        )
-        settled, waiting = settled.unionByName(newest), left
-    return calls.join(settled, node, "left")
+
+    @F.pandas_udf("array<int>")
+    def steps(ids: pd.Series, uses: pd.Series) -> pd.Series:
+        return pd.Series([_steps(i, u) for i, u in zip(ids, uses)], dtype=object)
+
+    named = calls.where(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
+    own = named.groupBy("conv_id").agg(F.collect_list(F.struct("call_id", "uses")).alias("own"))
+    ids = own.select("conv_id", F.col("own.call_id").alias("call_id"), F.col("own.uses").alias("uses"))
+    found = ids.withColumn("step", steps("call_id", "uses"))
+    settled = found.select("conv_id", F.inline(F.arrays_zip("call_id", "step"))).distinct()
+    return calls.join(settled, ["conv_id", "call_id"], "left")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
