@@ -64,7 +64,8 @@ def leaf_budgets(supply: Mapping[Path, int], weights: Mapping[Path, float], budg
     for node in sorted(limits, key=len):
         own = sorted(children.get(node, []), key=repr)
         budgets |= share_budget(budgets[node], {k: weights.get(k, 1.0) for k in own}, {k: limits[k] for k in own})
-    return {leaf: budgets[leaf] for leaf in supply}
+    # Rounded, so that a budget of exactly one epoch does not take or miss a document by a rounding error.
+    return {leaf: round(budgets[leaf], 3) for leaf in supply}
 
 
 def word_count(text: Column) -> Column:

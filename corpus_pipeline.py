@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.mixing import mixed_documents
 from basketlens.llm.packing import pack_documents
-from basketlens.llm.queries import MIXTURE, MIXTURE_SHARE, mixture_levels, toxicity_scorer
+from basketlens.llm.queries import MIXTURE, mixture_levels, toxicity_scorer
 from basketlens.llm.simhash_dedup import keep_one_per_group
 from basketlens.llm.suffix_dedup import remove_repeats
 from basketlens.llm.tables import read_text_table
@@ -47,8 +47,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The share of the documents that meets the target weights, each at most once."""
-    return mixed_documents(docs, mixture_levels(), MIXTURE, budget_share=MIXTURE_SHARE)
+    """As many tokens as before, in the target weights: scarce sources are read up to four times, others give way.
+
+    Where there is nothing to balance, every document stays once.
+    """
+    return mixed_documents(docs, mixture_levels(), MIXTURE, epochs=4)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

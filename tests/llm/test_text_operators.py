@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.llm import fingerprints
-from basketlens.llm.mixing import leaf_budgets, mix, mixed_documents
+from basketlens.llm.mixing import leaf_budgets, mix, mixed_documents, word_count
 from basketlens.llm.neighbours_in_order import with_next_text
 from basketlens.llm.packing import binary_lengths, pack_documents
 from basketlens.llm.sharding import claim_slots, place_documents
 from basketlens.llm.tokens import tokenizer_file
+from corpus_pipeline import mix_sources
 
 DOCS = "doc_id long, text string, lang string, source string, shard string, row int"
 TEXTS = [
@@ -105,6 +106,19 @@ def test_mix_meets_budgets_with_seeded_prefixes(spark):
     assert mix(docs.limit(0), ["lang"], {}).count() == 0
 
 
+def test_corpus_mixture_drops_only_what_the_weights_need(spark):
+    docs = _docs(spark, [f"text {i} " * (i % 7 + 1) for i in range(300)])
+    assert sorted(r.doc_id for r in mix_sources(spark, docs, "").collect()) == list(range(300))
+    rare = F.when(F.col("doc_id") % 10 == 0, "src10").otherwise("src1")
+    taken = mix_sources(spark, docs.withColumn("source", rare), "").groupBy("source").agg(
+        F.sum(word_count(F.col("text"))).alias("n"), F.countDistinct("doc_id").alias("docs")
+    )
+    found = {r.source: r for r in taken.collect()}
+    words = sum(2 * (i % 7 + 1) for i in range(300))
+    assert found["src10"].docs == 30 and abs(found["src10"].n + found["src1"].n - words) < 20
+    assert found["src10"].n == 4 * sum(2 * (i % 7 + 1) for i in range(0, 300, 10))
+
+
 def test_next_text_wraps_around(spark, monkeypatch):
     monkeypatch.setattr("basketlens.llm.neighbours_in_order.DOCS_PER_RANGE", 3)
     ids = random.Random(2).sample(range(-10**12, 10**12), 40) + list(range(20))
