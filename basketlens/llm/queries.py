@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import fingerprints as prints
+from basketlens.llm.importance import resample
+from basketlens.llm.language import fit_languages, identify_languages
 from basketlens.llm.mixing import mix
 from basketlens.llm.neighbours_in_order import with_next_text
 from basketlens.llm.packing import pack_documents
@@ -154,3 +156,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest others of every vector whose id is divisible by 50."""
     return nearest(read_text_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language as predicted from its text; a fifth of the documents is kept for measuring."""
+    docs = read_text_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    docs, target = (read_text_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target)
