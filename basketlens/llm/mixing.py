@@ -49,6 +49,11 @@ def share_budget(budget: float, weights: Mapping, limits: Mapping) -> dict:
     return shares
 
 
+def wanted(leaf: Path, weights: Mapping[Path, float]) -> bool:
+    """False if a weight on the way to the leaf is 0."""
+    return all(weights.get(leaf[:d], 1.0) > 0 for d in range(1, len(leaf) + 1))
+
+
 def leaf_budgets(supply: Mapping[Path, int], weights: Mapping[Path, float], budget: float, epochs: int) -> dict:
     """Token budget per leaf. ``weights`` are relative among siblings; a node without one weighs 1."""
     limits: dict[Path, float] = {}
@@ -100,11 +105,14 @@ def mix(
     columns = list(levels.values()) if isinstance(levels, Mapping) else [F.col(c) for c in levels]
     size = word_count(F.col("text")) if tokens is None else tokens
     leaf = F.array(*(c.cast("string") for c in columns))
-    sized = docs.withColumns({"mix_leaf": leaf, "mix_tokens": size.cast("long")})
-
-    columns_out = [c for c in sized.columns if c != "mix_copies"]
     place = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = sized.withColumn("_place", place).withColumn("_slice", F.shiftrightunsigned("_place", 52).cast("int"))
+    # Input columns are numbered on the way, so that none clashes with those added here.
+    kept = {f"_{n}": c for n, c in enumerate(docs.columns) if c not in ("mix_leaf", "mix_tokens", "mix_copies")}
+    sized = docs.select(
+        *(F.col(f"`{c}`").alias(n) for n, c in kept.items()),
+        leaf.alias("mix_leaf"), size.cast("long").alias("mix_tokens"), place.alias("_place"),
+        F.shiftrightunsigned(place, 52).cast("int").alias("_slice"),
+    )
 
     slices = sized.groupBy("mix_leaf", "_slice").agg(F.sum("mix_tokens").alias("_n")).checkpoint()
     found = slices.groupBy("mix_leaf").agg(F.sum("_n").alias("_n")).limit(MOST_LEAVES + 1).collect()
@@ -114,7 +122,8 @@ def mix(
     budgets = leaf_budgets(supply, weights, budget_share * sum(supply.values()), epochs)
     plan = []
     for path, n in supply.items():
-        complete = min(int(budgets[path] // n), epochs) if n else 0
+        # Documents without tokens cost nothing, so a leaf that holds no others is taken whole.
+        complete = min(int(budgets[path] // n), epochs) if n else int(wanted(path, weights))
         plan.append((list(path), complete, float(budgets[path] - complete * n)))
     schema = "_leaf array<string>, _complete int, _rest double"
     leaves = F.broadcast(docs.sparkSession.createDataFrame(plan, schema))
@@ -136,8 +145,9 @@ def mix(
         "_taken", (before + F.col("_last._before") < F.col("_rest")).cast("int")
     )
     outside = cut.where(F.col("_slice") != at).withColumn("_taken", (F.col("_slice") < at).cast("int"))
-    return outside.unionByName(inside).drop("mix_copies").select(
-        *columns_out, (F.col("_complete") + F.col("_taken")).alias("mix_copies")
+    return outside.unionByName(inside).select(
+        *(F.col(n).alias(c) for n, c in kept.items()), "mix_leaf", "mix_tokens",
+        (F.col("_complete") + F.col("_taken")).alias("mix_copies"),
     )
 
 

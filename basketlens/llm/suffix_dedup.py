@@ -15,8 +15,10 @@ is removed; the earliest occurrence stays.
 3. *Merging.* The distinct windows of each shard are looked up by binary search
    among those of the shards before it.
 
-Anchors that occur in very many documents are split: each of their windows then
-counts as a passage of its own and is dealt out by its own hash.
+Anchors that occur in very many documents are split into windows. Spark finds the
+first place of each window by a grouped minimum, which is combined before the
+shuffle, and marks the others by a join that it can split, so no task holds all
+copies of a frequent passage.
 """
 
 from __future__ import annotations
@@ -37,15 +39,18 @@ from basketlens.session import checkpoint_root
 WINDOW = 100
 ANCHOR = 32
 BLOCK_BYTES = 1 << 18
-SHARD_BYTES = 2 << 20
-TASK_BYTES = 6 << 20
-PASSAGES_PER_TASK = 500_000
+SHARD_BYTES = 1 << 20
+TASK_BYTES = 3 << 20
+PASSAGES_PER_TASK = 150_000
+#: Anchors of more passages than this are split.
+FREQUENT = 150_000
 #: Up to so many names of texts are sent to every task.
 MOST_SENT_NAMES = 500_000
 #: Anchors are tallied in this many parts; a part far above the average holds a frequent anchor, and is split.
 TALLIES = 1 << 16
 LAST_ID = (1 << 63) - 1
 PASSAGES = "anchor long, content long, doc_order long, tie long, place long"
+WINDOWS = "content long, doc_order long, tie long, start long"
 SPANS = "doc_order long, tie long, start long, end long, anchor long"
 
 
@@ -132,36 +137,44 @@ def _tally_parts(window: int):
 
 
 def _passage_rows(window: int, frequent: np.ndarray):
-    """Passages of texts; those of anchors in the parts ``frequent`` are split into single windows."""
+    """Passages of texts, but for those of anchors in the parts ``frequent``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, text, ends in _blocks(batches):
-            yield _block_passages(block, text, ends, window, frequent)
+            runs = find_anchors(text, ends, window)
+            anchors, starts, sizes, times = (c[~np.isin(runs[0] % TALLIES, frequent)] for c in runs)
+            content = _passage_hashes(eight_bytes(text), starts, sizes, window)
+            *name, start = _places(block, ends, starts)
+            place = start << 32 | sizes << 1 | (times > 1)
+            yield _batch((anchors, content, *name, place), PASSAGES)
 
     return rows
 
 
-def _block_passages(
-    block: pa.RecordBatch, text: np.ndarray, ends: np.ndarray, window: int, frequent: np.ndarray
-) -> pa.RecordBatch:
-    anchors, starts, sizes, times = find_anchors(text, ends, window)
-    words = eight_bytes(text)
-    content = _passage_hashes(words, starts, sizes, window)
-    if len(frequent):
-        often = np.isin(anchors % TALLIES, frequent)
-        apart = np.repeat(starts[often], sizes[often])
-        apart += np.arange(len(apart)) - np.repeat(np.cumsum(sizes[often]) - sizes[often], sizes[often])
-        own = _window_hashes(words, apart, window).view(np.int64)
-        anchors, content = np.concatenate([anchors[~often], own]), np.concatenate([content[~often], own])
-        starts = np.concatenate([starts[~often], apart])
-        sizes = np.concatenate([sizes[~often], np.ones_like(apart)])
-        times = np.concatenate([times[~often], np.ones_like(apart)])
-    row = np.searchsorted(ends, starts, side="right")
+def _window_rows(window: int, frequent: np.ndarray):
+    """The windows of texts whose anchors are in the parts ``frequent``, one by one."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, text, ends in _blocks(batches):
+            anchors, starts, sizes, _ = find_anchors(text, ends, window)
+            often = np.isin(anchors % TALLIES, frequent)
+            starts, sizes = starts[often], sizes[often]
+            apart = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            content = _window_hashes(eight_bytes(text), apart, window).view(np.int64)
+            yield _batch((content, *_places(block, ends, apart)), WINDOWS)
+
+    return rows
+
+
+def _places(block: pa.RecordBatch, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``doc_order``, ``tie`` and offset in its text for each position of a block's joined texts."""
+    row = np.searchsorted(ends, at, side="right")
     begins = np.concatenate([[0], ends[:-1]])
-    place = (starts - begins[row]) << 32 | sizes << 1 | (times > 1)
-    order, tie = (block.column(c).to_numpy()[row] for c in ("doc_order", "tie"))
-    columns = (anchors, content, order, tie, place)
-    names = ["anchor", "content", "doc_order", "tie", "place"]
+    return block.column("doc_order").to_numpy()[row], block.column("tie").to_numpy()[row], at - begins[row]
+
+
+def _batch(columns: tuple[np.ndarray, ...], schema: str) -> pa.RecordBatch:
+    names = [field.split()[0] for field in schema.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
 
@@ -283,10 +296,22 @@ def _meeting_passages(texts: DataFrame, window: int, split_above: int) -> DataFr
     frequent = tally["part"][tally["n"] > max(split_above, 4 * total // TALLIES)].to_numpy()
     passages = texts.mapInArrow(_passage_rows(window, frequent), PASSAGES)
     task = F.pmod("anchor", F.lit(total // PASSAGES_PER_TASK + 1)).alias("task")
-    return checkpoint_and_release(lambda: passages.groupBy(task).applyInArrow(_count_copies_once(window), SPANS))
+    met = checkpoint_and_release(lambda: passages.groupBy(task).applyInArrow(_count_copies_once(window), SPANS))
+    if not len(frequent):
+        return met
+    windows = texts.mapInArrow(_window_rows(window, frequent), WINDOWS)
+    return met.unionByName(checkpoint_and_release(lambda: _later_copies(windows, window)))
+
+
+def _later_copies(windows: DataFrame, window: int) -> DataFrame:
+    """Spans of all windows but the first of each content."""
+    place = F.struct("doc_order", "tie", "start")
+    first = windows.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(first, "content").where(place != F.col("first"))
+    return later.select("doc_order", "tie", "start", (F.col("start") + window).alias("end"), F.lit(None).cast("long").alias("anchor"))
 
 
-def repeated_spans(texts: DataFrame, window: int = WINDOW, split_above: int = PASSAGES_PER_TASK) -> DataFrame:
+def repeated_spans(texts: DataFrame, window: int = WINDOW, split_above: int = FREQUENT) -> DataFrame:
     """``texts(doc_order, tie, octets)`` to the byte spans ``(doc_order, tie, start, end)`` that repeat earlier ones.
 
     Texts are ordered by ``doc_order`` and ``tie``, which together name a text;

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import cache
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 
@@ -52,13 +52,13 @@ class WordTokenizer:
         return found
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode words; a letter and the marks after it always belong to different tokens.
+        """Encode words; a letter and the marks after it belong to different tokens, if it is still one when normalised.
 
         A word of lower-case letters has nothing to normalise or split, so it goes
         to the merge rules at once.
         """
         stems = {w: w.rstrip(CLOSING_MARKS) for w in words}
-        stems = {w: stem for w, stem in stems.items() if stem != w and stem.decode("utf-8", "replace")[-1:].isalpha()}
+        stems = {w: stem for w, stem in stems.items() if stem != w and _ends_with_letter(stem)}
         tails = {w: w[len(stem):] for w, stem in stems.items()}
         whole = [w for w in {*words, *stems.values(), *tails.values()} - stems.keys() if w not in self._known]
         merge, other = self._tokenizer.model.tokenize, []
@@ -77,6 +77,15 @@ class WordTokenizer:
         self._known.update((w, self._known[stem] + self._known[tails[w]]) for w, stem in stems.items())
 
 
+def _ends_with_letter(word: bytes) -> bool:
+    """Whether the last token of a word consists of letters once the word is normalised.
+
+    Some letters become a letter and a combining sign, which belongs to the marks that follow.
+    """
+    last = word.decode("utf-8", "replace")[-1:]
+    return normalize("NFC", last).lower()[-1:].isalpha()
+
+
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:
     """The worker's tokenizer for a file; loaded once per Python process."""

@@ -79,7 +79,7 @@ def schema_errors(value: object, schema: Mapping, at: str = "$") -> list[str]:
 def _is_a(value: object, kind: str) -> bool:
     if isinstance(value, bool):
         return kind == "boolean"
-    return isinstance(value, TYPES[kind]) and (kind != "integer" or float(value).is_integer())
+    return isinstance(value, TYPES[kind]) and (kind != "integer" or isinstance(value, int) or value.is_integer())
 
 
 def _references(value: object) -> set[str]:
@@ -105,6 +105,7 @@ def _checked(schemas: Mapping[str, Mapping]):
             try:
                 value = _parse(text)
                 canonical = canonical_json(value)
+                canonical.encode()  # fails for half a surrogate pair, which no text can hold
             except (ValueError, RecursionError):
                 rows.append((None, ["$: not JSON"], []))
                 continue
@@ -186,7 +187,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
         F.col("call_id").cast("string"), F.col("content").cast("string"),
     ).withColumn("nth", F.row_number().over(nth.orderBy("result_turn", "content")))
     both = stepped.withColumn("called", F.lit(True)).join(
-        given.withColumn("answered", F.lit(True)), ["conv_id", "call_id", "nth"], "full"
+        given.withColumn("answered", F.lit(True)).hint("shuffle_hash"), ["conv_id", "call_id", "nth"], "full"
     )
     status = (
         F.when(F.col("called").isNull(), "no_call")

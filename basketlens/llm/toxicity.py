@@ -20,12 +20,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Labelled documents of each class that the fit reads at most, and the longest text among them.
+#: Labelled documents of each class that the fit reads at most, the longest text among them, and their characters together.
 FIT_DOCUMENTS = 4_000
 FIT_CHARS = 200_000
+FIT_CHARS_TOGETHER = 20_000_000
 FEATURES = 1 << 18
 STEMS = range(3, 9)
 #: Features in fewer documents than one of this many, or than three, are left out: they tell documents, not meanings.
@@ -162,7 +163,8 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENT
 
     ``labels(doc_id, toxic)``; other labels than 0 and 1 are ignored. Documents
     of more than ``FIT_CHARS`` characters are scored like all others, but not
-    used to fit.
+    used to fit; nor are those beyond ``FIT_CHARS_TOGETHER`` characters of a class,
+    in the order of the hash.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic").distinct()
     total = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -171,6 +173,8 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENT
     ]
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))
     texts = docs.select("doc_id", "text").where(F.length("text") <= FIT_CHARS).join(sample, "doc_id")
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    texts = texts.withColumn("so_far", so_far).where(F.col("so_far") <= FIT_CHARS_TOGETHER)
     rows = texts.select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text", "toxic"])
     importance = rows["toxic"].map(total) / rows.groupby("toxic")["toxic"].transform("size")
     return fit_sentences(rows["text"], rows["toxic"], importance)

@@ -130,11 +130,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def rule_keys(host: Column, path: Column, path_lengths: Iterable[int]) -> Column:
-    """All keys that would cover a url: each parent domain with each beginning of the path."""
+def rule_keys(host: Column, path: Column, path_lengths: Iterable[int], most_labels: int) -> Column:
+    """All keys of up to ``most_labels`` labels that would cover a url: its parent domains with each beginning of the path."""
     labels = F.split(host, r"\.")
     domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
     lengths = F.array(*(F.lit(n) for n in sorted(set(path_lengths))))
     starts = F.transform(F.filter(lengths, lambda n: n <= F.length(path)), lambda n: F.substring(path, F.lit(1), n))
@@ -170,8 +170,9 @@ def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], blo
         raise ValueError(f"both allowed and blocked: {sorted(allow & block)}")
     lengths = {len(r) - r.index("/") for r in allow | block}
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    domains = F.transform(rule_keys(F.col("host"), F.lit("/"), [1]), lambda k: F.concat(F.lit("//"), k))
-    keyed = parts.withColumn("keys", F.concat(rule_keys(F.col("host"), F.col("path"), lengths), domains))
+    labels = max((r.partition("/")[0].count(".") + 1 for r in {*allow, *block, *(h.strip("/") for h in hosts)}), default=1)
+    domains = F.transform(rule_keys(F.col("host"), F.lit("/"), [1], labels), lambda k: F.concat(F.lit("//"), k))
+    keyed = parts.withColumn("keys", F.concat(rule_keys(F.col("host"), F.col("path"), lengths, labels), domains))
     universe = keyed.select("host", "path", "keys").distinct().select(F.explode("keys").alias("key"))
     universe = universe.select(F.xxhash64("key").alias("key_hash"))
 
