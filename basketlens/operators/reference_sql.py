@@ -882,6 +882,44 @@ GROUP BY c.parent_category
 """, "category_performance")
 
 
+_model("monthly_client_delivery", f"""
+WITH kinds AS (
+  SELECT parent_category, 'extract' AS file_kind, total_spend FROM category_performance WHERE year_month = '2026-06'
+  UNION ALL
+  SELECT parent_category, 'summary', total_spend FROM category_report_summary WHERE year_month = '2026-06'
+  UNION ALL
+  SELECT parent_category, 'top_brands', total_spend FROM top_brands WHERE year_month = '2026-06'
+  UNION ALL
+  SELECT parent_category, 'top_stores', total_spend FROM top_stores WHERE year_month = '2026-06'
+), files AS (
+  SELECT DISTINCT c.parent_category, k.file_kind
+  FROM category_performance c, (SELECT DISTINCT file_kind FROM kinds) k WHERE c.year_month = '2026-06'
+)
+SELECT f.parent_category, f.file_kind, count(k.file_kind) AS row_count,
+       coalesce(round(sum({micro_units('k.total_spend')}) / 1000000.0, 2), 0) AS total_spend
+FROM files f LEFT JOIN kinds k
+  ON k.file_kind = f.file_kind AND k.parent_category IS NOT DISTINCT FROM f.parent_category
+WHERE NOT EXISTS (SELECT 1 FROM category_performance WHERE penetration_pct < 0 OR penetration_pct > 100)
+GROUP BY ALL
+""", "category_performance", "category_report_summary", "top_brands", "top_stores")
+
+_model("brand_master_run", r"""
+WITH aliases AS (
+  SELECT lower(regexp_replace(a, '^\s+|\s+$', '', 'g')) AS brand_key, min(master_brand) AS master_brand
+  FROM (SELECT master_brand, unnest(aliases) AS a FROM brand_master) GROUP BY 1
+)
+SELECT u.brand_name,
+       CASE WHEN d.brand_name IS NULL THEN 'ignored' WHEN a.master_brand IS NOT NULL THEN 'alias'
+            WHEN m.is_confident THEN 'matched' ELSE 'review' END AS status,
+       CASE WHEN d.brand_name IS NULL THEN NULL
+            ELSE coalesce(a.master_brand, CASE WHEN m.is_confident THEN m.matched_brand END) END AS master_brand
+FROM unmatched_brands u
+LEFT JOIN drop_ignored_brands d ON d.brand_name = u.brand_name
+LEFT JOIN aliases a ON a.brand_key <> '' AND a.brand_key = lower(regexp_replace(u.brand_name, '^\s+|\s+$', '', 'g'))
+LEFT JOIN match_brands m ON m.input_brand = u.brand_name
+""", "unmatched_brands", "drop_ignored_brands", "match_brands")
+
+
 def _ordered_dependencies(name: str) -> list[str]:
     order: list[str] = []
 
@@ -965,6 +1003,8 @@ DATA_QUALITY_REPORT_SQL = reference_query("data_quality_report")
 DAILY_WAREHOUSE_BUILD_SQL = reference_query("daily_warehouse_build")
 MONTHLY_FULL_REFRESH_SQL = DAILY_WAREHOUSE_BUILD_SQL
 PUBLISH_AND_QUERY_SQL = reference_query("publish_and_query")
+MONTHLY_CLIENT_DELIVERY_SQL = reference_query("monthly_client_delivery")
+BRAND_MASTER_RUN_SQL = reference_query("brand_master_run")
 
 
 def resolved_ctes(name: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import shopper_insights
 from basketlens.plans.models import DEFAULT_AS_OF, PanelModels, stored_resolved_models
-from basketlens.plans.stored import replace_table
+from basketlens.plans.stored import store_table
 from basketlens.session import run_scratch
 
 
@@ -31,14 +31,14 @@ def late_data_restatement(
 def panel_retention(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Monthly cohorts of new panelists and how many still scan receipts."""
     fact = PanelModels(spark, data_dir, as_of).fact_transactions
-    return replace_table(spark, shopper_insights.panel_retention(fact, as_of), "insights", "panel_retention")
+    return store_table(spark, shopper_insights.panel_retention(fact, as_of), "insights", "panel_retention")
 
 
 def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers' moves between the brands of a category from quarter to quarter."""
     with run_scratch(spark, "brand_switching") as scratch:
         fact = stored_resolved_models(PanelModels(spark, data_dir), scratch).fact_transactions
-        return replace_table(spark, shopper_insights.brand_switching(fact), "insights", "brand_switching")
+        return store_table(spark, shopper_insights.brand_switching(fact), "insights", "brand_switching")
 
 
 def owner_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +46,13 @@ def owner_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     with run_scratch(spark, "owner_market_share") as scratch:
         models = stored_resolved_models(PanelModels(spark, data_dir), scratch)
         enriched = models.materialize("enriched_transactions", f"{scratch}/enriched_transactions")
-        return replace_table(spark, shopper_insights.owner_market_share(enriched), "insights", "owner_market_share")
+        return store_table(spark, shopper_insights.owner_market_share(enriched), "insights", "owner_market_share")
 
 
 def store_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly price of the same branded product in each store, against the cheapest."""
     with run_scratch(spark, "store_price_comparison") as scratch:
         fact = stored_resolved_models(PanelModels(spark, data_dir), scratch).fact_transactions
-        return replace_table(
+        return store_table(
             spark, shopper_insights.store_price_comparison(fact), "insights", "store_price_comparison"
         )

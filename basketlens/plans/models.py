@@ -80,11 +80,15 @@ class PanelModels:
         """
         df = getattr(self, name)
         write_table(df, path)
-        self._overrides[name] = read_written(self.spark, path, df.schema)
+        return self.serve(name, read_written(self.spark, path, df.schema))
+
+    def serve(self, name: str, stored: DataFrame) -> DataFrame:
+        """Use ``stored`` for one model from now on; models after it are planned anew."""
+        self._overrides[name] = stored
         for attr in list(self.__dict__):
             if isinstance(self.__dict__[attr], DataFrame) and attr not in RAW_ATTRIBUTES:
                 del self.__dict__[attr]
-        return self._overrides[name]
+        return stored
 
     def encode_brands_with(self, encode: Callable[[list[str]], object], path: str) -> DataFrame:
         """Encode all curated and observed brands with ``encode`` and match with these vectors from now on.

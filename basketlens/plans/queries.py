@@ -30,9 +30,9 @@ from basketlens.operators import (
 )
 from basketlens.plans import master_data, warehouse
 from basketlens.plans.models import PanelModels, stored_resolved_models
-from basketlens.plans.stored import replace_mart, replace_table
+from basketlens.plans.stored import folder_of, store_model, store_table, stored_model
 from basketlens.session import output_path, run_scratch
-from basketlens.sources import extract, purge
+from basketlens.sources import extract, purge, versions
 from basketlens.sources.sinks import write_csv, write_table
 from basketlens.sources.tables import read_table
 
@@ -57,13 +57,25 @@ def _stamp(run_date: dt.date | None = None) -> str:
 def daily_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the four operational tables into raw tables; rows loaded per table."""
     sources = {name: read_table(spark, data_dir, name) for name in extract.OPERATIONAL_TABLES}
-    return extract.snapshot_tables(spark, sources, output_path(spark, "raw"))
+    return extract.snapshot_tables(spark, sources, folder_of(spark, data_dir, "raw"))
 
 
 def deleted_account_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw tables without the rows of deleted accounts; rows kept and removed per table."""
-    sources = {name: read_table(spark, data_dir, name) for name in extract.OPERATIONAL_TABLES}
-    return purge.purge_deleted_accounts(spark, sources, output_path(spark, "raw"))
+    """Erase what deleted accounts have left in the stored raw tables; rows kept and removed per table.
+
+    Works on the landed copy of ``data_dir``, which is made once for each state of its
+    tables, and on the daily snapshot. A second run finds nothing to remove.
+    """
+    accounts = read_table(spark, data_dir, "app_users")
+    landed = folder_of(spark, data_dir, "landed")
+    inputs = versions.inputs_of(spark, data_dir, purge.PURGED_TABLES)
+    if versions.current(spark, f"{landed}/loads", inputs) is None:
+        for name in purge.PURGED_TABLES:
+            write_table(read_table(spark, data_dir, name), f"{landed}/{name}")
+        versions.publish(spark.createDataFrame([(inputs,)], "inputs string"), f"{landed}/loads", inputs)
+    with run_scratch(spark, "purge") as scratch:
+        purge.purge_deleted_accounts(spark, accounts, folder_of(spark, data_dir, "raw"), f"{scratch}/raw")
+        return purge.purge_deleted_accounts(spark, accounts, landed, f"{scratch}/landed")
 
 
 def load_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +85,13 @@ def load_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw catalogue table of Belgian products, replaced on every run."""
-    return replace_table(spark, _models(spark, data_dir).raw_catalogue, "raw", "catalogue")
+    """Raw catalogue table of Belgian products; every run stores a new version."""
+    return store_table(spark, _models(spark, data_dir).raw_catalogue, "raw", "catalogue")
 
 
 def store_map_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw store-location table of chain grocery shops, replaced on every run."""
-    return replace_table(spark, _models(spark, data_dir).raw_store_locations, "raw", "store_locations")
+    """Raw store-location table of chain grocery shops; every run stores a new version."""
+    return store_table(spark, _models(spark, data_dir).raw_store_locations, "raw", "store_locations")
 
 
 # ---------------------------------------------------------------- staging and dimensions
@@ -162,22 +174,22 @@ def reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship mart, written partitioned by month (replacing it) and read back."""
+    """Flagship mart, stored by month as its current version."""
     with run_scratch(spark, "category_performance") as scratch:
-        return replace_mart(
-            spark, _shared_enriched(spark, data_dir, scratch).category_performance, "marts", "category_performance"
-        )
+        mart = _shared_enriched(spark, data_dir, scratch).category_performance
+        return store_model(spark, data_dir, "category_performance", mart, monthly=True)
 
 
 def daily_category_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily mart, written partitioned by month (replacing it) and read back."""
-    return replace_mart(spark, _models(spark, data_dir).daily_category_store, "marts", "daily_category_store")
+    """Daily mart, stored by month as its current version."""
+    mart = _models(spark, data_dir).daily_category_store
+    return store_model(spark, data_dir, "daily_category_store", mart, monthly=True)
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly panel health, written in month order (replacing it) and read back."""
-    ordered = _models(spark, data_dir).panel_summary.orderBy(F.asc_nulls_last("year_month"))
-    return replace_table(spark, ordered, "marts", "panel_summary").orderBy(F.asc_nulls_last("year_month"))
+    """Monthly panel health in month order, stored as its current version."""
+    summary = _models(spark, data_dir).panel_summary
+    return store_model(spark, data_dir, "panel_summary", summary, monthly=True).orderBy(F.asc_nulls_last("year_month"))
 
 
 def panel_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,13 +199,13 @@ def panel_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted and unweighted penetration, written as a table and read back."""
+    """Weighted and unweighted penetration, stored as a table."""
     with run_scratch(spark, "weighted_category_performance") as scratch:
         models = _shared_enriched(spark, data_dir, scratch)
         census = weighting.census_frame(spark, weighting.DEFAULT_CENSUS)
         weights = weighting.panel_weights(models.dim_user, census)
         result = weighting.weighted_category_performance(models.enriched_transactions, weights)
-        return replace_table(spark, result, "marts", "weighted_category_performance")
+        return store_model(spark, data_dir, "weighted_category_performance", result)
 
 
 def flag_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,10 +215,10 @@ def flag_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly promotion mart, written partitioned by month and read back."""
+    """Monthly promotion mart, stored by month."""
     models = _models(spark, data_dir)
     flagged = promotions.flag_promotions(models.fact_transactions, models.reference_prices)
-    return replace_mart(spark, promotions.promo_intelligence(flagged), "marts", "promo_intelligence")
+    return store_model(spark, data_dir, "promo_intelligence", promotions.promo_intelligence(flagged), monthly=True)
 
 
 def approx_brand_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,26 +231,31 @@ def approx_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_reference_prices(_models(spark, data_dir).fact_transactions)
 
 
-# ---------------------------------------------------------------- reports and exports
+# ---------------------------------------------------------------- reports and exports, from the stored marts
+
+def stored_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship mart as the last build from these inputs stored it; built first if there is none."""
+    return stored_model(spark, data_dir, "category_performance", category_performance)
+
 
 def category_report_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart rows of one parent category and month, biggest spend first."""
-    return reports.category_report_slice(category_performance(spark, data_dir))
+    return reports.category_report_slice(stored_category_performance(spark, data_dir))
 
 
 def category_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers of every (parent category, month) report."""
-    return reports.category_report_summary(category_performance(spark, data_dir))
+    return reports.category_report_summary(stored_category_performance(spark, data_dir))
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten brands by spend per report."""
-    return reports.top_brands(category_performance(spark, data_dir))
+    return reports.top_brands(stored_category_performance(spark, data_dir))
 
 
 def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten stores by spend per report."""
-    return reports.top_stores(category_performance(spark, data_dir))
+    return reports.top_stores(stored_category_performance(spark, data_dir))
 
 
 def export_category_performance(
@@ -252,7 +269,7 @@ def export_category_performance(
 ) -> DataFrame:
     """Client extract of the flagship mart as a headed CSV named ``CLIENT_category_performance_YYYYMMDD``."""
     rows = reports.filter_category_performance(
-        category_performance(spark, data_dir), categories, stores, year_months
+        stored_category_performance(spark, data_dir), categories, stores, year_months
     )
     write_csv(rows, output_path(spark, "exports", f"{client}_category_performance_{_stamp(run_date)}"))
     return rows
@@ -260,7 +277,7 @@ def export_category_performance(
 
 def export_panel_summary(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """The whole monthly panel summary as a headed CSV named ``panel_summary_YYYYMMDD``."""
-    rows = panel_summary(spark, data_dir)
+    rows = stored_model(spark, data_dir, "panel_summary", panel_summary).orderBy(F.asc_nulls_last("year_month"))
     write_csv(rows, output_path(spark, "exports", f"panel_summary_{_stamp(run_date)}"))
     return rows
 
@@ -316,8 +333,8 @@ def brand_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brand vector index, replaced whole (keyed by brand name) on every build."""
-    return replace_table(spark, _models(spark, data_dir).brand_index, "master_data", "brand_index")
+    """Brand vector index, one row per brand name; every build stores a whole new version."""
+    return store_table(spark, _models(spark, data_dir).brand_index, "master_data", "brand_index")
 
 
 def brand_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,9 +352,14 @@ def match_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).brand_matches
 
 
+def store_brand_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the worklist anew and store the matches for the jobs that resolve brands."""
+    return store_model(spark, data_dir, "brand_matches", _models(spark, data_dir).brand_matches)
+
+
 def brand_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches needing review, also written as a headed CSV."""
-    matches = replace_table(spark, _models(spark, data_dir).brand_matches, "master_data", "brand_matches")
+    matches = store_brand_matches(spark, data_dir)
     review = brand_matching.brand_review_queue(matches)
     write_csv(review.orderBy("input_brand"), output_path(spark, "master_data", "brand_review_csv"))
     counts = matches.agg(
@@ -351,7 +373,7 @@ def brand_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_matching_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly matcher run counts; weak matches are written for review."""
     models = _models(spark, data_dir)
-    models.materialize("brand_matches", output_path(spark, "master_data", "brand_matches"))
+    models.serve("brand_matches", store_brand_matches(spark, data_dir))
     return master_data.brand_matching_run(
         models,
         output_path(spark, "master_data", "brand_review_csv"),
@@ -360,9 +382,17 @@ def brand_matching_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged lines with confidently matched brands replaced by canonical ones."""
-    models = _models(spark, data_dir)
-    return brand_matching.resolve_brands(models.stg_transactions, models.brand_matches)
+    """Staged lines with confidently matched brands replaced by canonical ones, by the stored matches."""
+    matches = stored_model(spark, data_dir, "brand_matches", store_brand_matches)
+    return brand_matching.resolve_brands(_models(spark, data_dir).stg_transactions, matches)
+
+
+def brand_master_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Weekly brand curation: status of every unmatched brand; only undecided ones go to the review file.
+
+    Decisions are kept per data folder; name a ``folder`` to carry them on when the data folder changes.
+    """
+    return master_data.brand_master_run(_models(spark, data_dir), folder or folder_of(spark, data_dir, "curation", "brands"))
 
 
 def resolved_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +400,7 @@ def resolved_category_performance(spark: SparkSession, data_dir: str) -> DataFra
     with run_scratch(spark, "resolved_category_performance") as scratch:
         models = stored_resolved_models(_models(spark, data_dir), scratch)
         models.materialize("enriched_transactions", f"{scratch}/enriched_transactions")
-        return replace_mart(spark, models.category_performance, "marts", "resolved_category_performance")
+        return store_model(spark, data_dir, "resolved_category_performance", models.category_performance, monthly=True)
 
 
 def brand_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,10 +425,10 @@ def branch_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_branch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best same-chain location per receipt store and branch; the match table is replaced."""
+    """Best same-chain location per receipt store and branch; every run stores a new match table."""
     models = _models(spark, data_dir)
     matches = store_matching.match_store_branches(models.receipts, models.raw_store_locations)
-    return replace_table(spark, matches, "master_data", "branch_matches")
+    return store_table(spark, matches, "master_data", "branch_matches")
 
 
 # ---------------------------------------------------------------- categories and products
@@ -413,7 +443,7 @@ def check_brand_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand master violations, kept under the output folder; any row fails the master-data run."""
     models = _models(spark, data_dir)
     violations = curation.check_brand_master(models.brand_master, models.category_tree)
-    return replace_table(spark, violations, "checks", "check_brand_master")
+    return store_table(spark, violations, "checks", "check_brand_master")
 
 
 def confirm_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +454,7 @@ def confirm_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conflicting product categories for review, also written as a headed CSV."""
     queue = curation.category_review_queue(_models(spark, data_dir).stg_transactions)
-    stored = replace_table(spark, queue, "master_data", "category_review")
+    stored = store_table(spark, queue, "master_data", "category_review")
     write_csv(
         stored.orderBy("normalized_name", "category_rank"),
         output_path(spark, "master_data", "category_review_csv"),
@@ -432,16 +462,19 @@ def category_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def category_master_run(spark: SparkSession, data_dir: str, min_obs: int = 3) -> DataFrame:
-    """Weekly category matcher: the product lookup with newly confirmed names; conflicts go to review."""
+def category_master_run(
+    spark: SparkSession, data_dir: str, min_obs: int = 3, folder: str | None = None
+) -> DataFrame:
+    """Weekly category matcher: the product lookup with newly confirmed names; conflicts go to review.
+
+    The lookup is kept per data folder; name a ``folder`` to carry it on when the data folder changes.
+    """
+    root = folder or folder_of(spark, data_dir, "curation", "products")
     with run_scratch(spark, "category_master_run") as scratch:
         models = _models(spark, data_dir)
         models.materialize("stg_transactions", f"{scratch}/stg_transactions")
         return master_data.category_master_run(
-            models,
-            output_path(spark, "master_data", "product_categories"),
-            output_path(spark, "master_data", "category_review_csv"),
-            min_obs,
+            models, f"{root}/product_categories", f"{root}/category_review", min_obs
         )
 
 
@@ -476,14 +509,14 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values repeated in declared unique columns."""
     with run_scratch(spark, "check_unique") as scratch:
         repeated = quality.check_unique(_stored_check_models(spark, data_dir, scratch).check_inputs())
-        return replace_table(spark, repeated, "checks", "check_unique")
+        return store_table(spark, repeated, "checks", "check_unique")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of declared not-null columns."""
     with run_scratch(spark, "check_not_null") as scratch:
         missing = quality.check_not_null(_stored_check_models(spark, data_dir, scratch).check_inputs())
-        return replace_table(spark, missing, "checks", "check_not_null")
+        return store_table(spark, missing, "checks", "check_not_null")
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,7 +538,7 @@ def check_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_penetration_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart cells with penetration outside 0-100%."""
-    return quality.check_penetration_bounds(category_performance(spark, data_dir))
+    return quality.check_penetration_bounds(stored_category_performance(spark, data_dir))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,7 +553,7 @@ def line_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw lines: valid ones to the clean table, failing ones with a reason to quarantine."""
     models = _models(spark, data_dir)
     validated = quality.validate_lines(models.receipt_lines, models.receipts)
-    stored = replace_table(spark, validated, "validation", "validated_lines")
+    stored = store_table(spark, validated, "validation", "validated_lines")
     write_table(stored.where(F.col("is_valid")).drop("reason", "is_valid"), output_path(spark, "validation", "clean_lines"))
     write_table(stored.where(~F.col("is_valid")).drop("is_valid"), output_path(spark, "validation", "quarantine"))
     return stored.select("id", "receipt_id", "is_valid", "reason")
@@ -530,14 +563,12 @@ def line_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily build of all twelve tables plus data checks; rows per table."""
-    return warehouse.build_warehouse(spark, data_dir, output_path(spark, "warehouse", "daily"))
+    return warehouse.build_warehouse(spark, data_dir, output_path(spark, "warehouse"))
 
 
 def monthly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rebuild of all twelve tables from scratch plus data checks."""
-    return warehouse.build_warehouse(
-        spark, data_dir, output_path(spark, "warehouse", "monthly"), full_refresh=True
-    )
+    return warehouse.build_warehouse(spark, data_dir, output_path(spark, "warehouse"), full_refresh=True)
 
 
 def weekly_master_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -576,10 +607,13 @@ def publish_and_query(spark: SparkSession, data_dir: str, sql: str = CATEGORY_MO
                       args: dict | None = None) -> DataFrame:
     """Publish every model as a view and answer a parameterised SQL question over them.
 
-    Lines and the flagship mart are stored first, so that no question computes them again.
+    Lines and marts are read as the last build stored them, and stored first if none did,
+    so that no question computes them again.
     """
     models = _models(spark, data_dir)
-    for name in ("stg_transactions", "fact_transactions", "enriched_transactions", "category_performance"):
-        models.materialize(name, output_path(spark, "published", name))
+    for name in ("stg_transactions", "fact_transactions", "enriched_transactions", *warehouse.PARTITIONED):
+        models.serve(name, stored_model(spark, data_dir, name, lambda *_: store_model(
+            spark, data_dir, name, getattr(models, name), monthly=name in warehouse.PARTITIONED
+        )))
     publish(models)
     return spark.sql(sql, args=args or {"year_month": "2025-03"})

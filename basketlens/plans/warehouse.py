@@ -1,9 +1,9 @@
 """Warehouse builds: raw tables to dimensions, fact, intermediate tables and marts, then checks.
 
-Each table is written once and read back for everything downstream, so a
-build computes every model exactly once and later stages start from stored
-Parquet rather than from the whole lineage. Marts are written partitioned
-by month.
+Each table is stored once, as a new version, and read back for everything
+downstream, so a build computes every model exactly once and later stages start
+from stored Parquet rather than from the whole lineage. Readers of the versions
+before are not disturbed. Marts are partitioned by month.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import quality
 from basketlens.plans.models import DEFAULT_AS_OF, PanelModels
-from basketlens.session import output_path
-from basketlens.sources.sinks import read_partitioned, read_written, write_partitioned, write_table
+from basketlens.schemas import RAW_TABLES
+from basketlens.sources import versions
+from basketlens.sources.sinks import read_written, write_table
 from basketlens.sources.tables import read_table
 
 LOOKUP_TABLES = ("store_chains", "category_tree", "holidays", "brand_master", "product_categories")
@@ -42,15 +43,6 @@ BUILD_LAYERS = (
 )
 
 
-def _store(spark: SparkSession, df: DataFrame, path: str, name: str) -> DataFrame:
-    """Write one model and return its stored copy."""
-    if name in PARTITIONED:
-        write_partitioned(df, path)
-        return read_partitioned(spark, path, df.schema)
-    write_table(df, path)
-    return read_written(spark, path, df.schema)
-
-
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -67,27 +59,30 @@ def build_warehouse(
 
     Lookup tables are loaded first (copied into the warehouse). Check
     failures are written next to the tables and recorded in the run status;
-    they never change the returned counts. A full refresh rewrites every table
-    and lookup whole, so nothing of an earlier build survives.
+    they never change the returned counts. Every build computes every table from
+    the raw ones, so nothing of an earlier build enters it; a full refresh is marked
+    as such in the run status.
     """
     root = warehouse_dir.rstrip("/")
-    lookups = {}
-    for name in LOOKUP_TABLES:
-        path = f"{root}/lookups/{name}"
-        write_table(read_table(spark, data_dir, name), path)
-        lookups[name] = read_written(spark, path)
+    inputs = versions.inputs_of(spark, data_dir, RAW_TABLES)
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        month = "year_month" if name in PARTITIONED else None
+        return versions.publish(df, f"{root}/{name}", inputs, month)
+
+    lookups = {name: store(f"lookups/{name}", read_table(spark, data_dir, name)) for name in LOOKUP_TABLES}
     models = PanelModels(spark, data_dir, as_of, overrides=dict(lookups))
     # Staged lines feed three dimensions, the fact and two checks: stage them once.
-    models.materialize("stg_transactions", f"{root}/staging/stg_transactions")
+    models.serve("stg_transactions", store("stg_transactions", models.stg_transactions))
     stored: dict[str, DataFrame] = {}
     for layer in BUILD_LAYERS:
         if layer == ("enriched_transactions",):
             # Five tables read the enriched lines: write them once for all of them.
-            models.materialize("enriched_transactions", f"{root}/staging/enriched_transactions")
+            models.serve("enriched_transactions", store("enriched_transactions", models.enriched_transactions))
             continue
         plans = {name: getattr(models, name) for name in layer}
         with ThreadPoolExecutor(max_workers=max_parallel) as pool:
-            done = dict(zip(layer, pool.map(lambda n: _store(spark, plans[n], f"{root}/{n}", n), layer), strict=True))
+            done = dict(zip(layer, pool.map(lambda n: store(n, plans[n]), layer), strict=True))
         for name, df in done.items():
             stored[name] = df
             models._overrides[name] = df
@@ -125,7 +120,3 @@ def data_quality_report(models: PanelModels, checks_dir: str, as_of: dt.date = D
     return spark.createDataFrame(rows, "check_name string, failures bigint").withColumn(
         "passed", F.col("failures") == 0
     )
-
-
-def default_warehouse_dir(spark: SparkSession, kind: str) -> str:
-    return output_path(spark, "warehouse", kind)

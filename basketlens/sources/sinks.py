@@ -9,7 +9,7 @@ and '' stay distinct when read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CSV_NULL = "\\N"
@@ -39,6 +39,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def write_csv_per_value(df: DataFrame, path: str, column: str, order: list[Column]) -> None:
+    """Write one headed CSV file for each value of ``column``, in a folder named by the value, its rows in ``order``."""
+    rows = df.repartition(column).sortWithinPartitions(column, *order)
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(column).csv(path)
+
+
+def folder_name(spark: SparkSession, column: str, value: str | None) -> str:
+    """The folder of a partition, with special characters escaped as Spark does."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
 

@@ -1,13 +1,15 @@
 """Shopper-insight, category-matcher and purge jobs match their reference SQL and keep their promises."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import curation
+from basketlens.operators import curation, reference_sql
 from basketlens.operators import shopper_insights_sql as sql
-from basketlens.plans import insights, queries
+from basketlens.plans import delivery, insights, queries
 from basketlens.plans.models import PanelModels
-from basketlens.session import output_path
+from basketlens.plans.stored import folder_of
 from basketlens.sources.purge import without_deleted_accounts
 from tests.helpers import assert_same_rows, data_dir, duck_for, rows_of
 
@@ -20,6 +22,8 @@ JOBS = {
     insights.store_price_comparison: sql.STORE_PRICE_COMPARISON_SQL,
     queries.category_master_run: sql.CATEGORY_MASTER_RUN_SQL,
     queries.deleted_account_purge: sql.DELETED_ACCOUNT_PURGE_SQL,
+    queries.brand_master_run: reference_sql.BRAND_MASTER_RUN_SQL,
+    delivery.monthly_client_delivery: reference_sql.MONTHLY_CLIENT_DELIVERY_SQL,
 }
 
 
@@ -51,7 +55,20 @@ def test_purge_leaves_no_row_of_a_deleted_account(spark):
     )
 
 
-def test_purge_replaces_the_stored_tables(spark):
-    report = {r["table_name"]: r["rows_kept"] for r in queries.deleted_account_purge(spark, data_dir("odd")).collect()}
-    for name, rows in report.items():
-        assert spark.read.parquet(output_path(spark, "raw", name)).count() == rows
+def test_purge_is_final(spark, tmp_path):
+    source = data_dir("odd")
+    for name in ("receipt_lines", "receipts", "user_profiles"):
+        shutil.copy(f"{source}/{name}.parquet", tmp_path)
+    users = spark.read.parquet(f"{source}/app_users.parquet")
+    # One account in five is taken out, as if deleted.
+    users.where(F.pmod(F.xxhash64("id"), F.lit(5)) != 0).write.parquet(f"{tmp_path}/app_users.parquet")
+    queries.daily_extract_load(spark, str(tmp_path))
+    first = {r.table_name: r for r in queries.deleted_account_purge(spark, str(tmp_path)).collect()}
+    again = {r.table_name: r for r in queries.deleted_account_purge(spark, str(tmp_path)).collect()}
+    assert all(r.rows_removed > 0 for r in first.values())
+    assert {n: (r.rows_kept, r.rows_removed) for n, r in again.items()} == {n: (r.rows_kept, 0) for n, r in first.items()}
+    left = spark.read.parquet(f"{tmp_path}/app_users.parquet").select(F.col("id").alias("user_id"))
+    for area in ("raw", "landed"):
+        for name in ("receipts", "receipt_lines"):
+            stored = spark.read.parquet(folder_of(spark, str(tmp_path), area, name))
+            assert not stored.isEmpty() and stored.join(left, "user_id", "left_anti").isEmpty()
