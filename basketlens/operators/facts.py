@@ -16,8 +16,25 @@ def fact_transactions(staged_lines: DataFrame, users: DataFrame) -> DataFrame:
     handling rather than landing in one task.
     """
     keys = users.select("user_id", "user_key", "panel_weight")
-    joined = staged_lines.join(keys, "user_id", "inner")
-    return joined.select(
+    return _fact_columns(staged_lines.join(keys, "user_id", "inner"))
+
+
+def fact_by_receipt(staged_lines: DataFrame, users: DataFrame) -> DataFrame:
+    """The same fact for lines that are laid out by receipt: none of them is moved.
+
+    Only the distinct pairs of receipt and user, a small part of the lines, go to the
+    users and come back with their keys. No task holds all lines of a user.
+    """
+    pairs = staged_lines.select("receipt_id", "user_id").distinct()
+    keyed = pairs.join(users.select("user_id", "user_key", "panel_weight"), "user_id")
+    by_receipt = keyed.groupBy("receipt_id").agg(F.collect_list(F.struct("user_id", "user_key", "panel_weight")).alias("users"))
+    own = F.filter("users", lambda u: u["user_id"] == F.col("user_id"))
+    joined = staged_lines.join(by_receipt, "receipt_id").withColumn("user", F.explode(own))
+    return _fact_columns(joined.select(*staged_lines.columns, "user.user_key", "user.panel_weight"))
+
+
+def _fact_columns(lines: DataFrame) -> DataFrame:
+    return lines.select(
         "transaction_id",
         F.col("transaction_date").alias("date_key"),
         "store_name",

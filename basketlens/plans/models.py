@@ -46,7 +46,8 @@ class PanelModels:
     """Lazily built models over the raw tables found in ``data_dir``.
 
     ``overrides`` replaces a raw table or a model by name with a caller's
-    DataFrame (for example a streamed or already-written table).
+    DataFrame (for example a streamed or already-written table). With
+    ``lines_by_receipt`` the fact is planned for lines bucketed by receipt.
     """
 
     def __init__(
@@ -55,10 +56,12 @@ class PanelModels:
         data_dir: str | None = None,
         as_of: dt.date = DEFAULT_AS_OF,
         overrides: dict[str, DataFrame] | None = None,
+        lines_by_receipt: bool = False,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
+        self.lines_by_receipt = lines_by_receipt
         self._overrides = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
@@ -216,9 +219,8 @@ class PanelModels:
     # fact and enriched view
     @cached_property
     def fact_transactions(self) -> DataFrame:
-        return self._model(
-            "fact_transactions", lambda: facts.fact_transactions(self.stg_transactions, self.dim_user)
-        )
+        build = facts.fact_by_receipt if self.lines_by_receipt else facts.fact_transactions
+        return self._model("fact_transactions", lambda: build(self.stg_transactions, self.dim_user))
 
     @cached_property
     def enriched_transactions(self) -> DataFrame:

@@ -33,6 +33,7 @@ from basketlens.plans.models import PanelModels, stored_resolved_models
 from basketlens.plans.stored import folder_of, store_model, store_table, stored_model
 from basketlens.session import output_path, run_scratch
 from basketlens.sources import extract, purge, versions
+from basketlens.sources.bucketed import tables_by_receipt
 from basketlens.sources.sinks import write_csv, write_table
 from basketlens.sources.tables import read_table
 
@@ -567,8 +568,15 @@ def daily_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly rebuild of all twelve tables from scratch plus data checks."""
-    return warehouse.build_warehouse(spark, data_dir, output_path(spark, "warehouse"), full_refresh=True)
+    """Monthly rebuild of all twelve tables from scratch plus data checks.
+
+    It reads whole raw tables, so it first lays lines and receipts out by receipt; no
+    later step then moves the lines.
+    """
+    with tables_by_receipt(spark, data_dir) as by_receipt:
+        return warehouse.build_warehouse(
+            spark, data_dir, output_path(spark, "warehouse"), full_refresh=True, by_receipt=by_receipt
+        )
 
 
 def weekly_master_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

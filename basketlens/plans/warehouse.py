@@ -50,6 +50,7 @@ def build_warehouse(
     as_of: dt.date = DEFAULT_AS_OF,
     full_refresh: bool = False,
     max_parallel: int = 4,
+    by_receipt: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Build every model into ``warehouse_dir`` and run the data checks; rows per built table.
 
@@ -61,7 +62,8 @@ def build_warehouse(
     failures are written next to the tables and recorded in the run status;
     they never change the returned counts. Every build computes every table from
     the raw ones, so nothing of an earlier build enters it; a full refresh is marked
-    as such in the run status.
+    as such in the run status. ``by_receipt`` gives lines and receipts bucketed by
+    receipt; staged lines are then read from them rather than stored apart.
     """
     root = warehouse_dir.rstrip("/")
     inputs = versions.inputs_of(spark, data_dir, RAW_TABLES)
@@ -71,9 +73,12 @@ def build_warehouse(
         return versions.publish(df, f"{root}/{name}", inputs, month)
 
     lookups = {name: store(f"lookups/{name}", read_table(spark, data_dir, name)) for name in LOOKUP_TABLES}
-    models = PanelModels(spark, data_dir, as_of, overrides=dict(lookups))
-    # Staged lines feed three dimensions, the fact and two checks: stage them once.
-    models.serve("stg_transactions", store("stg_transactions", models.stg_transactions))
+    models = PanelModels(
+        spark, data_dir, as_of, overrides=lookups | (by_receipt or {}), lines_by_receipt=by_receipt is not None
+    )
+    if by_receipt is None:
+        # Staged lines feed three dimensions, the fact and two checks: stage them once.
+        models.serve("stg_transactions", store("stg_transactions", models.stg_transactions))
     stored: dict[str, DataFrame] = {}
     for layer in BUILD_LAYERS:
         if layer == ("enriched_transactions",):
