@@ -19,14 +19,3 @@ def is_filled(c: Column | str) -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` removes only spaces)."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
-
-
-def or_empty(c: Column | str) -> Column:
-    """NULL becomes ''."""
-    return F.coalesce(_col(c), F.lit(""))
-
-
-def is_blank(c: Column | str) -> Column:
-    """True for NULL and for text that is empty once white space is stripped."""
-    c = _col(c)
-    return c.isNull() | (strip_ws(c) == F.lit(""))

@@ -146,7 +146,7 @@ def brand_variant_clusters(
     The cluster key is the smallest curated name in the family, else its smallest text.
     """
     texts = query_vectors(line_brands, brand_vectors).select(F.col("brand_name").alias("id"), "vec")
-    links = similar_pairs(texts, texts, threshold).select("src", "dst")
+    links = similar_pairs(texts, threshold).select("src", "dst")
     components = connected_components(texts.select("id"), links)
     curated = brand_master.select(F.col("master_brand").alias("id")).distinct().withColumn("curated", F.lit(True))
     members = components.join(curated, "id", "left")

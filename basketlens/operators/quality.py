@@ -122,16 +122,6 @@ def check_penetration_bounds(mart: DataFrame) -> DataFrame:
     )
 
 
-CHECK_NAMES = (
-    "check_unique",
-    "check_not_null",
-    "check_relationship",
-    "check_orphan_categories",
-    "check_future_dates",
-    "check_penetration_bounds",
-)
-
-
 def run_checks(models, as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Every check's violating rows, by check name."""
     return {
@@ -146,9 +136,6 @@ def run_checks(models, as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     }
 
 
-QUARANTINE_RULES = ("missing_key", "unknown_receipt", "missing_price", "missing_date", "duplicate")
-
-
 def validate_lines(receipt_lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """Every raw line with the first rule it fails (NULL when valid).
 

@@ -129,6 +129,22 @@ WHERE status = 'auto' AND granular_category IN (SELECT granular_category FROM ca
   AND normalized_name NOT IN (SELECT normalized_name FROM product_categories)
 """
 
+CATEGORY_REACH_SQL = f"""
+WITH {model_ctes('enriched_transactions')},
+bought AS (
+  SELECT DISTINCT parent_category, user_key, year_month,
+         CAST(year_month[:4] AS INTEGER) * 12 + CAST(year_month[6:] AS INTEGER) AS month
+  FROM enriched_transactions WHERE year_month IS NOT NULL AND parent_category IS NOT NULL
+), months AS (SELECT DISTINCT parent_category, year_month, month FROM bought)
+SELECT m.year_month, m.parent_category,
+       count(DISTINCT b.user_key) FILTER (b.month = m.month) AS buyers_1m,
+       count(DISTINCT b.user_key) FILTER (b.month > m.month - 3) AS buyers_3m,
+       count(DISTINCT b.user_key) AS buyers_12m
+FROM months m JOIN bought b
+  ON b.parent_category = m.parent_category AND b.month > m.month - 12 AND b.month <= m.month
+GROUP BY ALL
+"""
+
 DELETED_ACCOUNT_PURGE_SQL = """
 WITH gone AS (SELECT id FROM receipts WHERE user_id NOT IN (SELECT id FROM app_users)),
 verdicts AS (

@@ -89,24 +89,23 @@ def top_k_similar(left: DataFrame, right: DataFrame, k: int, tile_rows: int = DE
     return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def similar_pairs(
-    vectors: DataFrame, others: DataFrame, threshold: float, tile_rows: int = DEFAULT_TILE_ROWS
-) -> DataFrame:
-    """Pairs ``(src, dst)`` with ``src < dst`` and cosine >= ``threshold``.
+def similar_pairs(vectors: DataFrame, threshold: float, tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
+    """Pairs ``(src, dst)`` of ``vectors(id, vec)`` with ``src < dst`` and cosine >= ``threshold``.
 
-    ``vectors`` and ``others`` hold ``(id, vec)``; pass the same rows twice
-    (as separately built DataFrames) for a self-join.
+    Each pair of tiles is multiplied once.
     """
-    lt, rt = _blocks(vectors, others, tile_rows)
+    lt, rt = (side.where("lt <= rt") for side in _blocks(vectors, vectors, tile_rows))
 
     def linked(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
             return _empty("src", "dst")
         sims = unit_rows(lp["vec"]) @ unit_rows(rp["vec"]).T
         li, ri = np.nonzero(sims >= threshold)
-        src, dst = lp["id"].to_numpy()[li], rp["id"].to_numpy()[ri]
-        keep = src < dst
-        return pd.DataFrame({"src": src[keep], "dst": dst[keep], "similarity": sims[li, ri][keep]})
+        a, b = lp["id"].to_numpy()[li], rp["id"].to_numpy()[ri]
+        # Within one tile a pair is found from both sides.
+        keep = a < b if lp["lt"].iloc[0] == lp["rt"].iloc[0] else a != b
+        a, b = a[keep], b[keep]
+        return pd.DataFrame({"src": np.where(a < b, a, b), "dst": np.where(a < b, b, a), "similarity": sims[li, ri][keep]})
 
     return lt.groupBy("lt", "rt").cogroup(rt.groupBy("lt", "rt")).applyInPandas(
         linked, "src string, dst string, similarity double"

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import shopper_insights
+from basketlens.operators import reach, shopper_insights
 from basketlens.plans.models import DEFAULT_AS_OF, PanelModels, stored_resolved_models
 from basketlens.plans.stored import store_table
 from basketlens.session import run_scratch
@@ -28,6 +28,11 @@ def late_data_restatement(
     return shopper_insights.late_data_restatement(PanelModels(spark, data_dir).fact_transactions, delivered_at)
 
 
+def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buyers of each category per month, per quarter and per year up to each month."""
+    return reach.category_reach(PanelModels(spark, data_dir).enriched_transactions)
+
+
 def panel_retention(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Monthly cohorts of new panelists and how many still scan receipts."""
     fact = PanelModels(spark, data_dir, as_of).fact_transactions

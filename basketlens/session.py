@@ -56,12 +56,17 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and files.
 
     ``spark.basketlens.output.dir`` when set, otherwise a ``basketlens`` folder in
-    the session's warehouse directory, which on a cluster is shared storage.
+    the session's warehouse directory. On a cluster one of the two has to name
+    shared storage: the default warehouse lies where only the driver can see it.
     """
     explicit = spark.conf.get(OUTPUT_DIR_KEY, None)
     if explicit:
         return explicit.rstrip("/")
-    return _join(spark.conf.get("spark.sql.warehouse.dir"), "basketlens")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    own = os.path.join(os.getcwd(), "spark-warehouse")
+    if not spark.sparkContext.master.startswith("local") and warehouse.removeprefix("file:").rstrip("/") == own:
+        raise RuntimeError(f"set {OUTPUT_DIR_KEY} or spark.sql.warehouse.dir to a folder that the whole cluster shares")
+    return _join(warehouse, "basketlens")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -89,15 +94,6 @@ def new_run_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts, "run-" + uuid.uuid4().hex[:12])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local files can be opened directly."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
-
-
 @contextmanager
 def run_scratch(spark: SparkSession, *parts: str) -> Iterator[str]:
     """A fresh folder for one job's intermediate tables, removed when the job is done.

@@ -22,10 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in (names or list(RAW_TABLES))}
-
-
 def read_seed(spark: SparkSession, path: str, schema) -> DataFrame:
     """A hand-kept lookup kept as a headed UTF-8 CSV file, read with its declared schema.
 

@@ -16,6 +16,7 @@ from tests.helpers import assert_same_rows, data_dir, duck_for, rows_of
 JOBS = {
     insights.basket_affinity: sql.BASKET_AFFINITY_SQL,
     insights.brand_switching: sql.BRAND_SWITCHING_SQL,
+    insights.category_reach: sql.CATEGORY_REACH_SQL,
     insights.late_data_restatement: sql.LATE_DATA_RESTATEMENT_SQL,
     insights.owner_market_share: sql.OWNER_MARKET_SHARE_SQL,
     insights.panel_retention: sql.PANEL_RETENTION_SQL,
