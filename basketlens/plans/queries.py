@@ -498,10 +498,15 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
-def _stored_check_models(spark: SparkSession, data_dir: str, scratch: str) -> PanelModels:
-    """Models whose line-grain tables are written once for the many checks that read them."""
+LINE_TABLES = ("stg_transactions", "fact_transactions", "enriched_transactions")
+
+
+def _stored_check_models(
+    spark: SparkSession, data_dir: str, scratch: str, names: tuple[str, ...] = LINE_TABLES
+) -> PanelModels:
+    """Models whose line-grain tables ``names`` are written once for the many checks that read them."""
     models = _models(spark, data_dir)
-    for name in ("stg_transactions", "fact_transactions", "enriched_transactions"):
+    for name in names:
         models.materialize(name, f"{scratch}/{name}")
     return models
 
@@ -509,7 +514,9 @@ def _stored_check_models(spark: SparkSession, data_dir: str, scratch: str) -> Pa
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values repeated in declared unique columns."""
     with run_scratch(spark, "check_unique") as scratch:
-        repeated = quality.check_unique(_stored_check_models(spark, data_dir, scratch).check_inputs())
+        # Of the fact and the enriched lines only a few columns are checked, each once.
+        models = _stored_check_models(spark, data_dir, scratch, ("stg_transactions",))
+        repeated = quality.check_unique(models.check_inputs())
         return store_table(spark, repeated, "checks", "check_unique")
 
 
