@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Labelled documents of each class that the fit reads at most, the longest text among them, and their characters together.
-FIT_DOCUMENTS = 4_000
+FIT_DOCUMENTS = 3_000
 FIT_CHARS = 200_000
 FIT_CHARS_TOGETHER = 20_000_000
 FEATURES = 1 << 18
