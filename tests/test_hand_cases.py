@@ -110,10 +110,11 @@ def test_export_writes_named_ordered_csv_that_round_trips(spark):
 
 def test_warehouse_rerun_is_identical(spark):
     from basketlens.plans.warehouse import build_warehouse
+    from basketlens.sources import versions
 
     target = tempfile.mkdtemp(prefix="run-")
     first = {r.table_name: r.row_count for r in build_warehouse(spark, data_dir("odd"), target).collect()}
     second = {r.table_name: r.row_count for r in build_warehouse(spark, data_dir("odd"), target, full_refresh=True).collect()}
     assert first == second and len(first) == 12
-    mart = spark.read.parquet(os.path.join(target, "category_performance"))
+    mart = versions.current(spark, os.path.join(target, "category_performance"))
     assert mart.count() == first["category_performance"]
