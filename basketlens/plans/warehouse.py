@@ -20,7 +20,6 @@ from basketlens.operators import quality
 from basketlens.plans.models import DEFAULT_AS_OF, PanelModels
 from basketlens.schemas import RAW_TABLES
 from basketlens.sources import versions
-from basketlens.sources.sinks import read_written, write_table
 from basketlens.sources.tables import read_table
 
 LOOKUP_TABLES = ("store_chains", "category_tree", "holidays", "brand_master", "product_categories")
@@ -117,8 +116,7 @@ def data_quality_report(models: PanelModels, checks_dir: str, as_of: dt.date = D
 
     def run(name: str) -> tuple[str, int]:
         path = f"{checks_dir.rstrip('/')}/{name}"
-        write_table(checks[name], path)
-        return name, read_written(spark, path, checks[name].schema).count()
+        return name, versions.publish(checks[name], path).count()
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         rows = list(pool.map(run, list(checks)))

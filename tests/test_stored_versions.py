@@ -37,6 +37,12 @@ def test_reports_keep_their_rows_while_the_mart_is_rebuilt(spark):
     assert summary.count() > 0
 
 
+def test_check_results_survive_the_quality_report(spark):
+    repeated = queries.check_unique(spark, data_dir("odd"))
+    assert queries.data_quality_report(spark, data_dir("odd")).count() == 6
+    assert repeated.count() > 0
+
+
 def test_reports_read_the_stored_mart(spark, monkeypatch):
     queries.category_performance(spark, data_dir("odd"))
     monkeypatch.setattr(PanelModels, "category_performance", property(lambda _: pytest.fail("the mart was built again")))
