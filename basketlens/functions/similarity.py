@@ -10,6 +10,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +58,18 @@ def _text_ratio_at_least(a: pd.Series, b: pd.Series, threshold: pd.Series) -> pd
 text_ratio_at_least_udf = _text_ratio_at_least.asNondeterministic()
 
 
+def character_tags(text: Column | str) -> Column:
+    """One number for each character of a text, told apart by how often it occurred before.
+
+    Two texts have as many tags in common as characters, repeats included.
+    """
+    characters = F.sort_array(F.split(text, ""))
+    return F.transform(
+        characters,
+        lambda c, i: F.ascii(c).cast("bigint") * F.lit(1 << 32) + i + F.lit(1) - F.array_position(characters, c),
+    )
+
+
 def unit_rows(vectors) -> np.ndarray:
     """Stack vectors into a float64 matrix with rows scaled to unit length (zero rows stay zero)."""
     m = np.asarray([np.asarray(v, dtype=np.float64) for v in vectors], dtype=np.float64)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.panel import register_sql_functions
 from basketlens.operators import (
     approximate,
     brand_matching,
@@ -623,7 +624,7 @@ def publish_and_query(spark: SparkSession, data_dir: str, sql: str = CATEGORY_MO
     """Publish every model as a view and answer a parameterised SQL question over them.
 
     Lines and marts are read as the last build stored them, and stored first if none did,
-    so that no question computes them again.
+    so that no question computes them again. Questions can call ``penetration`` and ``share``.
     """
     models = _models(spark, data_dir)
     for name in ("stg_transactions", "fact_transactions", "enriched_transactions", *warehouse.PARTITIONED):
@@ -631,4 +632,5 @@ def publish_and_query(spark: SparkSession, data_dir: str, sql: str = CATEGORY_MO
             spark, data_dir, name, getattr(models, name), monthly=name in warehouse.PARTITIONED
         )))
     publish(models)
+    register_sql_functions(spark)
     return spark.sql(sql, args=args or {"year_month": "2025-03"})

@@ -148,6 +148,18 @@ def test_approx_top_k_recall_against_exact(spark):
                 assert abs(exact_sims[(q, b)] - s) < 1e-9
 
 
+def test_few_pairs_of_texts_are_scored_and_no_match_is_lost(spark):
+    # Made-up branch texts.
+    ours = ["brussel", "antwerpen", "aalst", "", "\U0001f600\U0001f600 gent", "sint-niklaas grote markt 1", "a" * 3000]
+    theirs = ["bruxelles", "antwerp", "alost", "gent \U0001f600", "grote markt sint-niklaas", "a" * 2500 + "b", "leuven"]
+    a = spark.createDataFrame([("X", t) for t in ours], "chain_key string, a string")
+    b = spark.createDataFrame([("X", t) for t in theirs], "chain_key string, b string")
+    pairs = {(r.a, r.b) for r in store_matching.comparable_texts(a, b, 0.75).collect()}
+    good = {(x, y) for x in ours for y in theirs if text_ratio(x, y) >= 0.75}
+    assert good and good <= pairs
+    assert len(pairs) < len(ours) * len(theirs) / 4
+
+
 def test_branch_enrichment_matches_brute_force(spark):
     from basketlens.plans.models import PanelModels
     from tests.helpers import data_dir

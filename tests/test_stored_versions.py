@@ -102,3 +102,21 @@ def test_reviewed_brands_are_decided_in_the_next_run(spark, tmp_path):
         assert all(result[b] == ("alias", brand) for b, brand in matched.items())
     left = spark.read.option("header", "true").csv(str(folder / "brand_review"))
     assert {r.brand_name for r in left.select("brand_name").collect()} == {b for b, (s, _) in second.items() if s == "review"}
+
+
+def test_questions_can_call_penetration_and_share(spark):
+    rows = queries.publish_and_query(
+        spark,
+        data_dir("odd"),
+        """
+        SELECT penetration_pct, penetration(unique_buyers, panel_size) AS penetration, discount_pct, category_share_pct,
+               share(total_spend, (SELECT sum(item_price) FROM enriched_transactions e
+                                   WHERE e.year_month = m.year_month AND e.granular_category = m.granular_category)) AS share
+        FROM category_performance m
+        """,
+        {"unused": 1},
+    ).collect()
+    assert len(rows) > 10
+    assert all(r.penetration_pct == r.penetration and r.category_share_pct == r.share for r in rows)
+    odd = spark.sql("SELECT share(1, 0), share(NULL, 2), share(-1, 8), share(1, -32000), share(0, -3)").first()
+    assert tuple(odd) == (None, None, -12.5, -0.0, 0.0)
