@@ -158,3 +158,20 @@ verdicts AS (
 SELECT table_name, count(*) FILTER (NOT removed) AS rows_kept, count(*) FILTER (removed) AS rows_removed
 FROM verdicts GROUP BY table_name
 """
+
+REFERENCE_PRICE_HISTORY_SQL = f"""
+WITH {FACT},
+priced AS (SELECT * FROM fact_transactions WHERE brand_name <> '' AND unit_price > 0 AND date_key IS NOT NULL),
+dates AS (
+  SELECT unnest(generate_series(date_trunc('month', min(date_key)), date_trunc('month', max(date_key)) + INTERVAL 1 MONTH,
+                                INTERVAL 1 MONTH))::DATE AS as_of
+  FROM priced
+)
+SELECT as_of, brand_name, store_name, granular_category, median(unit_price) AS median_unit_price,
+       avg(unit_price) AS avg_unit_price, stddev_samp(unit_price) AS stddev_unit_price,
+       min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price, count(*) AS observation_count,
+       median(price_per_unit_measure) AS median_price_per_unit_measure,
+       avg(price_per_unit_measure) AS avg_price_per_unit_measure
+FROM priced JOIN dates ON date_key < as_of AND date_key >= as_of - INTERVAL 90 DAY
+GROUP BY ALL HAVING count(*) >= 3
+"""

@@ -5,7 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import curation, reference_sql
+from basketlens.operators import curation, panel_trends_sql, reference_sql
 from basketlens.operators import shopper_insights_sql as sql
 from basketlens.plans import delivery, insights, queries
 from basketlens.plans.models import PanelModels
@@ -20,6 +20,11 @@ JOBS = {
     insights.late_data_restatement: sql.LATE_DATA_RESTATEMENT_SQL,
     insights.owner_market_share: sql.OWNER_MARKET_SHARE_SQL,
     insights.panel_retention: sql.PANEL_RETENTION_SQL,
+    insights.repeated_receipt_scans: panel_trends_sql.REPEATED_RECEIPT_SCANS_SQL,
+    insights.brand_growth_drivers: panel_trends_sql.BRAND_GROWTH_DRIVERS_SQL,
+    insights.share_change_significance: panel_trends_sql.SHARE_CHANGE_SIGNIFICANCE_SQL,
+    insights.grocery_price_index: panel_trends_sql.GROCERY_PRICE_INDEX_SQL,
+    insights.reference_price_history: sql.REFERENCE_PRICE_HISTORY_SQL,
     insights.store_price_comparison: sql.STORE_PRICE_COMPARISON_SQL,
     queries.category_master_run: sql.CATEGORY_MASTER_RUN_SQL,
     queries.deleted_account_purge: sql.DELETED_ACCOUNT_PURGE_SQL,
@@ -35,6 +40,12 @@ def test_job_matches_reference_sql(spark, job, folder):
     assert_same_rows(job(spark, path), duck_for(path).execute(JOBS[job]).fetchdf())
 
 
+def test_new_reference_prices_come_from_stored_counts(spark):
+    insights.reference_price_history(spark, data_dir("odd"))
+    history = insights.reference_price_history(spark, data_dir("odd"))
+    assert history.inputFiles() and all("daily_price_counts" in f for f in history.inputFiles())
+
+
 def test_second_category_run_changes_nothing(spark):
     refreshed = queries.category_master_run(spark, data_dir("odd"))
     models = PanelModels(spark, data_dir("odd"))
