@@ -11,10 +11,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.numeric import exact_sum, from_micro, micro, round_micro
+from basketlens.functions.numeric import exact_sum, from_micro, micro, round_micro, unrounded_ratio
 from basketlens.functions.text import is_filled
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
+DEFAULT_LAUNCHED_FROM = dt.date(2025, 1, 1)
 
 
 def repeated_receipt_scans(receipts: DataFrame) -> DataFrame:
@@ -221,3 +222,103 @@ def grocery_price_index(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF, months:
     return rows.join(
         linked, F.col("parent_category").eqNullSafe(F.col("category")) & (F.col("month") == F.col("to_month")), "left"
     ).select("parent_category", F.date_format("month", "yyyy-MM").alias("year_month"), "product_count", "price_index")
+
+
+def launch_trial_repeat(
+    fact: DataFrame, launched_from: dt.date = DEFAULT_LAUNCHED_FROM, as_of: dt.date = DEFAULT_AS_OF, days: int = 28
+) -> DataFrame:
+    """Buyers who have tried each new brand, and who came back, by the end of each period since its launch.
+
+    Buyers are counted by the dates on which they start to count, so launches are
+    joined with pairs of dates, of which a calendar has few, and never with buyers.
+    """
+    # A struct, so that a missing category equals itself when joined.
+    category = F.struct("granular_category").alias("category")
+    lines = fact.where(F.col("date_key") < F.lit(as_of)).select(category, "brand_name", "user_key", "date_key")
+
+    def period(date: str) -> Column:
+        return F.floor(F.datediff(date, "launch_date") / days).cast("int")
+
+    own_dates = F.sort_array(F.collect_set("date_key"))
+    bought = (
+        lines.where(is_filled("brand_name"))
+        .groupBy("brand_name", "category", "user_key")
+        .agg(own_dates.alias("dates"))
+        .groupBy("brand_name", "category", F.get("dates", F.lit(0)).alias("first"), F.get("dates", F.lit(1)).alias("second"))
+        .agg(F.count(F.lit(1)).alias("buyers"))
+        .withColumn("launch_date", F.min("first").over(Window.partitionBy("brand_name", "category")))
+        .where(F.col("launch_date") >= F.lit(launched_from))
+    )
+    launch = ["brand_name", "category", "launch_date"]
+    trials = bought.groupBy(*launch, period("first").alias("period")).agg(F.sum("buyers").alias("tried"))
+    repeats = bought.where(F.col("second").isNotNull()).groupBy(*launch, period("second").alias("period")).agg(
+        F.sum("buyers").alias("returned")
+    )
+    # Someone starts to count for a launch on the first date from it on: the date before was earlier than the launch.
+    visits = lines.select("category", "user_key", "date_key").distinct()
+    before = F.lag("date_key").over(Window.partitionBy("category", "user_key").orderBy("date_key"))
+    steps = visits.withColumn("before", before).groupBy("category", "before", "date_key").agg(F.count(F.lit(1)).alias("buyers"))
+    launches = bought.select(*launch).distinct()
+    reached = (
+        launches.select("category", "launch_date").distinct()
+        .join(steps, "category")
+        .where((F.col("date_key") >= F.col("launch_date")) & (F.col("before").isNull() | (F.col("before") < F.col("launch_date"))))
+        .groupBy("category", "launch_date", period("date_key").alias("period"))
+        .agg(F.sum("buyers").alias("reached"))
+    )
+    last = F.floor((F.datediff(F.lit(as_of), "launch_date") - 1) / days).cast("int")
+    periods = launches.withColumn("period", F.explode(F.sequence(F.lit(0), last)))
+    so_far = Window.partitionBy(*launch).orderBy("period")
+
+    def until_then(column: str) -> Column:
+        return F.coalesce(F.sum(column).over(so_far), F.lit(0))
+
+    counted = (
+        periods.join(trials, [*launch, "period"], "left")
+        .join(repeats, [*launch, "period"], "left")
+        .join(reached, ["category", "launch_date", "period"], "left")
+        .select(
+            "brand_name", "category.granular_category", "launch_date", "period",
+            until_then("tried").alias("trial_buyers"),
+            until_then("returned").alias("repeat_buyers"),
+            until_then("reached").alias("category_buyers"),
+        )
+    )
+    return counted.withColumn("trial_pct", unrounded_ratio("trial_buyers", "category_buyers", 100.0)).withColumn(
+        "repeat_pct", unrounded_ratio("repeat_buyers", "trial_buyers", 100.0)
+    )
+
+
+def disclosure_safe_extract(fact: DataFrame, min_buyers: int = 5) -> DataFrame:
+    """Monthly brand figures per category and store, each of at least ``min_buyers`` buyers.
+
+    Smaller brands are shown as one row without a name. If they are still too few
+    together, the smallest of the other brands joins them; without one, nothing is shown.
+    """
+    # A struct, so that missing keys equal themselves when joined.
+    group = F.struct(F.date_format("date_key", "yyyy-MM").alias("year_month"), "parent_category", "store_name").alias("group")
+    buyers = (
+        fact.where(F.col("date_key").isNotNull() & is_filled("brand_name"))
+        .groupBy(group, "brand_name", "user_key")
+        .agg(F.coalesce(exact_sum("item_price"), F.lit(0)).alias("spend"), F.sum("quantity").alias("units"))
+    )
+    brands = buyers.groupBy("group", "brand_name").agg(F.count(F.lit(1)).alias("brand_buyers"))
+    small = F.col("brand_buyers") < min_buyers
+    sized = buyers.join(brands, ["group", "brand_name"]).withColumn("small", small)
+    together = sized.where("small").groupBy("group").agg(F.count_distinct("user_key").alias("small_buyers"))
+    next_brand = brands.where(~small).groupBy("group").agg(F.min(F.struct("brand_buyers", "brand_name")).alias("next"))
+    too_few = F.coalesce(F.col("small_buyers") < min_buyers, F.lit(False))
+    combined = F.col("small") | (too_few & (F.col("brand_name") == F.col("next.brand_name")))
+    return (
+        sized.join(together, "group", "left")
+        .join(next_brand, "group", "left")
+        .where(~too_few | F.col("next").isNotNull())
+        .groupBy("group", F.when(~combined, F.col("brand_name")).alias("shown"))
+        .agg(
+            F.count_distinct("brand_name").alias("brand_count"),
+            F.count_distinct("user_key").alias("unique_buyers"),
+            from_micro(F.sum("spend")).alias("total_spend"),
+            F.sum("units").cast("bigint").alias("total_units"),
+        )
+        .select("group.*", F.col("shown").alias("brand_name"), "brand_count", "unique_buyers", "total_spend", "total_units")
+    )

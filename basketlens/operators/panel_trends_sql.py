@@ -111,3 +111,49 @@ linked AS (
 SELECT nullif(c, '-') AS parent_category, strftime(m, '%Y-%m') AS year_month, product_count, price_index
 FROM months LEFT JOIN linked USING (c, m)
 """
+
+LAUNCH_TRIAL_REPEAT_SQL = f"""
+WITH {RESOLVED_FACT},
+lines AS (
+  SELECT DISTINCT coalesce(granular_category, '-') AS c, brand_name, user_key, date_key AS d FROM fact_transactions WHERE date_key < {AS_OF}
+),
+launches AS (
+  SELECT brand_name, c, min(d) AS launch_date FROM lines WHERE brand_name <> '' GROUP BY ALL HAVING min(d) >= DATE '2025-01-01'
+),
+periods AS (
+  SELECT *, unnest(range(0, ({AS_OF} - launch_date - 1) // 28 + 1))::INTEGER AS period FROM launches
+),
+buyers AS (
+  SELECT p.*, l.user_key, count(DISTINCT d) FILTER (WHERE l.brand_name = p.brand_name) AS days
+  FROM periods p JOIN lines l ON l.c = p.c AND d >= launch_date AND d < launch_date + 28 * (period + 1)
+  GROUP BY ALL
+)
+SELECT brand_name, nullif(c, '-') AS granular_category, launch_date, period, count(*) FILTER (WHERE days > 0) AS trial_buyers,
+       count(*) FILTER (WHERE days > 1) AS repeat_buyers, count(*) AS category_buyers,
+       100.0::DOUBLE * count(*) FILTER (WHERE days > 0) / count(*) AS trial_pct,
+       100.0::DOUBLE * count(*) FILTER (WHERE days > 1) / count(*) FILTER (WHERE days > 0) AS repeat_pct
+FROM buyers GROUP BY brand_name, c, launch_date, period
+"""
+
+DISCLOSURE_SAFE_EXTRACT_SQL = f"""
+WITH {RESOLVED_FACT},
+lines AS (
+  SELECT strftime(date_key, '%Y-%m') AS m, coalesce('=' || parent_category, '-') AS c, coalesce('=' || store_name, '-') AS s,
+         brand_name AS b, user_key, {SPEND} AS spend, quantity
+  FROM fact_transactions WHERE date_key IS NOT NULL AND brand_name <> ''
+),
+brands AS (SELECT m, c, s, b, count(DISTINCT user_key) AS n FROM lines GROUP BY ALL),
+few AS (
+  SELECT m, c, s, count(DISTINCT user_key) FILTER (WHERE n < 5) AS n, arg_min(b, (n, b)) FILTER (WHERE n >= 5) AS next
+  FROM lines JOIN brands USING (m, c, s, b) GROUP BY ALL
+),
+shown AS (
+  SELECT l.*, CASE WHEN r.n >= 5 AND NOT (f.n BETWEEN 1 AND 4 AND b = f.next) THEN b END AS name
+  FROM lines l JOIN brands r USING (m, c, s, b) JOIN few f USING (m, c, s)
+  WHERE f.n NOT BETWEEN 1 AND 4 OR f.next IS NOT NULL
+)
+SELECT m AS year_month, substr(nullif(c, '-'), 2) AS parent_category, substr(nullif(s, '-'), 2) AS store_name, name AS brand_name,
+       count(DISTINCT b) AS brand_count, count(DISTINCT user_key) AS unique_buyers, sum(spend) / 1e6 AS total_spend,
+       sum(quantity)::BIGINT AS total_units
+FROM shown GROUP BY m, c, s, name
+"""

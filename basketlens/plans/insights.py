@@ -104,3 +104,13 @@ def share_change_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 def grocery_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly price index of each parent category over matched products."""
     return _from_resolved_lines(spark, data_dir, "grocery_price_index", panel_trends.grocery_price_index)
+
+
+def launch_trial_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial and repeat buyers of newly launched brands, every 28 days since launch."""
+    return _from_resolved_lines(spark, data_dir, "launch_trial_repeat", panel_trends.launch_trial_repeat)
+
+
+def disclosure_safe_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly brand figures per store in which no row shows what only a few households bought."""
+    return _from_resolved_lines(spark, data_dir, "disclosure_safe_extract", panel_trends.disclosure_safe_extract)

@@ -24,6 +24,8 @@ JOBS = {
     insights.brand_growth_drivers: panel_trends_sql.BRAND_GROWTH_DRIVERS_SQL,
     insights.share_change_significance: panel_trends_sql.SHARE_CHANGE_SIGNIFICANCE_SQL,
     insights.grocery_price_index: panel_trends_sql.GROCERY_PRICE_INDEX_SQL,
+    insights.launch_trial_repeat: panel_trends_sql.LAUNCH_TRIAL_REPEAT_SQL,
+    insights.disclosure_safe_extract: panel_trends_sql.DISCLOSURE_SAFE_EXTRACT_SQL,
     insights.reference_price_history: sql.REFERENCE_PRICE_HISTORY_SQL,
     insights.store_price_comparison: sql.STORE_PRICE_COMPARISON_SQL,
     queries.category_master_run: sql.CATEGORY_MASTER_RUN_SQL,
