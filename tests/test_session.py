@@ -19,3 +19,11 @@ def test_clusters_need_a_shared_output_folder():
         output_path(_session("yarn", **default), "x")
     assert output_path(_session("yarn", **default, **{OUTPUT_DIR_KEY: "s3://b/out/"}), "x") == "s3://b/out/x"
     assert output_path(_session("yarn", **{"spark.sql.warehouse.dir": "hdfs:/w"}), "x") == "hdfs:/w/basketlens/x"
+
+
+def test_clusters_without_a_named_warehouse_write_beside_their_checkpoints():
+    default = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", "spark.checkpoint.dir": "hdfs:/shared/"}
+    assert output_path(_session("spark://m:7077", **default), "x") == "hdfs:/shared/basketlens/x"
+    assert output_path(_session("local[4]", **default), "x").endswith("spark-warehouse/basketlens/x")
+    named = default | {"spark.sql.warehouse.dir": "hdfs:/w"}
+    assert output_path(_session("spark://m:7077", **named), "x") == "hdfs:/w/basketlens/x"
