@@ -39,7 +39,7 @@ class WordTokenizer:
         split = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
         known = self._known
         words = set().union(*split)
-        new = {w for w in words if w not in known}
+        new = words.difference(known)
         if len(known) + 2 * len(new) > CACHED_WORDS:
             known.clear()
             new = words
@@ -57,10 +57,10 @@ class WordTokenizer:
         A word of lower-case letters has nothing to normalise or split, so it goes
         to the merge rules at once.
         """
-        stems = {w: w.rstrip(CLOSING_MARKS) for w in words}
-        stems = {w: stem for w, stem in stems.items() if stem != w and _ends_with_letter(stem)}
+        marked = [w for w in words if w[-1] in CLOSING_MARKS]
+        stems = {w: stem for w in marked if _ends_with_letter(stem := w.rstrip(CLOSING_MARKS))}
         tails = {w: w[len(stem):] for w, stem in stems.items()}
-        whole = [w for w in {*words, *stems.values(), *tails.values()} - stems.keys() if w not in self._known]
+        whole = words.difference(stems) | {*stems.values(), *tails.values()}.difference(self._known)
         merge, other = self._tokenizer.model.tokenize, []
         for w in whole:
             if w.isalpha() and w.islower():  # true of bytes only if all are ASCII letters
@@ -82,6 +82,8 @@ def _ends_with_letter(word: bytes) -> bool:
 
     Some letters become a letter and a combining sign, which belongs to the marks that follow.
     """
+    if word[-1:].isalpha():  # true of bytes only for ASCII letters
+        return True
     last = word.decode("utf-8", "replace")[-1:]
     return normalize("NFC", last).lower()[-1:].isalpha()
 
