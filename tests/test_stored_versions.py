@@ -51,10 +51,12 @@ def test_reports_read_the_stored_mart(spark, monkeypatch):
 
 
 def test_changed_inputs_are_not_served_from_an_old_build(spark, tmp_path):
-    shutil.copytree(data_dir("sf0.001"), tmp_path / "in")
+    (tmp_path / "in").mkdir()
+    for table in pathlib.Path(data_dir("sf0.001")).iterdir():
+        shutil.copyfile(table, tmp_path / "in" / table.name)  # without its mode: given tables may be read-only
     before = versions.inputs_of(spark, str(tmp_path / "in"), ["receipts", "missing"])
     assert versions.inputs_of(spark, str(tmp_path / "in"), ["missing", "receipts"]) == before
-    shutil.copy(f"{data_dir('odd')}/receipts.parquet", tmp_path / "in")
+    shutil.copyfile(f"{data_dir('odd')}/receipts.parquet", tmp_path / "in" / "receipts.parquet")
     assert versions.inputs_of(spark, str(tmp_path / "in"), ["receipts", "missing"]) != before
 
 
