@@ -15,7 +15,7 @@ def spark():
         shuffle_partitions=4,
         extra_conf={
             OUTPUT_DIR_KEY: os.path.join(scratch, "out"),
-            "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+            "spark.sql.warehouse.dir": os.path.join(scratch, "spark-warehouse"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -8,8 +8,8 @@ import pytest
 from basketlens.session import OUTPUT_DIR_KEY, output_path
 
 
-def _session(master: str, **conf: str):
-    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master))
+def _session(master: str, checkpoints: str | None = None, **conf: str):
+    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoints))
 
 
 def test_clusters_need_a_shared_output_folder():
@@ -27,3 +27,10 @@ def test_clusters_without_a_named_warehouse_write_beside_their_checkpoints():
     assert output_path(_session("local[4]", **default), "x").endswith("spark-warehouse/basketlens/x")
     named = default | {"spark.sql.warehouse.dir": "hdfs:/w"}
     assert output_path(_session("spark://m:7077", **named), "x") == "hdfs:/w/basketlens/x"
+
+
+def test_a_checkpoint_folder_set_by_call_goes_before_the_configured_one():
+    default = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
+    assert output_path(_session("yarn", "hdfs:/shared/1f3a", **default), "x") == "hdfs:/shared/basketlens/x"
+    configured = default | {"spark.checkpoint.dir": "/tmp/checkpoints"}
+    assert output_path(_session("yarn", "hdfs:/shared/1f3a", **configured), "x") == "hdfs:/shared/basketlens/x"
