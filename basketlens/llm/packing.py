@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.tokens import word_tokenizer
+from basketlens.llm.tokens import WordTokenizer
 
 END_OF_TEXT = 1
 SEQUENCE_LENGTH = 2048
@@ -49,7 +49,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = SEQUENCE
         raise ValueError("longest must be a power of two")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = word_tokenizer(tokenizer_path), np.array([END_OF_TEXT], dtype="<u4")
+        tokenizer, end = WordTokenizer(tokenizer_path), np.array([END_OF_TEXT], dtype="<u4")
         rows: list[tuple] = []
         held = 0
         for batch in batches:

@@ -2,7 +2,7 @@
 
 The tokenizer splits at white space and drops it, so a text's ids are the ids
 of its white-space separated words in order. Encoding each distinct word once
-per Python worker is many times cheaper than encoding whole texts.
+per task is many times cheaper than encoding whole texts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from unicodedata import is_normalized, normalize
 
 import numpy as np
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED_WORD = 64
 #: Marks that often follow a word; "|" and ">" are left out because special tokens end with them.
 CLOSING_MARKS = b".,;:!?*#%$&"
@@ -24,13 +24,13 @@ BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b n
 
 
 class WordTokenizer:
-    """Encodes UTF-8 texts; keeps the ids of at most ``CACHED_WORDS`` words in memory."""
+    """Encodes UTF-8 texts; keeps the ids of about ``CACHED_WORDS`` words in memory, as long as it lives.
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+    Python workers outlive their tasks: make one for each task, so that idle workers hold no words.
+    """
 
-        self._tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str):
+        self._tokenizer = _loaded(path)
         self._known: dict[bytes, bytes] = {}
 
     def ids(self, texts: list[bytes | None]) -> list[np.ndarray]:
@@ -41,8 +41,10 @@ class WordTokenizer:
         words = set().union(*split)
         new = words.difference(known)
         if len(known) + 2 * len(new) > CACHED_WORDS:
+            # Words that are in use again are likely to be common.
+            common = {w: known[w] for w in words.difference(new)}
             known.clear()
-            new = words
+            known.update(common)
         if new:
             self._learn(new)
         found = [np.frombuffer(b"".join(map(known.__getitem__, own)), dtype="<u4") for own in split]
@@ -89,9 +91,12 @@ def _ends_with_letter(word: bytes) -> bool:
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer for a file; loaded once per Python process."""
-    return WordTokenizer(path)
+def _loaded(path: str):
+    """The tokenizer of a file; loaded once per Python process."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
 
 
 def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:

@@ -1,18 +1,20 @@
 """Packing, placing, mixing, fingerprints and ordering, on texts made up for the tests."""
 
+import gc
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.llm import fingerprints
+from basketlens.llm import fingerprints, tokens
 from basketlens.llm.mixing import leaf_budgets, mix, mixed_documents, word_count
 from basketlens.llm.neighbours_in_order import with_next_text
 from basketlens.llm.packing import binary_lengths, pack_documents
 from basketlens.llm.sharding import claim_slots, place_documents
-from basketlens.llm.tokens import tokenizer_file
+from basketlens.llm.tokens import WordTokenizer, tokenizer_file
 from corpus_pipeline import mix_sources
 
 DOCS = "doc_id long, text string, lang string, source string, shard string, row int"
@@ -44,6 +46,27 @@ def test_packing_keeps_every_token_once(spark):
     assert pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_idle_workers_hold_no_words(spark):
+    pack_documents(_docs(spark, ["some words"]).coalesce(1), tokenizer_file()).collect()
+
+    def held(batches):
+        found = [len(o._known) for o in gc.get_objects() if type(o) is WordTokenizer for _ in batches]
+        yield pa.RecordBatch.from_pydict({"words": [sum(found)]})
+
+    assert spark.range(1).coalesce(1).mapInArrow(held, "words long").head().words == 0
+
+
+def test_common_words_stay_known_when_others_are_dropped(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 8)
+    tokenizer, learned = WordTokenizer(tokenizer_file()), []
+    learn = tokenizer._learn
+    monkeypatch.setattr(tokenizer, "_learn", lambda words: (learned.append(words), learn(words)))
+    for text in (b"the old red boat", b"the new green house", b"the last tall tree"):
+        tokenizer.ids([text])
+    assert [b"the" in words for words in learned] == [True, False, False]
+    assert len(tokenizer._known) == 4
+
+
 def test_binary_lengths():
     assert binary_lengths(2048 * 2 + 5) == [2048, 2048, 4, 1]
     assert binary_lengths(1) == [1]
